@@ -164,9 +164,7 @@ def demographic_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    sessions, catalogue = _traffic(spark, data_dir)
-    out = T.location_dimension(sessions, catalogue, path=run_dir(spark, "unique_geo"))
-    return out.select("ga_location_id", "city", "latitude", "longitude")
+    return _locations(spark, data_dir).select("ga_location_id", "city", "latitude", "longitude")
 
 
 def view_report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,3 +176,258 @@ def view_report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, _ = _traffic(spark, data_dir)
     return T.late_arrival_report(sessions)
+
+
+# ----------------------------------------------------------------------------- boundaries
+
+def _shapes(spark: SparkSession, data_dir: str):
+    return read_table(spark, data_dir, "area_shapes"), read_table(spark, data_dir, "outline_shapes")
+
+
+def _prepared_lsoa(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import boundaries as B
+    area_shapes, outline = _shapes(spark, data_dir)
+    return B.prepare_boundaries(area_shapes, outline, layers=("lsoa",)).where(F.col("layer") == "lsoa")
+
+
+def prepare_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import boundaries as B
+    area_shapes, outline = _shapes(spark, data_dir)
+    return B.prepare_boundaries(area_shapes, outline, path=run_dir(spark, "shapes"))
+
+
+def land_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import boundaries as B
+    _, outline = _shapes(spark, data_dir)
+    return B.land_mask(outline, path=run_dir(spark, "land_mask"))
+
+
+def layer_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import boundaries as B
+    return B.layer_validity_report(*_shapes(spark, data_dir))
+
+
+def dissolve_to_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import boundaries as B
+    area_shapes, _ = _shapes(spark, data_dir)
+    directory = read_table(spark, data_dir, "postcode_directory")
+    return B.dissolve_to_parent(area_shapes, directory, "msoa").unionByName(
+        B.dissolve_to_parent(area_shapes, directory, "lad"))
+
+
+def zone_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import boundaries as B
+    return B.zone_areas(read_table(spark, data_dir, "area_shapes"))
+
+
+def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import boundaries as B
+    return B.zone_centroids(read_table(spark, data_dir, "area_shapes"))
+
+
+def _region_lookup(spark: SparkSession, data_dir: str, path: str | None = None, csv_path: str | None = None):
+    from arealink.plans import boundaries as B
+    _, outline = _shapes(spark, data_dir)
+    return B.assign_regions(_prepared_lsoa(spark, data_dir), outline, path, csv_path)
+
+
+def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _region_lookup(spark, data_dir, run_dir(spark, "lsoa_macro_match"), run_dir(spark, "lsoa_macro_match_csv"))
+
+
+# ----------------------------------------------------------------------------- postcodes
+
+def postcode_latlon(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    return K.postcode_latlon(read_table(spark, data_dir, "postcode_points"))
+
+
+def postcode_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    return K.postcode_geography(read_table(spark, data_dir, "postcode_directory"))
+
+
+def postcode_zone_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.operators import geometry as G
+    from arealink.operators.spatial import transform_geometry
+    from arealink.plans import catchments as K
+    area_shapes = read_table(spark, data_dir, "area_shapes")
+    lsoa = area_shapes.where(F.col("layer") == "lsoa").select(F.col("geo_code").alias("geo_id"), "crs", "geometry")
+    repaired = transform_geometry(lsoa, lambda g, crs: G.repair(g))
+    return K.postcode_zone_check(read_table(spark, data_dir, "postcode_points"),
+                                 read_table(spark, data_dir, "postcode_directory"), repaired)
+
+
+def postcode_sector_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    return K.sector_centroids(K.postcode_latlon(read_table(spark, data_dir, "postcode_points")))
+
+
+def _sector_polygons(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    from arealink.plans import boundaries as B
+    from arealink.plans import catchments as K
+    _, outline = _shapes(spark, data_dir)
+    cents = K.sector_centroids(K.postcode_latlon(read_table(spark, data_dir, "postcode_points")))
+    return K.postcode_sector_polygons(cents, B.land_mask(outline), path)
+
+
+def postcode_sector_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sector_polygons(spark, data_dir, run_dir(spark, "shapes_post_sectors"))
+
+
+def _sector_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    return K.sector_crosswalk(_sector_polygons(spark, data_dir), _prepared_lsoa(spark, data_dir))
+
+
+def sector_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sector_crosswalk(spark, data_dir)
+
+
+# ----------------------------------------------------------------------------- catchments
+
+_WRITTEN: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location table, written once per run and data folder, then read back."""
+    key = (spark.sparkContext.applicationId, data_dir, "unique_geo")
+    if key not in _WRITTEN:
+        sessions, catalogue = _traffic(spark, data_dir)
+        _WRITTEN[key] = T.location_dimension(sessions, catalogue, path=run_dir(spark, "unique_geo"))
+    return _WRITTEN[key]
+
+
+def _catchments(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    from arealink.plans import boundaries as B
+    from arealink.plans import catchments as K
+    _, outline = _shapes(spark, data_dir)
+    return K.location_catchments(_locations(spark, data_dir), B.coast_mask(outline), path)
+
+
+def location_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _catchments(spark, data_dir, run_dir(spark, "ga_voronoi")).select("ga_location_id", "city", "geometry")
+
+
+def _area_crosswalk(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    from arealink.plans import catchments as K
+    return K.area_crosswalk(_catchments(spark, data_dir), _prepared_lsoa(spark, data_dir), path)
+
+
+def area_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _area_crosswalk(spark, data_dir, run_dir(spark, "lsoa_ga_lookup"))
+
+
+def location_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    _, outline = _shapes(spark, data_dir)
+    return K.location_regions(_locations(spark, data_dir), outline)
+
+
+def traffic_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    sessions, catalogue = _traffic(spark, data_dir)
+    _, outline = _shapes(spark, data_dir)
+    locs = _locations(spark, data_dir)
+    return K.traffic_by_region(sessions, catalogue, locs, K.location_regions(locs, outline))
+
+
+def _facts_2011(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, dictionary, directory = _census_inputs(spark, data_dir)
+    return C.harmonize_census(lines, dictionary, directory)
+
+
+def _catchment_facts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    from arealink.plans import catchments as K
+    return K.apportion_counts(_facts_2011(spark, data_dir), _area_crosswalk(spark, data_dir), path)
+
+
+def apportion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _catchment_facts(spark, data_dir, run_dir(spark, "facts_ga_2011"))
+
+
+def catchment_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    sessions, catalogue = _traffic(spark, data_dir)
+    return K.catchment_penetration(sessions, catalogue, _locations(spark, data_dir),
+                                   _catchment_facts(spark, data_dir))
+
+
+def facts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    return K.facts_by_region(_facts_2011(spark, data_dir), _region_lookup(spark, data_dir))
+
+
+def facts_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    return K.facts_by_sector(_facts_2011(spark, data_dir), _sector_crosswalk(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------- segments
+
+def per_capita_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    return S.per_capita_rates(_facts_2011(spark, data_dir))
+
+
+def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    return S.standardized_features(S.per_capita_rates(_facts_2011(spark, data_dir)))
+
+
+def measure_quantile_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    return S.measure_quantile_classes(_facts_2011(spark, data_dir))
+
+
+def _first_district(directory: DataFrame, zones: DataFrame) -> str:
+    """The smallest district code holding prepared zones: the default map subject."""
+    pairs = C.child_parent_pairs(directory, "lsoa11cd", "ladcd")
+    row = pairs.join(zones.select(F.col("geo_id").alias("_child")), "_child").agg(F.min("_parent")).first()
+    return row[0]
+
+
+def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    directory = read_table(spark, data_dir, "postcode_directory")
+    zones = _prepared_lsoa(spark, data_dir)
+    return S.choropleth_table(zones, _facts_2011(spark, data_dir), directory, _first_district(directory, zones))
+
+
+def _segments_2011(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    from arealink.plans import segments as S
+    return S.segment_areas(_facts_2011(spark, data_dir), path=path)
+
+
+def segment_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segments_2011(spark, data_dir, run_dir(spark, "clusters_lsoa_2011"))
+
+
+def segment_areas_2021(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    lines, dictionary, directory = _census_inputs(spark, data_dir)
+    facts = C.harmonize_census_2021(lines, dictionary, directory)
+    return S.segment_areas(facts, path=run_dir(spark, "clusters_lsoa_2021"))
+
+
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    return S.cluster_sizes(_segments_2011(spark, data_dir))
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    facts = _facts_2011(spark, data_dir)
+    rates = S.per_capita_rates(facts)
+    return S.cluster_profiles(S.segment_areas(facts), rates, S.standardized_features(rates))
+
+
+def segment_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    return S.segment_map_layer(_prepared_lsoa(spark, data_dir), _segments_2011(spark, data_dir))
+
+
+def catchment_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    facts = _facts_2011(spark, data_dir)
+    return S.catchment_segment_mix(facts, S.segment_areas(facts), _area_crosswalk(spark, data_dir))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from arealink.operators import geometry as G
 from arealink.operators.spatial import GEOMETRY_TYPE, geoms_to_arrow, map_batches
+from arealink.session import shared_root
 
 
 def _cell(sx: float, sy: float, cand: np.ndarray, env: tuple[float, float, float, float]) -> tuple[np.ndarray, float]:
@@ -77,6 +78,7 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
     on average.  Distances are planar in the coordinates given.
     """
     spark = sites.sparkSession
+    shared_root(spark)
     pts = sites.select(F.col("x").cast("double"), F.col("y").cast("double")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
     n = pts.count()

@@ -7,6 +7,7 @@ by the application id, so repeated runs never clobber each other's files.
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 import zipfile
@@ -46,9 +47,16 @@ def shared_root(spark: SparkSession) -> str:
     return base
 
 
+_RUN_COUNTER = itertools.count(1)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one named output of this application run."""
-    return f"{shared_root(spark)}/arealink/{spark.sparkContext.applicationId}/{name}"
+    """A new folder for one named output of this application run.
+
+    Each call gets its own folder, so a table that an earlier, still lazy
+    DataFrame reads is never replaced underneath it.
+    """
+    return f"{shared_root(spark)}/arealink/{spark.sparkContext.applicationId}/{name}-{next(_RUN_COUNTER)}"
 
 
 _SHIPPED: set[str] = set()
