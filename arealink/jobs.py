@@ -431,3 +431,49 @@ def catchment_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     from arealink.plans import segments as S
     facts = _facts_2011(spark, data_dir)
     return S.catchment_segment_mix(facts, S.segment_areas(facts), _area_crosswalk(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------- incremental loads
+
+def traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.streaming import traffic as ST
+    work = run_dir(spark, "traffic_clean")
+    return ST.traffic_ingest(read_table(spark, data_dir, "traffic_sessions"), f"{work}/clean", f"{work}/quarantine")
+
+
+def _source(data_dir: str, table: str) -> str:
+    return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+def traffic_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.streaming import traffic as ST
+    work = run_dir(spark, "traffic_stream")
+    return ST.stream_ingest(spark, _source(data_dir, "traffic_sessions"), f"{work}/clean",
+                            f"{work}/quarantine", f"{work}/checkpoint")
+
+
+def daily_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.streaming import traffic as ST
+    work = run_dir(spark, "daily_sessions")
+    return ST.stream_daily_sessions(spark, _source(data_dir, "traffic_sessions"), work, f"{work}/checkpoint")
+
+
+def traffic_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.streaming import traffic as ST
+    work = run_dir(spark, "report_upsert")
+    return ST.stream_report_upsert(spark, _source(data_dir, "traffic_sessions"), work, f"{work}/checkpoint")
+
+
+def location_ids_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.streaming import traffic as ST
+    work = run_dir(spark, "location_ids")
+    return ST.stream_location_ids(spark, _source(data_dir, "traffic_sessions"),
+                                  read_table(spark, data_dir, "view_catalogue"), work, f"{work}/checkpoint")
+
+
+def census_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.streaming import census as SC
+    work = run_dir(spark, "census_incremental")
+    return SC.stream_census_load(spark, _source(data_dir, "census_lines"),
+                                 C.census_dictionary(read_dictionary(spark, data_dir)),
+                                 read_table(spark, data_dir, "postcode_directory"), work, f"{work}/checkpoint")
