@@ -295,3 +295,13 @@ def apportion_counts(facts: DataFrame, crosswalk: DataFrame, path: str | None =
 def facts_by_sector(facts: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Census counts per postcode sector by area weighting."""
     return apportion(facts, crosswalk, ["post_sector"])
+
+
+# ---------------------------------------------------------------------------- reference SQL
+
+POSTCODE_PARTS_SQL = """
+SELECT pcd7, left(pcd7, length(pcd7) - 2) AS post_sector,
+       NULLIF(regexp_extract(pcd7, '^[^0-9]+'), '') AS post_area,
+       doterm IS NULL AS live, oa11cd, lsoa11cd
+FROM postcode_directory
+"""

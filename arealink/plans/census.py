@@ -383,3 +383,27 @@ def hierarchy_conflicts(directory: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where("parents > 1 or names > 1")
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables stating what the directory jobs return.
+
+DISTINCT_AREA_HIERARCHY_SQL = """
+SELECT DISTINCT oa11cd, lsoa11cd, msoa11cd, ladcd, lsoa11nm, msoa11nm, ladnm FROM postcode_directory
+"""
+
+HIERARCHY_CONFLICTS_SQL = """
+SELECT * FROM (
+  SELECT 'oa' AS level, oa11cd AS code, CAST(count(DISTINCT lsoa11cd) AS BIGINT) AS parents, CAST(0 AS BIGINT) AS names
+  FROM postcode_directory WHERE oa11cd IS NOT NULL GROUP BY oa11cd
+  UNION ALL
+  SELECT 'lsoa', lsoa11cd, count(DISTINCT msoa11cd), count(DISTINCT lsoa11nm)
+  FROM postcode_directory WHERE lsoa11cd IS NOT NULL GROUP BY lsoa11cd
+  UNION ALL
+  SELECT 'msoa', msoa11cd, count(DISTINCT ladcd), count(DISTINCT msoa11nm)
+  FROM postcode_directory WHERE msoa11cd IS NOT NULL GROUP BY msoa11cd
+  UNION ALL
+  SELECT 'lad', ladcd, 0, count(DISTINCT ladnm)
+  FROM postcode_directory WHERE ladcd IS NOT NULL GROUP BY ladcd
+) WHERE parents > 1 OR names > 1
+"""

@@ -274,3 +274,116 @@ def late_arrival_report(sessions: DataFrame, late_after_hours: float = 24.0) ->
         F.count(F.when(F.col("delay") > late_after_hours, 1)).alias("late_rows"),
         F.max("delay").alias("max_delay_hours"),
     )
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the jobs above return; the tests compare the two.
+
+_DECIMAL_SQL = r"'[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?'"
+
+
+def _parsed_sql(col: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({col}), {_DECIMAL_SQL}) THEN CAST(trim({col}) AS DOUBLE) END"
+
+
+UK_REPORT_ROWS_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM traffic_sessions)
+WHERE CAST(ts AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2022-12-31'
+  AND country = 'United Kingdom'
+"""
+
+SESSIONS_BY_VIEW_AND_PLACE_SQL = f"""
+SELECT view_id, city, latitude, longitude, CAST(sum(sessions) AS BIGINT) AS sessions
+FROM ({UK_REPORT_ROWS_SQL}) r
+WHERE view_id IN (SELECT view_id FROM view_catalogue)
+GROUP BY ALL
+"""
+
+VIEW_TOTALS_SQL = f"""
+SELECT c.view_id, c.website_url,
+       CAST(coalesce(sum(r.sessions), 0) AS BIGINT) AS sessions,
+       CAST(count(r.view_id) AS BIGINT) AS n_rows
+FROM view_catalogue c LEFT JOIN ({SESSIONS_BY_VIEW_AND_PLACE_SQL}) r ON r.view_id = c.view_id
+GROUP BY c.view_id, c.website_url
+"""
+
+BUSIEST_VIEW_PANEL_SQL = f"""
+SELECT website_url, view_id, sessions, n_rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY website_url ORDER BY sessions DESC, view_id) AS rn
+  FROM ({VIEW_TOTALS_SQL})
+) WHERE rn = 1 AND n_rows >= 800
+"""
+
+COORDINATE_BENCHMARK_SQL = f"""
+WITH rep AS ({SESSIONS_BY_VIEW_AND_PLACE_SQL}),
+tot AS (SELECT view_id, sum(sessions) AS total FROM rep GROUP BY view_id),
+shares AS (
+  SELECT {_parsed_sql('latitude')} AS lat, {_parsed_sql('longitude')} AS lon,
+         CAST(r.sessions AS DOUBLE) / NULLIF(t.total, 0) AS share
+  FROM rep r JOIN tot t USING (view_id)
+  WHERE r.view_id IN (SELECT view_id FROM ({BUSIEST_VIEW_PANEL_SQL}))
+)
+SELECT lat AS latitude, lon AS longitude, avg(share) AS sessions_pct
+FROM shares WHERE lat <> 0 OR lon <> 0 GROUP BY lat, lon
+"""
+
+MAIN_VIEW_LOCATIONS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT city, latitude, longitude FROM ({UK_REPORT_ROWS_SQL})
+  WHERE view_id IN (SELECT view_id FROM view_catalogue WHERE view_name = 'All Web Site Data')
+), p AS (
+  SELECT city, latitude AS lat_raw, longitude AS lon_raw,
+         {_parsed_sql('latitude')} AS lat, {_parsed_sql('longitude')} AS lon FROM t
+), k AS (SELECT * FROM p WHERE lat <> 0 OR lon <> 0)
+SELECT CAST(row_number() OVER (ORDER BY city NULLS LAST, lat_raw NULLS LAST, lon_raw NULLS LAST) AS BIGINT)
+         AS ga_location_id,
+       city, lat AS latitude, lon AS longitude
+FROM k
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT view_id, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_day,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE (epoch_us(loaded_at) - epoch_us(ts)) / 3.6e9 > 24) AS BIGINT) AS late_rows,
+       max((epoch_us(loaded_at) - epoch_us(ts)) / 3.6e9) AS max_delay_hours
+FROM (SELECT DISTINCT * FROM traffic_sessions)
+GROUP BY ALL
+"""
+
+DAILY_SESSIONS_SQL = """
+SELECT view_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       CAST(sum(sessions) AS BIGINT) AS sessions, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT DISTINCT * FROM traffic_sessions)
+GROUP BY ALL
+"""
+
+DAILY_LOCATION_REPORT_SQL = """
+SELECT view_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, city, latitude, longitude,
+       CAST(sum(sessions) AS BIGINT) AS sessions
+FROM (SELECT DISTINCT * FROM traffic_sessions)
+GROUP BY ALL
+"""
+
+CLEAN_SESSIONS_SQL = f"""
+SELECT row_id, view_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, ts, loaded_at, country, city,
+       {_parsed_sql('latitude')} AS latitude, {_parsed_sql('longitude')} AS longitude,
+       age_bracket, gender, sessions
+FROM (SELECT DISTINCT * FROM traffic_sessions)
+WHERE {_parsed_sql('latitude')} IS NOT NULL AND {_parsed_sql('longitude')} IS NOT NULL AND sessions >= 0
+"""
+
+FIRST_ARRIVAL_LOCATIONS_SQL = f"""
+WITH t AS (
+  SELECT city, latitude, longitude, min(loaded_at) AS first_seen FROM ({UK_REPORT_ROWS_SQL})
+  WHERE view_id IN (SELECT view_id FROM view_catalogue WHERE view_name = 'All Web Site Data')
+  GROUP BY ALL
+), p AS (
+  SELECT city, latitude AS lat_raw, longitude AS lon_raw, first_seen,
+         {_parsed_sql('latitude')} AS lat, {_parsed_sql('longitude')} AS lon FROM t
+), k AS (SELECT * FROM p WHERE lat <> 0 OR lon <> 0)
+SELECT CAST(row_number() OVER (ORDER BY first_seen, city NULLS LAST, lat_raw NULLS LAST, lon_raw NULLS LAST)
+            AS BIGINT) AS ga_location_id,
+       city, lat AS latitude, lon AS longitude
+FROM k
+"""
