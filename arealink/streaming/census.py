@@ -60,6 +60,8 @@ def stream_census_load(spark: SparkSession, source: str, dictionary_clean: DataF
         merge_cells(cells).write.mode("overwrite").parquet(facts_path)
 
     run_until_caught_up(read_stream(spark, source, "census_lines", max_files_per_trigger), batch_fn, checkpoint)
+    if not _exists(spark, facts_path):
+        return spark.createDataFrame([], "geo_id string, name string, value double")
     facts = spark.read.parquet(facts_path)
     if check:
         check_facts(facts)

@@ -84,7 +84,15 @@ def traffic_ingest(sessions: DataFrame, path: str, quarantine_path: str | None =
     return read_clean(spark, path)
 
 
+CLEAN_SCHEMA = (
+    "row_id bigint, view_id string, day date, ts timestamp, loaded_at timestamp, country string, "
+    "city string, latitude double, longitude double, age_bracket string, gender string, sessions bigint")
+
+
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The clean table (empty when nothing has been loaded yet)."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], CLEAN_SCHEMA)
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
@@ -110,7 +118,7 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     A folder is watched for new files; a single file is read through its
     folder with a file-name filter.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
@@ -195,6 +203,8 @@ def stream_daily_sessions(spark: SparkSession, source: str, work: str, checkpoin
             replace_days(spark, daily_sessions(touched), daily_path)
 
     run_until_caught_up(read_stream(spark, source, "traffic_sessions", max_files_per_trigger), batch_fn, checkpoint)
+    if not _exists(spark, daily_path):
+        return spark.createDataFrame([], "view_id string, day date, sessions bigint, rows bigint")
     return spark.read.parquet(daily_path).select("view_id", "day", "sessions", "rows")
 
 
@@ -227,6 +237,9 @@ def stream_report_upsert(spark: SparkSession, source: str, work: str, checkpoint
         rows.unpersist()
 
     run_until_caught_up(read_stream(spark, source, "traffic_sessions", max_files_per_trigger), batch_fn, checkpoint)
+    if not _exists(spark, report_path):
+        return spark.createDataFrame([], "view_id string, day date, city string, latitude string, "
+                                         "longitude string, sessions bigint")
     return spark.read.parquet(report_path).select(
         "view_id", "day", "city", F.col("_lat_raw").alias("latitude"), F.col("_lon_raw").alias("longitude"),
         "sessions")
@@ -265,6 +278,8 @@ def stream_location_ids(spark: SparkSession, source: str, catalogue: DataFrame,
         out.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     run_until_caught_up(read_stream(spark, source, "traffic_sessions", max_files_per_trigger), batch_fn, checkpoint)
+    if not _exists(spark, table):
+        return spark.createDataFrame([], "ga_location_id bigint, city string, latitude double, longitude double")
     return spark.read.parquet(table).select("ga_location_id", "city", "latitude", "longitude")
 
 
