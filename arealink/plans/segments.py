@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,8 +79,12 @@ def kmeans_segments(z: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MA
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ready = vec.where("_complete").repartition(n, "geo_id").sortWithinPartitions("geo_id").persist(
         StorageLevel.MEMORY_AND_DISK)
-    if ready.limit(1).count() == 0:
+    distinct_points = ready.select(vector_to_array("features").alias("v")).distinct().count()
+    if distinct_points == 0:
         return vec.select("geo_id", F.lit(None).cast("int").alias("cluster"))
+    if distinct_points == 1:
+        return vec.select("geo_id", F.when(F.col("_complete"), F.lit(1)).cast("int").alias("cluster"))
+    k = min(k, distinct_points)
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="features",
                    predictionCol="_pred").fit(ready)
     assigned = model.transform(ready).select("geo_id", "_pred")

@@ -366,7 +366,8 @@ GROUP BY ALL
 """
 
 CLEAN_SESSIONS_SQL = f"""
-SELECT row_id, view_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, ts, loaded_at, country, city,
+SELECT row_id, view_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       ts AT TIME ZONE 'UTC' AS ts, loaded_at AT TIME ZONE 'UTC' AS loaded_at, country, city,
        {_parsed_sql('latitude')} AS latitude, {_parsed_sql('longitude')} AS longitude,
        age_bracket, gender, sessions
 FROM (SELECT DISTINCT * FROM traffic_sessions)
