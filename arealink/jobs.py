@@ -138,7 +138,8 @@ def _busiest_main_view_city(sessions: DataFrame, catalogue: DataFrame) -> tuple[
     view = T.main_views(catalogue).orderBy("view_id").first()
     if view is None:
         view = catalogue.orderBy("view_id").first()
-    rows = T.session_rows(sessions, T.DEFAULT_FROM, T.DEFAULT_TO, {"view_id": view["view_id"], "country": T.UK})
+    rows = T.session_rows(sessions, T.DEFAULT_FROM, T.DEFAULT_TO, {"view_id": view["view_id"], "country": T.UK},
+                          None, ["city", "sessions"])
     city = (
         rows.where(F.col("city") != T.NOT_SET).groupBy("city").agg(F.sum("sessions").alias("s"))
         .orderBy(F.desc("s"), "city").first()

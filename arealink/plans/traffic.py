@@ -6,8 +6,9 @@ all rows, and a few places are far busier than the rest.  So every job
 
 * filters first (date range as a timestamp range, country, view semi-join),
   which Spark pushes into the Parquet scan;
-* removes repeated deliveries with ``dropDuplicates`` on ``row_id``, a
-  shuffle on a uniformly spread key with map-side de-duplication;
+* removes repeated deliveries with a distinct over ``row_id`` and the
+  columns it needs (copies are identical), a hash aggregate on a uniformly
+  spread key with map-side de-duplication;
 * aggregates with partial (map-side) sums, so hot views and places are
   combined before they are shuffled;
 * joins per-view totals back instead of sorting a view's rows in one task.
@@ -44,16 +45,27 @@ def in_date_range(ts: Column, date_from, date_to) -> Column:
     return (ts >= F.lit(lo).cast("timestamp")) & (ts < F.lit(hi).cast("timestamp"))
 
 
+def once_per_row(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each delivered row, a repeated delivery counted once.
+
+    Copies of a row are identical, so a distinct over row_id and the needed
+    columns removes them: a hash aggregate with map-side de-duplication that
+    reads only those columns.
+    """
+    return df.select("row_id", *[c for c in columns if c != "row_id"]).distinct()
+
+
 def session_rows(sessions: DataFrame, date_from=DEFAULT_FROM, date_to=DEFAULT_TO,
                  filters: Mapping[str, object] | None = None,
-                 views: DataFrame | None = None) -> DataFrame:
+                 views: DataFrame | None = None,
+                 columns: Sequence[str] = ("view_id", "city", "latitude", "longitude", "sessions")) -> DataFrame:
     """Session rows in a date range matching equality filters, each row_id once."""
     df = sessions.where(in_date_range(F.col("ts"), date_from, date_to))
     for col, value in (filters or {}).items():
         df = df.where(F.col(col) == F.lit(value))
     if views is not None:
         df = df.join(views.select("view_id").distinct(), "view_id", "left_semi")
-    return df.dropDuplicates(["row_id"])
+    return once_per_row(df, columns)
 
 
 def traffic_report(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAULT_FROM,
@@ -69,7 +81,7 @@ def traffic_report(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAULT_
     if filters is None:
         filters = {"country": UK}
     chosen = catalogue if views is None else views
-    rows = session_rows(sessions, date_from, date_to, filters, chosen)
+    rows = session_rows(sessions, date_from, date_to, filters, chosen, ["view_id", *dimensions, "sessions"])
     return rows.groupBy("view_id", *dimensions).agg(F.sum("sessions").alias("sessions"))
 
 
@@ -141,7 +153,8 @@ def age_gender(age: Column, gender: Column) -> Column:
 
 def city_demographics(sessions: DataFrame, view_id: str, date_from, date_to, city: str) -> DataFrame:
     """Sessions by age bracket and gender for one city of one view (no country filter)."""
-    rows = session_rows(sessions, date_from, date_to, {"view_id": view_id, "city": city})
+    rows = session_rows(sessions, date_from, date_to, {"view_id": view_id, "city": city}, None,
+                        ["age_bracket", "gender", "sessions"])
     return rows.groupBy(age_gender(F.col("age_bracket"), F.col("gender")).alias("age_gender")).agg(
         F.sum("sessions").alias("sessions_demog"))
 
@@ -153,13 +166,14 @@ def demographic_shares(sessions: DataFrame, view_id: str, date_from=DEFAULT_FROM
     The first cities are taken before (not set) is removed, so fewer may
     remain.  A city with no demographic rows gives one row of nulls.
     """
-    uk = session_rows(sessions, date_from, date_to, {"view_id": view_id, "country": UK})
+    uk = session_rows(sessions, date_from, date_to, {"view_id": view_id, "country": UK}, None, ["city", "sessions"])
     cities = (
         uk.groupBy("city").agg(F.sum("sessions").alias("sessions"))
         .orderBy(F.col("city").asc_nulls_last()).limit(n_cities)
         .where(F.col("city") != NOT_SET)
     )
-    view_rows = session_rows(sessions, date_from, date_to, {"view_id": view_id})
+    view_rows = session_rows(sessions, date_from, date_to, {"view_id": view_id}, None,
+                             ["city", "age_bracket", "gender", "sessions"])
     demog = (
         view_rows.join(cities.select("city"), "city", "left_semi")
         .groupBy("city", age_gender(F.col("age_bracket"), F.col("gender")).alias("age_gender"))
@@ -174,7 +188,8 @@ def demographic_shares(sessions: DataFrame, view_id: str, date_from=DEFAULT_FROM
 def demographic_benchmark(sessions: DataFrame, panel: DataFrame, date_from=DEFAULT_FROM,
                           date_to=DEFAULT_TO) -> DataFrame:
     """Mean age/gender share of UK sessions across the panel views."""
-    rows = session_rows(sessions, date_from, date_to, {"country": UK}, panel)
+    rows = session_rows(sessions, date_from, date_to, {"country": UK}, panel,
+                        ["view_id", "age_bracket", "gender", "sessions"])
     per_group = rows.groupBy("view_id", age_gender(F.col("age_bracket"), F.col("gender")).alias("age_gender")).agg(
         F.sum("sessions").alias("sessions"))
     shared = share_of_group(per_group, ["view_id"], "sessions", "share")
@@ -266,7 +281,7 @@ def delay_hours(loaded_at: Column, ts: Column) -> Column:
 
 def late_arrival_report(sessions: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Rows, late rows and the largest delay per view and load day."""
-    rows = sessions.dropDuplicates(["row_id"]).select(
+    rows = once_per_row(sessions, ["view_id", "ts", "loaded_at"]).select(
         "view_id", F.to_date("loaded_at").alias("load_day"),
         delay_hours(F.col("loaded_at"), F.col("ts")).alias("delay"))
     return rows.groupBy("view_id", "load_day").agg(

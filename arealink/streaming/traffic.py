@@ -149,7 +149,7 @@ def append_new_clean_rows(batch: DataFrame, clean_path: str, quarantine_path: st
     fresh = fresh.persist()
     days = _days(fresh)
     if days:
-        fresh.write.mode("append").partitionBy("day").parquet(clean_path)
+        by_day(fresh, "row_id").write.mode("append").partitionBy("day").parquet(clean_path)
     if quarantine_path:
         bad = quarantine_rows(checked)
         if _exists(spark, quarantine_path):
@@ -159,6 +159,16 @@ def append_new_clean_rows(batch: DataFrame, clean_path: str, quarantine_path: st
     return fresh, days
 
 
+def by_day(df: DataFrame, *tie: str) -> DataFrame:
+    """Range-partition on day (then ``tie``) so each task writes a contiguous run of days.
+
+    Without this every task would write one file per day it holds; a busy day
+    is still split across tasks by the tie-breaking key.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, "day", *tie).sortWithinPartitions("day")
+
+
 def replace_days(spark: SparkSession, derived: DataFrame, path: str) -> None:
     """Replace the day partitions present in ``derived`` (dynamic partition overwrite).
 
@@ -169,7 +179,7 @@ def replace_days(spark: SparkSession, derived: DataFrame, path: str) -> None:
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        frozen.write.mode("overwrite").partitionBy("day").parquet(path)
+        by_day(frozen).write.mode("overwrite").partitionBy("day").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
@@ -231,7 +241,7 @@ def stream_report_upsert(spark: SparkSession, source: str, work: str, checkpoint
         rows = rows.persist()
         days = _days(rows)
         if days:
-            rows.write.mode("append").partitionBy("day").parquet(ledger_path)
+            by_day(rows, "row_id").write.mode("append").partitionBy("day").parquet(ledger_path)
             touched = spark.read.parquet(ledger_path).where(F.col("day").isin(days))
             replace_days(spark, daily_location_report(touched), report_path)
         rows.unpersist()
