@@ -230,9 +230,12 @@ def merged_facts_2011(lines: DataFrame, dictionary_clean: DataFrame, directory:
 
     This is the union before any check: (geo_id, name, value).
     """
-    facts = long_facts(lines, dictionary_clean, "2011")
-    ew = facts.where(F.col("path").startswith(ENGLAND_WALES_PREFIX)).select("geo_id", "name", "value")
-    sc = facts.where(F.col("path").startswith(SCOTLAND_PREFIX)).select("geo_id", "name", "value")
+    # Each branch scans only its own files (the prefix filter reaches the
+    # Parquet reader), so every line is parsed exactly once.
+    ew_lines = lines.where(F.col("path").startswith(ENGLAND_WALES_PREFIX))
+    sc_lines = lines.where(F.col("path").startswith(SCOTLAND_PREFIX))
+    ew = long_facts(ew_lines, dictionary_clean, "2011").select("geo_id", "name", "value")
+    sc = long_facts(sc_lines, dictionary_clean, "2011").select("geo_id", "name", "value")
     sc_zones = roll_up(sc, child_parent_pairs(directory, "oa11cd", "lsoa11cd"))
     return ew.unionByName(sc_zones)
 
