@@ -284,11 +284,57 @@ def split_segments(segs: np.ndarray) -> np.ndarray:
 
 # ---------------------------------------------------------------------------- overlay
 
+MERGE_RELATIVE = 1e-9
+
+
+def merge_close_nodes(segs: np.ndarray, rel: float = MERGE_RELATIVE) -> np.ndarray:
+    """Give nodes closer than ``rel`` x extent one position; drop edges that vanish.
+
+    Vertices computed independently for neighbouring shapes (the shared
+    corner of two Voronoi cells, or where each meets the coast) differ in the
+    last digits; as one node, shared boundaries cancel and rings close.  Nodes
+    are bucketed on a grid of the tolerance and matched against neighbouring
+    buckets, so each node is compared with a handful of others only.
+    """
+    if len(segs) == 0:
+        return segs
+    pts = np.vstack([segs[:, :2], segs[:, 2:]])
+    ext = float(max(np.ptp(pts[:, 0]), np.ptp(pts[:, 1]), 1e-300))
+    tol = ext * rel
+    uniq, inverse = np.unique(pts, axis=0, return_inverse=True)
+    keys = np.floor(uniq / tol).astype(np.int64)
+    buckets: dict[tuple[int, int], list[int]] = defaultdict(list)
+    rep = np.arange(len(uniq))
+    for i in range(len(uniq)):
+        kx, ky = int(keys[i, 0]), int(keys[i, 1])
+        found = -1
+        for dx in (-1, 0, 1):
+            for dy in (-1, 0, 1):
+                for j in buckets.get((kx + dx, ky + dy), ()):
+                    if abs(uniq[j, 0] - uniq[i, 0]) <= tol and abs(uniq[j, 1] - uniq[i, 1]) <= tol:
+                        found = j
+                        break
+                if found >= 0:
+                    break
+            if found >= 0:
+                break
+        if found >= 0:
+            rep[i] = rep[found]
+        else:
+            buckets[(kx, ky)].append(i)
+    moved = uniq[rep][inverse.ravel()]
+    n = len(segs)
+    out = np.hstack([moved[:n], moved[n:]])
+    keep = (out[:, 0] != out[:, 2]) | (out[:, 1] != out[:, 3])
+    return out[keep]
+
+
 def boundary_edges(segs: np.ndarray, region: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Oriented boundary of ``region`` from candidate edges: region on the left."""
+    segs = merge_close_nodes(segs)
     if len(segs) == 0:
         return segs
-    pieces = split_segments(segs)
+    pieces = merge_close_nodes(split_segments(segs))
     a = pieces[:, :2]
     b = pieces[:, 2:]
     swap = (a[:, 0] > b[:, 0]) | ((a[:, 0] == b[:, 0]) & (a[:, 1] > b[:, 1]))

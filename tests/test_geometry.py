@@ -122,3 +122,19 @@ def test_voronoi_cells_tile_envelope_and_hold_nearest_points(spark):
             d_own = np.hypot(probes[inside, 0] - r["x"], probes[inside, 1] - r["y"])
             d_all = np.min(np.hypot(probes[inside, None, 0] - pts[None, :, 0], probes[inside, None, 1] - pts[None, :, 1]), axis=1)
             assert np.allclose(d_own, d_all)
+
+
+def test_clipped_cells_cover_a_concave_mask_and_union_back(spark):
+    from arealink.plans.catchments import clip_to_mask
+    rng = np.random.default_rng(11)
+    th = np.linspace(0, 2 * np.pi, 300, endpoint=False)
+    r = 40 + 12 * np.sin(th * 7)
+    ring = np.c_[50 + r * np.cos(th), 50 + r * np.sin(th)]
+    mask = G.repair([[np.vstack([ring, ring[:1]])]])
+    pts = rng.uniform(5, 95, size=(80, 2))
+    sites = spark.createDataFrame([tuple(map(float, p)) for p in pts], "x double, y double")
+    cells = clip_to_mask(voronoi_cells(sites, (-5.0, -5.0, 105.0, 105.0)), mask).collect()
+    geoms = [G.from_nested(c["geometry"]) for c in cells]
+    total = sum(G.area(g) for g in geoms)
+    assert total == pytest.approx(G.area(mask), rel=1e-9)
+    assert G.area(G.union(geoms)) == pytest.approx(G.area(mask), rel=1e-9)
