@@ -1,12 +1,13 @@
 """Voronoi cells of point sites, computed without gathering all sites in one place.
 
 Each site looks for neighbours in the grid tiles around its own (an
-equi-join on tile keys).  Its cell starts as the envelope and is cut by the
+equi-join on tile keys), at the level of a tile hierarchy where its tile is
+not crowded.  Its cell starts as the envelope and is cut by the
 perpendicular bisector with each neighbour, nearest first.  The cell is final
 once every vertex lies within half the searched radius of the site: no site
 outside that radius can cut it.  Sites whose cells are not yet final are
-searched again with a doubled radius, so the result is exact whatever the
-spread of the sites.
+searched again with a doubled radius (one level coarser), so the result is
+exact whatever the spread of the sites.
 """
 
 from __future__ import annotations
@@ -47,12 +48,12 @@ def _cell(sx: float, sy: float, cand: np.ndarray, env: tuple[float, float, float
     return poly, r_max
 
 
-def _cells_batch(env, cell_size: float, k: int, covers_all: bool):
-    radius = k * cell_size
-
+def _cells_batch_levels(env, cell0: float, covers_all_at: dict):
     def run(batch: pa.RecordBatch) -> dict:
         sx = batch.column("x").to_numpy(zero_copy_only=False)
         sy = batch.column("y").to_numpy(zero_copy_only=False)
+        lv = batch.column("level").to_numpy(zero_copy_only=False)
+        kk = batch.column("k").to_numpy(zero_copy_only=False)
         cands = batch.column("cands")
         off = cands.offsets.to_numpy()
         vals = cands.values
@@ -62,8 +63,8 @@ def _cells_batch(env, cell_size: float, k: int, covers_all: bool):
         for i in range(len(sx)):
             c = np.stack([cx[off[i]:off[i + 1]], cy[off[i]:off[i + 1]]], axis=1)
             poly, r_max = _cell(float(sx[i]), float(sy[i]), c, env)
-            ok = covers_all or 2 * r_max <= radius
-            final.append(ok)
+            radius = int(kk[i]) * cell0 / (2 ** int(lv[i]))
+            final.append(bool(int(kk[i]) >= covers_all_at[int(lv[i])] or 2 * r_max <= radius))
             geoms.append([[np.vstack([poly, poly[:1]])]] if len(poly) >= 3 else [])
         return {"x": batch.column("x"), "y": batch.column("y"),
                 "geometry": geoms_to_arrow(geoms), "final": pa.array(final)}
@@ -71,11 +72,15 @@ def _cells_batch(env, cell_size: float, k: int, covers_all: bool):
 
 
 def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
-                  tiles_per_site: float = 0.25, max_rounds: int = 12) -> DataFrame:
+                  tiles_per_site: float = 0.25, max_per_tile: int = 32, levels: int = 16,
+                  max_rounds: int = 24) -> DataFrame:
     """Cells of the distinct (x, y) sites within ``envelope``: (x, y, geometry).
 
-    ``tiles_per_site`` sets the grid so that a tile holds about 1/that sites
-    on average.  Distances are planar in the coordinates given.
+    Tiles form a hierarchy: level 0 holds about 1 / ``tiles_per_site`` sites
+    per tile on average and each level halves the tile side.  A site searches
+    at the coarsest level whose tile holds at most ``max_per_tile`` sites, so
+    a dense cluster searches small tiles and its candidate lists stay short.
+    Distances are planar in the coordinates given.
     """
     spark = sites.sparkSession
     shared_root(spark)
@@ -86,30 +91,43 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
         return spark.createDataFrame([], f"x double, y double, geometry {GEOMETRY_TYPE}")
     x0, y0, x1, y1 = envelope
     span = max(x1 - x0, y1 - y0)
-    cell = math.sqrt(max((x1 - x0) * (y1 - y0), span * span * 1e-12) / (n * tiles_per_site))
-    tiles_across = math.ceil(span / cell) + 1
-    tiled = pts.withColumns({"tx": F.floor((F.col("x") - x0) / cell), "ty": F.floor((F.col("y") - y0) / cell)})
-    pending = tiled
+    cell0 = math.sqrt(max((x1 - x0) * (y1 - y0), span * span * 1e-12) / (n * tiles_per_site))
+    covers_all_at = {lv: math.ceil(span / (cell0 / 2 ** lv)) + 1 for lv in range(levels)}
+    level_tiles = F.array(*[
+        F.struct(F.lit(lv).alias("level"),
+                 F.floor((F.col("x") - x0) / (cell0 / 2 ** lv)).alias("tx"),
+                 F.floor((F.col("y") - y0) / (cell0 / 2 ** lv)).alias("ty"))
+        for lv in range(levels)])
+    tiled = pts.select("x", "y", F.inline(level_tiles)).checkpoint()
+    counts = tiled.groupBy("level", "tx", "ty").agg(F.count(F.lit(1)).alias("n"))
+    chosen = tiled.join(counts, ["level", "tx", "ty"]).where(
+        (F.col("n") <= max_per_tile) | (F.col("level") == levels - 1)).groupBy("x", "y").agg(
+        F.min("level").alias("level"))
+    pending = chosen.join(tiled, ["x", "y", "level"]).withColumn("k", F.lit(1)).checkpoint()
     done = []
-    k = 1
     for _ in range(max_rounds):
-        covers_all = k >= tiles_across
-        offsets = F.sequence(F.lit(-k), F.lit(k))
         probes = pending.select(
-            "x", "y", F.inline(F.flatten(F.transform(offsets, lambda dx: F.transform(
-                offsets, lambda dy: F.struct((F.col("tx") + dx).alias("tx"), (F.col("ty") + dy).alias("ty")))))))
-        neighbours = tiled.select(F.col("tx"), F.col("ty"), F.col("x").alias("nx"), F.col("y").alias("ny"))
-        grouped = probes.join(neighbours, ["tx", "ty"]).groupBy("x", "y").agg(
+            "x", "y", "level", "k", F.inline(F.flatten(F.transform(
+                F.sequence(-F.col("k"), F.col("k")), lambda dx: F.transform(
+                    F.sequence(-F.col("k"), F.col("k")),
+                    lambda dy: F.struct((F.col("tx") + dx).alias("tx"), (F.col("ty") + dy).alias("ty")))))))
+        neighbours = tiled.select("level", "tx", "ty", F.col("x").alias("nx"), F.col("y").alias("ny"))
+        grouped = probes.join(neighbours, ["level", "tx", "ty"]).groupBy("x", "y", "level", "k").agg(
             F.collect_list(F.struct(F.col("nx").alias("x"), F.col("ny").alias("y"))).alias("cands"))
-        cells = map_batches(grouped, _cells_batch(envelope, cell, k, covers_all),
-                            f"x double, y double, geometry {GEOMETRY_TYPE}, final boolean")
-        cells = cells.checkpoint()
+        cells = map_batches(grouped, _cells_batch_levels(envelope, cell0, covers_all_at),
+                            f"x double, y double, geometry {GEOMETRY_TYPE}, final boolean").checkpoint()
         done.append(cells.where("final").drop("final"))
         left = cells.where("not final").select("x", "y")
-        if covers_all or left.limit(1).count() == 0:
+        if left.limit(1).count() == 0:
             break
-        pending = left.join(tiled, ["x", "y"])
-        k *= 2
+        # Widen the search: a site climbs one level (tile side doubles, k stays
+        # 1), and only at the coarsest level does k itself double.
+        prev = left.join(pending.select("x", "y", "level", "k"), ["x", "y"])
+        widened = prev.select(
+            "x", "y",
+            F.when(F.col("level") > 0, F.col("level") - 1).otherwise(F.lit(0)).alias("level"),
+            F.when(F.col("level") > 0, F.lit(1)).otherwise(F.col("k") * 2).alias("k"))
+        pending = widened.join(tiled, ["x", "y", "level"]).checkpoint()
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

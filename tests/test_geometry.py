@@ -138,3 +138,20 @@ def test_clipped_cells_cover_a_concave_mask_and_union_back(spark):
     total = sum(G.area(g) for g in geoms)
     assert total == pytest.approx(G.area(mask), rel=1e-9)
     assert G.area(G.union(geoms)) == pytest.approx(G.area(mask), rel=1e-9)
+
+
+def test_voronoi_with_a_dense_cluster_stays_exact(spark):
+    rng = np.random.default_rng(5)
+    dense = 50 + rng.uniform(-0.01, 0.01, size=(400, 2))
+    sparse = rng.uniform(0, 100, size=(40, 2))
+    pts = np.vstack([dense, sparse])
+    sites = spark.createDataFrame([tuple(map(float, p)) for p in pts], "x double, y double")
+    cells = voronoi_cells(sites, (-1.0, -1.0, 101.0, 101.0), max_per_tile=8).collect()
+    assert len(cells) == len(pts)
+    assert sum(G.area(G.from_nested(r["geometry"])) for r in cells) == pytest.approx(102 * 102, rel=1e-9)
+    for r in cells[::13]:
+        g = G.from_nested(r["geometry"])
+        verts = np.vstack([ring for part in g for ring in part])
+        d_own = np.hypot(verts[:, 0] - r["x"], verts[:, 1] - r["y"])
+        d_all = np.min(np.hypot(verts[:, None, 0] - pts[None, :, 0], verts[:, None, 1] - pts[None, :, 1]), axis=1)
+        assert np.allclose(d_own, d_all, rtol=1e-9, atol=1e-9)
