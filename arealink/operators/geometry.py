@@ -268,17 +268,15 @@ def split_segments(segs: np.ndarray) -> np.ndarray:
                     tt = float((end - pa) @ ra) / rr
                     if eps < tt < 1 - eps:
                         splits[a].append((tt, float(end[0]), float(end[1])))
-    pieces = []
-    for k in range(n):
-        if not splits[k]:
-            pieces.append(segs[k])
-            continue
+    has_split = np.array([bool(x) for x in splits])
+    pieces = [segs[~has_split]]
+    for k in np.flatnonzero(has_split):
         pts = sorted(set(splits[k]))
         xs = [segs[k, 0]] + [x for _, x, _ in pts] + [segs[k, 2]]
         ys = [segs[k, 1]] + [y for _, _, y in pts] + [segs[k, 3]]
-        for a in range(len(xs) - 1):
-            if xs[a] != xs[a + 1] or ys[a] != ys[a + 1]:
-                pieces.append(np.array([xs[a], ys[a], xs[a + 1], ys[a + 1]]))
+        sub = np.array([[xs[a], ys[a], xs[a + 1], ys[a + 1]] for a in range(len(xs) - 1)
+                        if xs[a] != xs[a + 1] or ys[a] != ys[a + 1]]).reshape(-1, 4)
+        pieces.append(sub)
     return np.vstack(pieces)
 
 
@@ -292,9 +290,10 @@ def merge_close_nodes(segs: np.ndarray, rel: float = MERGE_RELATIVE) -> np.ndarr
 
     Vertices computed independently for neighbouring shapes (the shared
     corner of two Voronoi cells, or where each meets the coast) differ in the
-    last digits; as one node, shared boundaries cancel and rings close.  Nodes
-    are bucketed on a grid of the tolerance and matched against neighbouring
-    buckets, so each node is compared with a handful of others only.
+    last digits; as one node, shared boundaries cancel and rings close.  Two
+    nodes within the tolerance share a cell in at least one of four grids of
+    twice the tolerance, offset by the tolerance along each axis; nodes
+    sharing a cell take the smallest label until labels stop changing.
     """
     if len(segs) == 0:
         return segs
@@ -302,29 +301,31 @@ def merge_close_nodes(segs: np.ndarray, rel: float = MERGE_RELATIVE) -> np.ndarr
     ext = float(max(np.ptp(pts[:, 0]), np.ptp(pts[:, 1]), 1e-300))
     tol = ext * rel
     uniq, inverse = np.unique(pts, axis=0, return_inverse=True)
-    keys = np.floor(uniq / tol).astype(np.int64)
-    buckets: dict[tuple[int, int], list[int]] = defaultdict(list)
-    rep = np.arange(len(uniq))
-    for i in range(len(uniq)):
-        kx, ky = int(keys[i, 0]), int(keys[i, 1])
-        found = -1
-        for dx in (-1, 0, 1):
-            for dy in (-1, 0, 1):
-                for j in buckets.get((kx + dx, ky + dy), ()):
-                    if abs(uniq[j, 0] - uniq[i, 0]) <= tol and abs(uniq[j, 1] - uniq[i, 1]) <= tol:
-                        found = j
-                        break
-                if found >= 0:
-                    break
-            if found >= 0:
-                break
-        if found >= 0:
-            rep[i] = rep[found]
-        else:
-            buckets[(kx, ky)].append(i)
-    moved = uniq[rep][inverse.ravel()]
-    n = len(segs)
-    out = np.hstack([moved[:n], moved[n:]])
+    inverse = inverse.ravel()
+    n = len(uniq)
+    origin = uniq.min(axis=0)
+    groups = []
+    for sx in (0.0, tol):
+        for sy in (0.0, tol):
+            k = np.floor((uniq - origin + np.array([sx, sy])) / (2 * tol)).astype(np.int64)
+            key = k[:, 0] * (int(k[:, 1].max()) + 2) + k[:, 1]
+            _, g = np.unique(key, return_inverse=True)
+            if len(np.unique(g)) < n:
+                groups.append(g.ravel())
+    if not groups:
+        return segs
+    label = np.arange(n)
+    for _ in range(64):
+        before = label
+        for g in groups:
+            low = np.full(g.max() + 1, n)
+            np.minimum.at(low, g, label)
+            label = np.minimum(label, low[g])
+        label = label[label]
+        if np.array_equal(label, before):
+            break
+    moved = uniq[label][inverse]
+    out = np.hstack([moved[: len(segs)], moved[len(segs):]])
     keep = (out[:, 0] != out[:, 2]) | (out[:, 1] != out[:, 3])
     return out[keep]
 
