@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +54,11 @@ def dense_row_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "r
     shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_keys(order)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint()
+    # Range partitioning samples its input in a job of its own; persisting the
+    # input lets the sample and the sort share one computation of it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint()
+    source.unpersist()
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_pid"),
