@@ -21,21 +21,6 @@ from pyspark.sql import functions as F
 
 from arealink.session import shared_root
 
-# A side with at most this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the side's size.
-
-    Counting is one cheap pass over a side that is meant to be small; beyond
-    the bound the join stays a shuffle join (and AQE may still pick a
-    broadcast at run time from the measured size).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _sort_keys(order: Sequence[Column | str]) -> list[Column]:
     keys = []
     for c in order:
