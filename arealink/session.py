@@ -67,13 +67,24 @@ def ship_package(spark: SparkSession) -> None:
 
     Needed by the geometry steps, whose Arrow functions run in Python workers.
     The archive is built from the installed package and added with addPyFile,
-    as ``--py-files`` would do.
+    as ``--py-files`` would do; clusters that install the package on their
+    executors do not need it.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = tempfile.mkdtemp(prefix="arealink-pkg-")
+    shared = (spark.conf.get("spark.checkpoint.dir", None) or "").rstrip("/")
+    if shared.startswith("file:"):
+        shared = shared[len("file:"):]
+    if shared.startswith("/"):
+        # A mounted shared folder: keep the archive beside the run's outputs.
+        out = f"{shared}/arealink/{app}/pyfiles"
+        os.makedirs(out, exist_ok=True)
+    else:
+        # No mounted shared folder (for example an object store): the archive
+        # only has to exist on the driver, which serves it to the executors.
+        out = tempfile.mkdtemp(prefix="arealink-pkg-")
     archive = os.path.join(out, "arealink.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for root, _, files in os.walk(pkg_dir):
