@@ -58,6 +58,14 @@ def harmonize_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.harmonize_census(lines, dictionary, directory, run_dir(spark, "facts_lsoa_2011"))
 
 
+def census_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published 2011 facts: one row per small area, one column per variable in dictionary order."""
+    lines, dictionary, directory = _census_inputs(spark, data_dir)
+    path = run_dir(spark, "facts_lsoa_2011_wide")
+    C.harmonize_census(lines, dictionary, directory, path)
+    return spark.read.parquet(path)
+
+
 def harmonize_census_2021(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, dictionary, directory = _census_inputs(spark, data_dir)
     return C.harmonize_census_2021(lines, dictionary, directory, run_dir(spark, "facts_lsoa_2021"))
