@@ -14,7 +14,6 @@ vertices).  Spark does the planning work:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,8 +26,6 @@ from arealink.operators import geometry as G
 from arealink.session import ship_package
 
 GEOMETRY_TYPE = "array<array<array<struct<x:double,y:double>>>>"
-_POINT_TYPE = pa.struct([("x", pa.float64()), ("y", pa.float64())])
-GEOMETRY_ARROW = pa.list_(pa.list_(pa.list_(_POINT_TYPE)))
 
 
 # ---------------------------------------------------------------------------- Arrow conversion
@@ -206,17 +203,23 @@ def prepare_geometry(g, crs, tolerance: float | None = None, reproject: bool = T
 # ---------------------------------------------------------------------------- point in polygon
 
 def _contains_batch(batch: pa.RecordBatch) -> dict:
-    geoms = geoms_from_arrow(batch.column("geometry"))
+    """Strict containment for (point, polygon) rows, one vectorised test per polygon."""
+    keys = batch.column("_poly_key").to_pylist()
     xs = batch.column("_px").to_numpy(zero_copy_only=False)
     ys = batch.column("_py").to_numpy(zero_copy_only=False)
-    hit = np.zeros(len(geoms), dtype=bool)
-    cache: dict[int, tuple] = {}
-    for i, g in enumerate(geoms):
+    geom_col = batch.column("geometry")
+    rows_of: dict = {}
+    for i, k in enumerate(keys):
+        rows_of.setdefault(k, []).append(i)
+    hit = np.zeros(len(keys), dtype=bool)
+    for idx in rows_of.values():
+        g = geoms_from_arrow(geom_col.slice(idx[0], 1))[0]
         if not g:
             continue
         segs = G.ring_segments(G.all_rings(g))
-        pt = np.array([[xs[i], ys[i]]])
-        hit[i] = bool(G.crossing_parity(pt, segs)[0] and not G.on_boundary(pt, segs)[0])
+        sel = np.asarray(idx)
+        pts = np.stack([xs[sel], ys[sel]], axis=1)
+        hit[sel] = G.crossing_parity(pts, segs) & ~G.on_boundary(pts, segs)
     return {"_pt_key": batch.column("_pt_key"), "_poly_key": batch.column("_poly_key"),
             "_hit": pa.array(hit)}
 

@@ -28,7 +28,6 @@ from arealink.operators.spatial import (
     intersection_areas,
     map_batches,
     points_in_polygons,
-    with_bbox,
 )
 from arealink.operators.voronoi import voronoi_cells
 from arealink.plans.boundaries import assign_points_to_regions, tv_regions

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from arealink.sources.csv import export_csv, publish, read_headed_csv, read_headerless_points, read_line_table
