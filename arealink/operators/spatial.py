@@ -121,12 +121,21 @@ def with_bbox(df: DataFrame, geometry: str = "geometry", prefix: str = "") -> Da
     })
 
 
+MAX_TILES_ACROSS = 256
+
+
 def default_cell_size(boxes: DataFrame, prefix: str = "") -> float:
-    """A grid tile about twice the median box extent (an approximate quantile suffices)."""
+    """A grid tile about twice the median box extent (an approximate quantile suffices).
+
+    The tile is never smaller than the largest extent / 256, so one very large
+    shape covers at most about 65,000 tiles.
+    """
     ext = F.greatest(F.col(f"{prefix}xmax") - F.col(f"{prefix}xmin"), F.col(f"{prefix}ymax") - F.col(f"{prefix}ymin"))
-    row = boxes.where(F.col(f"{prefix}xmin").isNotNull()).select(F.percentile_approx(ext, 0.5).alias("m")).first()
+    row = boxes.where(F.col(f"{prefix}xmin").isNotNull()).select(
+        F.percentile_approx(ext, 0.5).alias("m"), F.max(ext).alias("top")).first()
     m = row["m"] if row and row["m"] else 1.0
-    return max(float(m) * 2.0, 1e-9)
+    top = row["top"] if row and row["top"] else 0.0
+    return max(float(m) * 2.0, float(top) / MAX_TILES_ACROSS, 1e-9)
 
 
 def _tiles(prefix: str, cell: float) -> Column:
