@@ -70,17 +70,18 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
 def traffic_ingest(sessions: DataFrame, path: str, quarantine_path: str | None = None) -> DataFrame:
     """Batch load: one clean row per row_id, partitioned by day; bad rows quarantined.
 
-    One range shuffle on (day, row_id) both removes repeated deliveries and
-    lays the rows out so each task writes a contiguous run of days.
-    Overwriting makes a rerun (also after a stop part way) give the same table.
+    Copies of a delivery are identical, so a distinct over the checked rows
+    (a hash aggregate on a uniformly spread key) removes them.  The write is
+    rebalanced by day: adaptive execution merges small days and splits busy
+    ones at run time, so files are neither tiny nor huge and no sampling pass
+    over the input is needed.  Overwriting makes a rerun (also after a stop
+    part way) give the same table.
     """
     spark = sessions.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checked = with_checks(sessions)
-    ranged = checked.repartitionByRange(n, "day", "row_id").dropDuplicates(["day", "row_id"])
-    clean_rows(ranged).sortWithinPartitions("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    once = with_checks(sessions).distinct()
+    by_day(clean_rows(once)).write.mode("overwrite").partitionBy("day").parquet(path)
     if quarantine_path:
-        quarantine_rows(ranged).write.mode("overwrite").parquet(quarantine_path)
+        quarantine_rows(once).write.mode("overwrite").parquet(quarantine_path)
     return read_clean(spark, path)
 
 
@@ -141,7 +142,7 @@ def _days(batch: DataFrame) -> list:
 def append_new_clean_rows(batch: DataFrame, clean_path: str, quarantine_path: str | None) -> tuple[DataFrame, list]:
     """Steps 1-3 of the recipe; returns the rows appended and the days they touch."""
     spark = batch.sparkSession
-    checked = with_checks(batch).dropDuplicates(["day", "row_id"]).persist()
+    checked = with_checks(batch).distinct().persist()
     fresh = clean_rows(checked)
     if _exists(spark, clean_path):
         have = spark.read.parquet(clean_path).select("day", "row_id")
@@ -149,7 +150,7 @@ def append_new_clean_rows(batch: DataFrame, clean_path: str, quarantine_path: st
     fresh = fresh.persist()
     days = _days(fresh)
     if days:
-        by_day(fresh, "row_id").write.mode("append").partitionBy("day").parquet(clean_path)
+        by_day(fresh).write.mode("append").partitionBy("day").parquet(clean_path)
     if quarantine_path:
         bad = quarantine_rows(checked)
         if _exists(spark, quarantine_path):
@@ -159,14 +160,14 @@ def append_new_clean_rows(batch: DataFrame, clean_path: str, quarantine_path: st
     return fresh, days
 
 
-def by_day(df: DataFrame, *tie: str) -> DataFrame:
-    """Range-partition on day (then ``tie``) so each task writes a contiguous run of days.
+def by_day(df: DataFrame) -> DataFrame:
+    """Rebalance rows by day before a day-partitioned write.
 
-    Without this every task would write one file per day it holds; a busy day
-    is still split across tasks by the tie-breaking key.
+    Without it every task would write one file per day it holds.  Adaptive
+    execution sizes the partitions from the data: small days are merged and a
+    busy day is split over several tasks.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, "day", *tie).sortWithinPartitions("day")
+    return df.hint("rebalance", "day").sortWithinPartitions("day")
 
 
 def replace_days(spark: SparkSession, derived: DataFrame, path: str) -> None:
@@ -235,13 +236,13 @@ def stream_report_upsert(spark: SparkSession, source: str, work: str, checkpoint
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("row_id", "view_id", F.to_date("ts").alias("day"), "city",
                             F.col("latitude").alias("_lat_raw"), F.col("longitude").alias("_lon_raw"),
-                            "sessions").dropDuplicates(["day", "row_id"])
+                            "sessions").distinct()
         if _exists(spark, ledger_path):
             rows = rows.join(spark.read.parquet(ledger_path).select("day", "row_id"), ["day", "row_id"], "left_anti")
         rows = rows.persist()
         days = _days(rows)
         if days:
-            by_day(rows, "row_id").write.mode("append").partitionBy("day").parquet(ledger_path)
+            by_day(rows).write.mode("append").partitionBy("day").parquet(ledger_path)
             touched = spark.read.parquet(ledger_path).where(F.col("day").isin(days))
             replace_days(spark, daily_location_report(touched), report_path)
         rows.unpersist()
