@@ -177,12 +177,8 @@ def replace_days(spark: SparkSession, derived: DataFrame, path: str) -> None:
     also being read by the same write.
     """
     frozen = derived.checkpoint()
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        by_day(frozen).write.mode("overwrite").partitionBy("day").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (by_day(frozen).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 # ---------------------------------------------------------------------------- jobs
