@@ -98,3 +98,23 @@ def test_census_incremental_equals_full_load(spark, sf001, scratch):
                                 f"{scratch}/c/ck", max_files_per_trigger=2)
     full = C.harmonize_census(lines, dictionary, directory)
     assert normalise(got.collect()) == normalise(full.collect())
+
+
+def test_census_incremental_restart_matches_full_load(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "census_lines")
+    paths = [r["path"] for r in lines.select("path").distinct().orderBy("path").collect()]
+    inbox = f"{scratch}/inbox"
+    chunks = [paths[i:i + 4] for i in range(0, len(paths), 4)]
+    dictionary = C.census_dictionary(read_dictionary(spark, sf001))
+    directory = read_table(spark, sf001, "postcode_directory")
+    half = len(chunks) // 2
+    for i, chunk in enumerate(chunks[:half]):
+        lines.where(F.col("path").isin(chunk)).coalesce(1).write.parquet(f"{inbox}/f{i:03d}.parquet")
+    SC.stream_census_load(spark, inbox, dictionary, directory, f"{scratch}/c", f"{scratch}/c/ck", check=False)
+    for i, chunk in enumerate(chunks[half:], start=half):
+        lines.where(F.col("path").isin(chunk)).coalesce(1).write.parquet(f"{inbox}/f{i:03d}.parquet")
+    # a file delivered again after the restart must not be counted twice
+    lines.where(F.col("path").isin(chunks[0])).coalesce(1).write.parquet(f"{inbox}/again.parquet")
+    got = SC.stream_census_load(spark, inbox, dictionary, directory, f"{scratch}/c", f"{scratch}/c/ck")
+    full = C.harmonize_census(lines, read_dictionary(spark, sf001), directory)
+    assert normalise(got.collect()) == normalise(full.collect())
