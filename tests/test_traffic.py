@@ -108,3 +108,23 @@ def test_snapshot_round_trip(spark, scratch, inputs):
     assert normalise(flat.collect()) == normalise(report.collect())
     empty = snap.where(F.size("report") == 0).count()
     assert empty == catalogue.join(report.select("view_id").distinct(), "view_id", "left_anti").count()
+
+
+def test_only_the_origin_is_dropped(spark):
+    report = spark.createDataFrame(
+        [("v", "a", "0", "0", 1), ("v", "b", "0", "1", 1), ("v", "c", "x", "0", 1), ("v", "d", "x", "1", 1)],
+        "view_id string, city string, latitude string, longitude string, sessions long")
+    kept = sorted(r["city"] for r in T._coordinate_shares(report).collect())
+    assert kept == ["b", "d"]
+
+
+def test_report_with_other_dimensions_and_filters(spark):
+    rows = _rows(spark, [("v", "Alpha", "50", "-6", 3, "18-24", "male"), ("v", "Alpha", "50", "-6", 4, "18-24", "female"),
+                         ("v", "Beta", "51", "-6", 5, "18-24", "male"), ("w", "Alpha", "50", "-6", 9, "18-24", "male")])
+    catalogue = spark.createDataFrame([("v", "All Web Site Data"), ("w", "Other")], "view_id string, view_name string")
+    got = T.traffic_report(rows, catalogue, date_from="2021-06-01", date_to="2021-06-01",
+                           filters={"gender": "male"}, dimensions=["age_bracket"],
+                           views=catalogue.where("view_id = 'v'"))
+    assert [(r["view_id"], r["age_bracket"], r["sessions"]) for r in got.collect()] == [("v", "18-24", 8)]
+    outside = T.traffic_report(rows, catalogue, date_from="2021-06-02", date_to="2021-06-30")
+    assert outside.count() == 0
