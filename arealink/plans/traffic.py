@@ -38,11 +38,22 @@ def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
 def in_date_range(ts: Column, date_from, date_to) -> Column:
-    """UTC date of ``ts`` within [date_from, date_to], as a pushable timestamp range."""
-    lo = dt.datetime.combine(_as_date(date_from), dt.time())
-    hi = dt.datetime.combine(_as_date(date_to) + dt.timedelta(days=1), dt.time())
-    return (ts >= F.lit(lo).cast("timestamp")) & (ts < F.lit(hi).cast("timestamp"))
+    """UTC date of ``ts`` within [date_from, date_to], as a pushable timestamp range.
+
+    The bounds are UTC instants, so the result does not depend on the session
+    time zone.
+    """
+    utc = dt.timezone.utc
+    lo = dt.datetime.combine(_as_date(date_from), dt.time(), tzinfo=utc)
+    hi = dt.datetime.combine(_as_date(date_to) + dt.timedelta(days=1), dt.time(), tzinfo=utc)
+    return (ts >= F.lit(lo)) & (ts < F.lit(hi))
 
 
 def once_per_row(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -282,7 +293,7 @@ def delay_hours(loaded_at: Column, ts: Column) -> Column:
 def late_arrival_report(sessions: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Rows, late rows and the largest delay per view and load day."""
     rows = once_per_row(sessions, ["view_id", "ts", "loaded_at"]).select(
-        "view_id", F.to_date("loaded_at").alias("load_day"),
+        "view_id", utc_date("loaded_at").alias("load_day"),
         delay_hours(F.col("loaded_at"), F.col("ts")).alias("delay"))
     return rows.groupBy("view_id", "load_day").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from arealink.functions.numbers import to_number
 from arealink.operators.tables import dense_row_ids
-from arealink.plans.traffic import MAIN_VIEW_NAME, UK, DEFAULT_FROM, DEFAULT_TO, in_date_range
+from arealink.plans.traffic import MAIN_VIEW_NAME, UK, DEFAULT_FROM, DEFAULT_TO, in_date_range, utc_date
 from arealink.sources.tables import SCHEMAS
 
 CLEAN_COLUMNS = ["row_id", "view_id", "day", "ts", "loaded_at", "country", "city", "latitude",
@@ -49,7 +49,7 @@ def with_checks(sessions: DataFrame) -> DataFrame:
         .when(F.col("sessions") < 0, F.lit("negative_sessions"))
     )
     return sessions.select(
-        "row_id", "view_id", F.to_date("ts").alias("day"), "ts", "loaded_at", "country", "city",
+        "row_id", "view_id", utc_date("ts").alias("day"), "ts", "loaded_at", "country", "city",
         lat.alias("_lat"), lon.alias("_lon"), F.col("latitude").alias("_lat_raw"),
         F.col("longitude").alias("_lon_raw"), "age_bracket", "gender", "sessions", reason.alias("reason"))
 
@@ -230,7 +230,7 @@ def stream_report_upsert(spark: SparkSession, source: str, work: str, checkpoint
     ledger_path, report_path = f"{work}/ledger", f"{work}/report"
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("row_id", "view_id", F.to_date("ts").alias("day"), "city",
+        rows = batch.select("row_id", "view_id", utc_date("ts").alias("day"), "city",
                             F.col("latitude").alias("_lat_raw"), F.col("longitude").alias("_lon_raw"),
                             "sessions").distinct()
         if _exists(spark, ledger_path):
@@ -293,7 +293,7 @@ def stream_location_ids(spark: SparkSession, source: str, catalogue: DataFrame,
 def late_arrivals(clean: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Rows, late rows and the largest delay per view and load day of a clean table."""
     delay = (F.unix_micros("loaded_at") - F.unix_micros("ts")) / F.lit(3.6e9)
-    return clean.select("view_id", F.to_date("loaded_at").alias("load_day"), delay.alias("delay")).groupBy(
+    return clean.select("view_id", utc_date("loaded_at").alias("load_day"), delay.alias("delay")).groupBy(
         "view_id", "load_day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("delay") > late_after_hours, 1)).alias("late_rows"),
