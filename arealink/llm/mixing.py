@@ -77,10 +77,10 @@ def mixing_plan(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1,
         passed = F.floor(start + F.col("part") * F.col("rank")) - F.floor(start + F.col("part") * (F.col("rank") - 1))
         return (F.col("whole") + passed).cast("int")
 
-    missed = [F.abs(F.sum(F.col("size") * copies(F.lit(i))) - F.first("target")).alias(f"m{i}") for i in range(DRAWS)]
-    by_draw = joined.groupBy(F.col("source").alias("_source")).agg(*missed)
-    misses = F.array(*[F.col(f"m{i}") for i in range(DRAWS)])
-    best = by_draw.select("_source", (F.array_position(misses, F.array_min(misses)) - 1).cast("int").alias("draw"))
+    draws = joined.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1))))
+    missed = F.abs(F.sum(F.col("size") * copies(F.col("draw"))) - F.max("target"))
+    best = (draws.groupBy(F.col("source").alias("_source"), "draw").agg(missed.alias("missed"))
+            .groupBy("_source").agg(F.min(F.struct("missed", "draw")).alias("best")).select("_source", F.col("best.draw").alias("draw")))
     return (joined.join(best, F.col("source").eqNullSafe(F.col("_source")))
             .select("id", "source", "size", "source_size", "target", copies(F.col("draw")).alias("copies")))
 
