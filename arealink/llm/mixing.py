@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealink.llm.tables import WORD, written
+from arealink.llm.tables import WORD, small, written
 from arealink.operators.tables import dense_row_ids
 
 SEED = 11
@@ -65,9 +65,9 @@ def mixing_plan(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1,
     for r, target in zip(sources, targets, strict=True):
         rows.append((r[0], r[1], target, before))
         before += r[2]
-    plan = docs.sparkSession.createDataFrame(rows, "source string, source_size long, target double, before long")
+    plan = small(docs.sparkSession.createDataFrame(rows, "_source string, source_size long, target double, before long"), "targets")
     ranked = dense_row_ids(units, [F.col("source").asc_nulls_last(), F.col("size").desc(), F.xxhash64(F.lit(seed), "id"), F.col("id")], "row")
-    joined = ranked.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    joined = ranked.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     joined = joined.select("id", "source", "size", "source_size", "target", (F.col("row") - F.col("before")).alias("rank"),
                            F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part"))
@@ -79,8 +79,8 @@ def mixing_plan(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1,
 
     draws = joined.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1))))
     missed = F.abs(F.sum(F.col("size") * copies(F.col("draw"))) - F.max("target"))
-    best = (draws.groupBy(F.col("source").alias("_source"), "draw").agg(missed.alias("missed"))
-            .groupBy("_source").agg(F.min(F.struct("missed", "draw")).alias("best")).select("_source", F.col("best.draw").alias("draw")))
+    best = small(draws.groupBy(F.col("source").alias("_source"), "draw").agg(missed.alias("missed"))
+            .groupBy("_source").agg(F.min(F.struct("missed", "draw")).alias("best")).select("_source", F.col("best.draw").alias("draw")), "draws")
     return (joined.join(best, F.col("source").eqNullSafe(F.col("_source")))
             .select("id", "source", "size", "source_size", "target", copies(F.col("draw")).alias("copies")))
 

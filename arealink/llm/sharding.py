@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arealink.llm.tables import small
 from arealink.operators.tables import dense_row_ids
 
 SEED = 23
@@ -27,7 +28,7 @@ def shard_rows(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", source
     rows = docs.select(key.alias("_key"), F.col(source_col).alias("_source"))
     mixed = F.xxhash64(F.lit(seed), "_key")
     ranked = dense_row_ids(rows, [F.col("_source").asc_nulls_last(), mixed, F.col("_key")], "_row")
-    firsts = ranked.groupBy("_source").agg((F.min("_row") - 1).alias("_before"), F.count(F.lit(1)).alias("_n")).withColumnRenamed("_source", "_s")
+    firsts = small(ranked.groupBy(F.col("_source").alias("_s")).agg((F.min("_row") - 1).alias("_before"), F.count(F.lit(1)).alias("_n")), "sources")
     shares = (ranked.join(firsts, F.col("_source").eqNullSafe(F.col("_s")))
               .select("_key", F.xxhash64(F.lit(seed), "_source").alias("_tie"), ((F.col("_row") - F.col("_before") - 0.5) / F.col("_n")).alias("_share")))
     ordered = dense_row_ids(shares, [F.col("_share"), F.col("_tie"), F.col("_key")], "_row").select("_key", (F.col("_row") - 1).alias("_at"))

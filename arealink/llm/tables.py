@@ -25,10 +25,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-#: Bound on the rows that ``rows_of`` broadcasts.
+#: Bound on the rows that ``rows_of`` and ``small`` broadcast.
 SLOTS = 1 << 18
 
 
+def small(df: DataFrame, name: str) -> DataFrame:
+    """A table with a row per group, broadcast if it has at most ``SLOTS`` rows.
+
+    Joined so, the rows of a large group stay where they are.
+    """
+    rows = written(df, name)
+    return F.broadcast(rows) if rows.count() <= SLOTS else rows
+
+
 def slot(id_col: str) -> Column:
     """One of ``SLOTS`` numbers for an id."""
     return F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(SLOTS))
