@@ -6,8 +6,10 @@
 2. Texts with equal sets collapse into one representative.
 3. In each band bucket every member is paired with two leaders of the bucket.  Pairs whose sketches
    are near enough are confirmed on the full sets, which links most of a group with few pairs.
-4. Buckets that still hold more than one component compare the sketches of members from different
-   components, block by block, and again confirm the near ones on the full sets.
+4. In buckets that still hold more than one component, documents with a near sketch in another
+   component stay open.  An open document can be linked only if enough of its shingles occur in
+   another one; in a large group of copies with edits of their own this settles most.  What is left
+   is compared on the full sets, and only links that join two components are returned.
 """
 
 from __future__ import annotations
@@ -93,28 +95,59 @@ def _similarity(a: str, b: str) -> Column:
     return F.when(apart * 2 < SKETCH_BITS, 1 + SKETCH_BITS / (4 * SAMPLES) * F.log(1 - 2 * apart / SKETCH_BITS)).otherwise(0.0)
 
 
-def _near_across(table: pa.Table, least: float) -> pa.Table:
-    """Pairs of one bucket's members from different components whose sketches are near."""
-    ids = table.column("id").to_numpy()
+def _near_pairs(table: pa.Table, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of one bucket from different components whose sketches are near, block by block."""
     group = table.column("component").to_numpy()
     sketch = np.stack([table.column(s).to_numpy() for s in _SKETCH], axis=1).view(np.uint64)
     most = SKETCH_BITS / 2 * (1 - np.exp((least - 1) * 4 * SAMPLES / SKETCH_BITS))
-    a, b, block = [], [], 1024
-    for i in range(0, len(ids), block):
-        for j in range(i, len(ids), block):
-            apart = np.zeros((len(ids[i:i + block]), len(ids[j:j + block])), np.uint16)
+    block = 1024
+    for i in range(0, len(group), block):
+        for j in range(i, len(group), block):
+            apart = np.zeros((len(group[i:i + block]), len(group[j:j + block])), np.uint16)
             for w in range(SKETCH_WORDS):
                 apart += np.bitwise_count(sketch[i:i + block, None, w] ^ sketch[None, j:j + block, w])
             x, y = np.nonzero((apart <= most) & (group[i:i + block, None] != group[None, j:j + block]))
-            x, y = ids[x + i], ids[y + j]
-            a.append(np.minimum(x, y))
-            b.append(np.maximum(x, y))
-    pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], axis=1), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            order = np.argsort(apart[x, y], kind="stable")
+            yield x[order] + i, y[order] + j
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share enough."""
+def _open(table: pa.Table, least: float) -> pa.Table:
+    """The documents of one bucket that are near one of another component."""
+    near = np.zeros(table.num_rows, bool)
+    for x, y in _near_pairs(table, least):
+        near[x] = near[y] = True
+    return table.select(["id"]).filter(pa.array(near))
+
+
+def _joining_links(table: pa.Table, least: float, percent: int) -> pa.Table:
+    """Confirmed links that join the components of one bucket; links within a component are skipped."""
+    ids = table.column("id").to_numpy()
+    shingles = table.column("shingles").combine_chunks()
+    root = {c: c for c in table.column("component").to_pylist()}
+    group = table.column("component").to_pylist()
+
+    def find(c: int) -> int:
+        while root[c] != c:
+            root[c] = c = root[root[c]]
+        return c
+
+    links = []
+    for rows, others in _near_pairs(table, least):
+        for x, y in zip(rows.tolist(), others.tolist(), strict=True):
+            a, b = find(group[x]), find(group[y])
+            if a == b:
+                continue
+            u, v = shingles[x].values.to_numpy(), shingles[y].values.to_numpy()
+            shared = len(np.intersect1d(u, v, assume_unique=True))
+            if shared * 100 >= percent * (len(u) + len(v) - shared):
+                root[a] = b
+                links.append((ids[x], ids[y]))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The shingle sets of the documents in ``ids``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in text_slices(batch.column(1)):
@@ -122,14 +155,32 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                 yield pa.record_batch([batch.column(0).slice(i, j - i), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))],
                                       names=["id", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = written(rows_of(docs, wanted, "id").mapInArrow(sets, "id long, shingles array<long>"), "shingles")
+    return written(rows_of(docs, ids, "id").mapInArrow(sets, "id long, shingles array<long>"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets share enough."""
+    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), size)
     both = (pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(shared * 100 >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _supported(full: DataFrame, percent: int) -> DataFrame:
+    """The sets of which enough shingles occur in another set too; others are linked with none."""
+    alone = (full.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other"))
+             .where("id = other").groupBy("id").agg(F.count(F.lit(1)).alias("alone")))
+    shared = F.size("shingles") - F.coalesce("alone", F.lit(0))
+    return full.join(alone, "id", "left").where(shared * 100 >= percent * F.size("shingles")).select("id", "shingles")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The buckets that hold more than one component."""
+    groups = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    return members.join(groups.where("x < y").select("band"), "band")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -168,10 +219,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     known = components(links)
     placed = classes.select("id", *_SKETCH).join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     members = written(buckets.select("id", "band").join(placed, "id"), "members")
-    mixed = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    across = (members.join(mixed, "band").groupBy("band")
-              .applyInArrow(lambda table: _near_across(table, least), "a long, b long").distinct())
-    links = links.union(_confirmed(written(across, "pairs"), texts, shingle_words, percent))
+    near = written(_mixed(members).groupBy("band").applyInArrow(lambda table: _open(table, least), "id long").distinct(), "open")
+    full = written(_supported(_full_sets(texts, near, shingle_words), percent), "supported")
+    rest = _mixed(members.join(full.select("id"), "id")).join(full, "id")
+    links = links.union(rest.groupBy("band").applyInArrow(lambda table: _joining_links(table, least, percent), "a long, b long"))
 
     final = components(links).withColumnRenamed("id", "rep")
     groups = (classes.select(*same, F.col("id").alias("rep")).join(final, "rep", "left")
