@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealink.llm.words import tidy
 from arealink.session import ship_package
 
 #: Control strings around the turns of each role; other roles are named before their text.
@@ -119,7 +120,7 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id") -> DataFra
                                   names=[conv_col, "formatted", "loss_spans"])
 
     kind = turns.schema[conv_col].dataType.simpleString()
-    return whole.mapInArrow(write, f"`{conv_col}` {kind}, formatted string, loss_spans array<struct<start: long, end: long>>")
+    return whole.mapInArrow(tidy(write), f"`{conv_col}` {kind}, formatted string, loss_spans array<struct<start: long, end: long>>")
 
 
 def read_back(conversations: DataFrame, conv_col: str = "conv_id") -> DataFrame:
@@ -135,4 +136,4 @@ def read_back(conversations: DataFrame, conv_col: str = "conv_id") -> DataFrame:
                                    pa.array(loss, pa.string()), pa.array(chars, pa.int64())], names=[conv_col, "turns", "loss_text", "formatted_chars"])
 
     kind = conversations.schema[conv_col].dataType.simpleString()
-    return conversations.mapInArrow(read, f"`{conv_col}` {kind}, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long")
+    return conversations.mapInArrow(tidy(read), f"`{conv_col}` {kind}, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long")

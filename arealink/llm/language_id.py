@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arealink.llm.words import text_slices
+from arealink.llm.words import text_slices, tidy
 from arealink.session import ship_package
 
 #: Sample: this many labelled documents per language, up to this many letters of each.
@@ -180,4 +180,4 @@ def identify_language(docs: DataFrame, samples: Mapping[str, list[str]], text_co
                                       names=[*part.schema.names, "lang_pred", "score"])
 
     added = T.StructType().add("lang_pred", "string").add("score", "double")
-    return docs.mapInArrow(predict, T.StructType([*docs.schema.fields, *added.fields]))
+    return docs.mapInArrow(tidy(predict), T.StructType([*docs.schema.fields, *added.fields]))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealink.llm.tables import components, rows_of, written
-from arealink.llm.words import mix, sequence_hashes, text_slices, word_hashes
+from arealink.llm.words import mix, sequence_hashes, text_slices, tidy, word_hashes
 from arealink.session import ship_package
 
 #: MinHash samples, samples per band and bands.  A pair at similarity 0.85 shares no band with a
@@ -155,7 +155,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                 yield pa.record_batch([batch.column(0).slice(i, j - i), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))],
                                       names=["id", "shingles"])
 
-    return written(rows_of(docs, ids, "id").mapInArrow(sets, "id long, shingles array<long>"), "shingles")
+    return written(rows_of(docs, ids, "id").mapInArrow(tidy(sets), "id long, shingles array<long>"), "shingles")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
             for a, b in text_slices(batch.column(1)):
                 yield _features(ids[a:b], batch.column(1).slice(a, b - a), shingle_words)
 
-    rows = written(texts.mapInArrow(features, _FEATURES), "features")
+    rows = written(texts.mapInArrow(tidy(features), _FEATURES), "features")
     same = ["set_a", "set_b", "n_shingles"]
     classes = written(rows.where("n_shingles > 0").groupBy(*same)
                       .agg(F.min("id").alias("id"), F.struct(*[F.first(c).alias(c) for c in ("bands", *_SKETCH)]).alias("f"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealink.llm.tables import slot, written
-from arealink.llm.words import mix, sequence_hashes, text_slices, word_hashes
+from arealink.llm.words import mix, sequence_hashes, text_slices, tidy, word_hashes
 from arealink.session import ship_package
 
 #: Words of a minimizer, and bytes that tell apart windows with the same minimizer.
@@ -151,8 +151,8 @@ def repeated_stretches(docs: DataFrame, window: int = 13, id_col: str = "doc_id"
                 yield from _path_pieces(ids[a:b], batch.column(1).slice(a, b - a), window)
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).where(F.col(id_col).isNotNull())
-    met = rows.mapInArrow(pieces, _PIECES).repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
-    return met.mapInArrow(_first_occurrences, _STRETCHES)
+    met = rows.mapInArrow(tidy(pieces), _PIECES).repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
+    return met.mapInArrow(tidy(_first_occurrences), _STRETCHES)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -195,4 +195,4 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     hit = hit.join(spans, F.col(id_col) == F.col("_doc"), "left").drop("_doc")
     calm = rows.join(slots, "_slot", "left_anti").drop("_slot").withColumn("_spans", F.lit(None).cast(hit.schema["_spans"].dataType))
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, kept_text string, n_words long, n_removed long"
-    return hit.union(calm).mapInArrow(lambda batches: _cut(batches, window), schema)
+    return hit.union(calm).mapInArrow(tidy(lambda batches: _cut(batches, window)), schema)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealink.llm.words import tidy
 from arealink.session import ship_package
 
 SPACE = "▁"
@@ -109,4 +110,4 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
             tokens = [counter.of_text(t.as_py() or "") for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(tokens, pa.int64())], names=[id_col, "n_tokens"])
 
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(count, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_tokens long")
+    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(tidy(count), f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_tokens long")

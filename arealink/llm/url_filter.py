@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealink.llm.words import text_bytes, text_slices
+from arealink.llm.words import text_bytes, text_slices, tidy
 from arealink.session import ship_package
 
 SYMBOLS, ORDER = 32, 3
@@ -109,7 +109,7 @@ def _scores(urls: DataFrame, ratio: np.ndarray) -> DataFrame:
                 yield pa.record_batch([*(part.column(n) for n in names), pa.array(mean)], names=[*names, "score"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema if f.name != "_url")
-    return urls.mapInArrow(score, f"{fields}, score double")
+    return urls.mapInArrow(tidy(score), f"{fields}, score double")
 
 
 def threshold(held_out: DataFrame) -> float:
@@ -147,7 +147,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str
     judged = urls.where("ruled is not null").select("_url", (F.col("ruled") == "allow").alias("good"))
     held = F.pmod(F.xxhash64("_url"), F.lit(5)) == 0
     counts = np.zeros((2, CELLS))
-    learnt = judged.where(~held).mapInArrow(_count, "side int, cell int, n long")
+    learnt = judged.where(~held).mapInArrow(tidy(_count), "side int, cell int, n long")
     for r in learnt.groupBy("side", "cell").agg(F.sum("n").alias("n")).toLocalIterator():
         counts[r["side"], r["cell"]] = r["n"]
     ratio = log_probabilities(counts[1]) - log_probabilities(counts[0])

@@ -8,13 +8,13 @@ size; a text longer than a slice gets a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_000_000
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -28,6 +28,21 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def tidy(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The same work on a partition's batches, after which the worker gives freed memory back.
+
+    Python workers stay for later stages; what they hold counts against the executor's memory.
+    """
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits (each input keeps an output of its own)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
