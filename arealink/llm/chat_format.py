@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealink.llm.tables import prepare_workers
 from arealink.llm.words import tidy
-from arealink.session import ship_package
 
 #: Control strings around the turns of each role; other roles are named before their text.
 ROLES = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
@@ -105,7 +105,7 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id") -> DataFra
     without a number first; repeated rows are turns of their own.  Null roles and texts are empty.
     ``loss_spans`` are the [start, end) code points of the assistant's words in ``formatted``.
     """
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     whole = turns.groupBy(conv_col).agg(F.sort_array(F.collect_list(F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text")))).alias("turns"))
 

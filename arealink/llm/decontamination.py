@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from arealink.llm.tables import rows_of, rows_without, written
 
-NAME, NUMBER, UNIT = "", "", ""
+# Private-use characters, which texts do not hold.
+NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 UNITS = "mm|cm|m|km|in|ft|yd|mi|miles?|met(?:er|re)s?|g|mg|kg|lbs?|oz|tons?|ml|l|lit(?:er|re)s?|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|years?|dollars?|euros?|cents?|pounds?|percent"
 
 _NUMBER = r"\p{Nd}+(?:[.,]\p{Nd}+)*"

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arealink.llm.tables import prepare_workers
 from arealink.llm.words import text_slices, tidy
-from arealink.session import ship_package
 
 #: Sample: this many labelled documents per language, up to this many letters of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 100, 250
@@ -155,7 +155,7 @@ def identify_language(docs: DataFrame, samples: Mapping[str, list[str]], text_co
     Whole texts are parsed.  A text that is null or has no letter is ``und`` with score 0, and so is
     every text if there is no sample.  Of equally cheap languages the first by code point wins.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Parser(samples) if samples else None)
     docs = docs.drop("lang_pred", "score")
     at = docs.columns.index(text_col)

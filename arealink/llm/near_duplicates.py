@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealink.llm.tables import components, rows_of, written
+from arealink.llm.tables import components, prepare_workers, rows_of, written
 from arealink.llm.words import mix, sequence_hashes, text_slices, tidy, word_hashes
-from arealink.session import ship_package
 
 #: MinHash samples, samples per band and bands.  A pair at similarity 0.85 shares no band with a
 #: probability of (1 - 0.85 ** 4) ** 24, two in a hundred million.
@@ -189,7 +188,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     have an empty set and stand alone.  Rows without an id are left out; an id that repeats gives
     a result for each of its rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,9 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealink.llm.tables import slot, written
+from arealink.llm.tables import prepare_workers, slot, written
 from arealink.llm.words import mix, sequence_hashes, text_slices, tidy, word_hashes
-from arealink.session import ship_package
 
 #: Words of a minimizer, and bytes that tell apart windows with the same minimizer.
 ANCHOR_WORDS = 4
@@ -142,7 +141,7 @@ def repeated_stretches(docs: DataFrame, window: int = 13, id_col: str = "doc_id"
     ``windows + window - 1`` words), source and source_start (the first occurrence).  Texts that are
     null or shorter than a window, and rows without an id, have none.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

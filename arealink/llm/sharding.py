@@ -2,8 +2,8 @@
 
 Rows are shuffled within their source by a seeded hash and ranked there.  Sorted by fractional rank
 (rank over the source's rows) the sources interleave in proportion, so a cut of that order into
-equal parts gives shards whose row counts differ by at most one and whose shares of every source
-are as near as whole rows allow.  Ranking and sorting work on ids and sources only; texts move
+equal parts gives shards whose row counts differ by at most one, and in which a source misses its
+share by fewer rows than there are sources.  Ranking and sorting work on ids and sources only; texts move
 once, to their shard number.
 """
 
@@ -29,8 +29,9 @@ def shard_rows(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", source
     mixed = F.xxhash64(F.lit(seed), "_key")
     ranked = dense_row_ids(rows, [F.col("_source").asc_nulls_last(), mixed, F.col("_key")], "_row")
     firsts = small(ranked.groupBy(F.col("_source").alias("_s")).agg((F.min("_row") - 1).alias("_before"), F.count(F.lit(1)).alias("_n")), "sources")
+    phase = F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(1 << 20)) / (1 << 20)  # else small sources bunch together
     shares = (ranked.join(firsts, F.col("_source").eqNullSafe(F.col("_s")))
-              .select("_key", F.xxhash64(F.lit(seed), "_source").alias("_tie"), ((F.col("_row") - F.col("_before") - 0.5) / F.col("_n")).alias("_share")))
+              .select("_key", F.xxhash64(F.lit(seed), "_source").alias("_tie"), ((F.col("_row") - F.col("_before") - phase) / F.col("_n")).alias("_share")))
     ordered = dense_row_ids(shares, [F.col("_share"), F.col("_tie"), F.col("_key")], "_row").select("_key", (F.col("_row") - 1).alias("_at"))
     total = max(ordered.count(), 1)
     # Shard k starts at the first place whose share of the total reaches k.

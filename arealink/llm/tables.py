@@ -5,12 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealink.session import run_dir
+from arealink.session import run_dir, ship_package
 
 #: Words end at these characters: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Rows in an Arrow batch; texts are long, and a batch is held whole by the JVM and the worker.
+BATCH_ROWS = 2000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable in Python workers and keep this session's Arrow batches small."""
+    ship_package(spark)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(key))
+    if rows <= 0 or rows > BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The rows written once to the run's shared folder and read back.
 

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealink.llm.tables import prepare_workers
 from arealink.llm.words import tidy
-from arealink.session import ship_package
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -100,7 +100,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
 
     Words and line breaks are taken as they are; nothing is normalised.  Rows keep their number.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

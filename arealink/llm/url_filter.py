@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arealink.llm.tables import prepare_workers
 from arealink.llm.words import text_bytes, text_slices, tidy
-from arealink.session import ship_package
 
 SYMBOLS, ORDER = 32, 3
 CELLS = SYMBOLS ** (ORDER + 1)
@@ -138,7 +138,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str
     A null URL, or one without ``://``, has an empty host and path, which no rule fits; its score is
     0.  Query strings and fragments are not looked at.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     urls = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
