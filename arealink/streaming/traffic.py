@@ -6,18 +6,19 @@ here uses the same recipe, which makes each micro-batch idempotent:
 
 1. parse and check the batch (coordinates must be decimals, sessions not
    negative; failures go to a quarantine table with the reason);
-2. drop rows whose ``(day, row_id)`` is already in the clean table.  The clean
-   table is partitioned by day and a copy always has the same day, so the
-   anti-join reads only the partitions the batch touches;
+2. drop rows whose ``(day, row_id)`` is already in the stored table.  That
+   table is partitioned by day and a copy always has the same day, so only the
+   partitions of the batch's days are read;
 3. append the new rows; a replayed batch finds its rows present and adds
    nothing, so a restart never loses or doubles a row;
 4. derived tables (daily totals, the daily location report) are recomputed
-   for the days the batch touched, from the clean table, and those day
-   partitions are replaced.  Recomputing from the clean rows is idempotent,
-   so no per-key state has to be kept in memory.
+   for every day the batch holds, also if all its rows were stored before, and
+   those day partitions are replaced.  A stop between the two writes is so made
+   good when the batch is replayed.
 
-Progress lives in the stream checkpoint; the clean table is the durable
-record of which rows have been counted.
+Progress lives in the stream checkpoint; the stored table is the durable
+record of which rows have been counted.  Derived tables count every delivered
+row: they keep a ledger of all rows, not the clean table.
 """
 
 from __future__ import annotations
@@ -139,25 +140,33 @@ def _days(batch: DataFrame) -> list:
     return [r["day"] for r in batch.select("day").distinct().collect()]
 
 
-def append_new_clean_rows(batch: DataFrame, clean_path: str, quarantine_path: str | None) -> tuple[DataFrame, list]:
-    """Steps 1-3 of the recipe; returns the rows appended and the days they touch."""
+def append_new_rows(rows: DataFrame, path: str) -> list:
+    """Store the rows whose (day, row_id) is not in the table yet; returns all days of ``rows``."""
+    spark = rows.sparkSession
+    rows = rows.persist()
+    days = _days(rows)
+    if days:
+        fresh = rows
+        if _exists(spark, path):
+            have = spark.read.parquet(path).where(F.col("day").isin(days)).select("day", "row_id")
+            fresh = rows.join(have, ["day", "row_id"], "left_anti")
+        by_day(fresh).write.mode("append").partitionBy("day").parquet(path)
+    rows.unpersist()
+    return days
+
+
+def append_new_clean_rows(batch: DataFrame, clean_path: str, quarantine_path: str | None) -> list:
+    """Steps 1-3 of the recipe; returns the days of the batch's clean rows."""
     spark = batch.sparkSession
     checked = with_checks(batch).distinct().persist()
-    fresh = clean_rows(checked)
-    if _exists(spark, clean_path):
-        have = spark.read.parquet(clean_path).select("day", "row_id")
-        fresh = fresh.join(have, ["day", "row_id"], "left_anti")
-    fresh = fresh.persist()
-    days = _days(fresh)
-    if days:
-        by_day(fresh).write.mode("append").partitionBy("day").parquet(clean_path)
+    days = append_new_rows(clean_rows(checked), clean_path)
     if quarantine_path:
         bad = quarantine_rows(checked)
         if _exists(spark, quarantine_path):
             bad = bad.join(spark.read.parquet(quarantine_path).select("row_id"), "row_id", "left_anti")
         bad.write.mode("append").parquet(quarantine_path)
     checked.unpersist()
-    return fresh, days
+    return days
 
 
 def by_day(df: DataFrame) -> DataFrame:
@@ -181,6 +190,12 @@ def replace_days(spark: SparkSession, derived: DataFrame, path: str) -> None:
      .partitionBy("day").parquet(path))
 
 
+def refresh_days(spark: SparkSession, days: list, stored: str, derive: Callable[[DataFrame], DataFrame], path: str) -> None:
+    """Recompute a derived table for these days from the stored rows."""
+    if days:
+        replace_days(spark, derive(spark.read.parquet(stored).where(F.col("day").isin(days))), path)
+
+
 # ---------------------------------------------------------------------------- jobs
 
 def stream_ingest(spark: SparkSession, source: str, clean_path: str, quarantine_path: str,
@@ -200,14 +215,15 @@ def daily_sessions(clean: DataFrame) -> DataFrame:
 
 def stream_daily_sessions(spark: SparkSession, source: str, work: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sessions and distinct rows per view and day, kept current as rows arrive."""
-    clean_path, daily_path = f"{work}/clean", f"{work}/daily"
+    """Sessions and distinct rows per view and day, kept current as rows arrive.
+
+    Every delivered row counts, also with coordinates or counts that the clean load sets aside.
+    """
+    ledger_path, daily_path = f"{work}/ledger", f"{work}/daily"
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        _, days = append_new_clean_rows(batch, clean_path, None)
-        if days:
-            touched = spark.read.parquet(clean_path).where(F.col("day").isin(days))
-            replace_days(spark, daily_sessions(touched), daily_path)
+        rows = batch.select("row_id", "view_id", utc_date("ts").alias("day"), "sessions").distinct()
+        refresh_days(spark, append_new_rows(rows, ledger_path), ledger_path, daily_sessions, daily_path)
 
     run_until_caught_up(read_stream(spark, source, "traffic_sessions", max_files_per_trigger), batch_fn, checkpoint)
     if not _exists(spark, daily_path):
@@ -233,15 +249,7 @@ def stream_report_upsert(spark: SparkSession, source: str, work: str, checkpoint
         rows = batch.select("row_id", "view_id", utc_date("ts").alias("day"), "city",
                             F.col("latitude").alias("_lat_raw"), F.col("longitude").alias("_lon_raw"),
                             "sessions").distinct()
-        if _exists(spark, ledger_path):
-            rows = rows.join(spark.read.parquet(ledger_path).select("day", "row_id"), ["day", "row_id"], "left_anti")
-        rows = rows.persist()
-        days = _days(rows)
-        if days:
-            by_day(rows).write.mode("append").partitionBy("day").parquet(ledger_path)
-            touched = spark.read.parquet(ledger_path).where(F.col("day").isin(days))
-            replace_days(spark, daily_location_report(touched), report_path)
-        rows.unpersist()
+        refresh_days(spark, append_new_rows(rows, ledger_path), ledger_path, daily_location_report, report_path)
 
     run_until_caught_up(read_stream(spark, source, "traffic_sessions", max_files_per_trigger), batch_fn, checkpoint)
     if not _exists(spark, report_path):
@@ -289,12 +297,3 @@ def stream_location_ids(spark: SparkSession, source: str, catalogue: DataFrame,
         return spark.createDataFrame([], "ga_location_id bigint, city string, latitude double, longitude double")
     return spark.read.parquet(table).select("ga_location_id", "city", "latitude", "longitude")
 
-
-def late_arrivals(clean: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
-    """Rows, late rows and the largest delay per view and load day of a clean table."""
-    delay = (F.unix_micros("loaded_at") - F.unix_micros("ts")) / F.lit(3.6e9)
-    return clean.select("view_id", utc_date("loaded_at").alias("load_day"), delay.alias("delay")).groupBy(
-        "view_id", "load_day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("delay") > late_after_hours, 1)).alias("late_rows"),
-        F.max("delay").alias("max_delay_hours"))

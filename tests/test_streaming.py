@@ -58,10 +58,36 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, sessions, sf0001
 def test_replayed_batch_adds_nothing(spark, sessions, scratch):
     batch = sessions.limit(200)
     path = f"{scratch}/clean"
-    fresh, _ = ST.append_new_clean_rows(batch, path, f"{scratch}/q")
+    days = ST.append_new_clean_rows(batch, path, f"{scratch}/q")
     n1 = spark.read.parquet(path).count()
-    fresh2, days = ST.append_new_clean_rows(batch, path, f"{scratch}/q")
-    assert spark.read.parquet(path).count() == n1 and fresh2.count() == 0 and days == []
+    assert n1 and days
+    assert sorted(ST.append_new_clean_rows(batch, path, f"{scratch}/q")) == sorted(days)
+    assert spark.read.parquet(path).count() == n1
+
+
+@pytest.mark.parametrize("job", [ST.stream_daily_sessions, ST.stream_report_upsert])
+def test_stop_between_the_two_writes(spark, sessions, scratch, monkeypatch, job):
+    """Rows are stored, the derived table is not: the replayed batch must make it good."""
+    inbox = f"{scratch}/inbox"
+    sessions.limit(300).coalesce(1).write.parquet(inbox)
+    whole = normalise(job(spark, inbox, f"{scratch}/a", f"{scratch}/a/ck").collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
+        broken.setattr(ST, "replace_days", stop)
+        job(spark, inbox, f"{scratch}/b", f"{scratch}/b/ck")
+    assert normalise(job(spark, inbox, f"{scratch}/b", f"{scratch}/b/ck").collect()) == whole and whole
+
+
+def test_daily_totals_count_rows_that_fail_the_checks(spark, sessions, scratch):
+    # Made up: one good row, one with a broken latitude, one with a negative count, one copy.
+    row = sessions.first().asDict() | {"view_id": "9"}
+    rows = [row | {"row_id": 1, "sessions": 5}, row | {"row_id": 2, "latitude": "north", "sessions": 7}, row | {"row_id": 3, "sessions": -2}]
+    spark.createDataFrame([*rows, rows[0]], sessions.schema).coalesce(1).write.parquet(f"{scratch}/inbox")
+    got = ST.stream_daily_sessions(spark, f"{scratch}/inbox", f"{scratch}/w", f"{scratch}/w/ck").collect()
+    assert [(r["sessions"], r["rows"]) for r in got] == [(10, 3)]
 
 
 def test_daily_and_upsert_streams_match_sql(spark, sessions, sf0001, scratch):
