@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealink.llm.tables import rows_of, rows_without, written
+from arealink.llm.tables import rows_of, rows_without
+from arealink.session import written
 
 # Private-use characters, which texts do not hold.
 NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"

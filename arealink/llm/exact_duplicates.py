@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealink.llm.tables import written
+from arealink.session import written
+
 
 SPACES = " \t\n\x0b\x0c\r"
 

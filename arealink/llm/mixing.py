@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealink.llm.tables import WORD, small, written
+from arealink.llm.tables import WORD, small
 from arealink.operators.tables import dense_row_ids
+from arealink.session import written
 
 SEED = 11
 DRAWS = 32

@@ -25,8 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealink.llm.tables import prepare_workers, slot, written
+from arealink.llm.tables import prepare_workers, slot
 from arealink.llm.words import mix, sequence_hashes, text_slices, tidy, word_hashes
+from arealink.session import written
 
 #: Words of a minimizer, and bytes that tell apart windows with the same minimizer.
 ANCHOR_WORDS = 4
