@@ -15,7 +15,8 @@ from arealink.llm.language_id import UNDETERMINED, identify_language, labelled_s
 from arealink.llm.mixing import mix_sources, word_count
 from arealink.llm.near_duplicates import near_duplicates
 from arealink.llm.sharding import shard_rows
-from arealink.llm.tables import read_table, rows_without, written
+from arealink.llm.tables import read_table, rows_without
+from arealink.session import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
