@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from arealink.functions.text import trimmed
+
 # Optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 
@@ -21,7 +23,7 @@ def is_decimal(text: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """Lenient number: trimmed decimal text as a double, anything else null."""
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(is_decimal(t), t.try_cast("double"))
 
 
@@ -31,7 +33,7 @@ def parse_count(cell: Column) -> Column:
     Empty and ``NA`` are missing, a lone ``-`` is zero, thousands separators
     are removed, and any other text that is not a decimal number is null.
     """
-    t = F.trim(cell)
+    t = trimmed(cell)
     no_commas = F.replace(t, F.lit(","), F.lit(""))
     return (
         F.when((t == "") | (t == "NA"), F.lit(None).cast("double"))
@@ -44,8 +46,3 @@ def strict_sum(col: Column | str) -> Column:
     """Sum that is null as soon as one summand is null (or there are none)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
-
-
-def null_if_nan(col: Column) -> Column:
-    """Treat NaN as missing."""
-    return F.when(~F.isnan(col), col)

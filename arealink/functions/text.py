@@ -41,13 +41,15 @@ _STROKE_FOLDS = {
 
 
 def _single_letter_folds() -> tuple[str, str]:
-    """Accented Latin letters (U+00C0..U+024F) mapped to their unaccented base.
+    """Accented Latin letters mapped to their unaccented base.
+
+    Covers U+00C0..U+024F and U+1E00..U+1EFF, where Welsh has letters.
 
     The table is derived from Unicode canonical decomposition: a letter folds
     to the first character of its NFKD form when that character is ASCII.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(code)
         if ch in _MULTI_LETTER_FOLDS:
             continue
@@ -64,8 +66,17 @@ def _single_letter_folds() -> tuple[str, str]:
 
 _FOLD_SRC, _FOLD_DST = _single_letter_folds()
 
-# Splits a CSV line on commas that are outside double quotes.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; commas between double quotes belong to the field.  Every part is
+# possessive, so that a line is read once from left to right.
+_CSV_FIELD = r',((?:[^",]*+"[^"]*+")*+[^,]*+)'
+
+# Outer white space that cells and labels lose.
+WHITE_SPACE = " \t\r\n\x0b\x0c\xa0"
+
+
+def trimmed(col: Column) -> Column:
+    """The text without white space at its ends."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def fold_ascii(col: Column) -> Column:
@@ -98,15 +109,15 @@ def clean_label(col: Column) -> Column:
 
 def split_csv_line(line: Column) -> Column:
     """Split one CSV line into its raw fields (quotes kept)."""
-    return F.split(line, _CSV_SPLIT)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
     """Trim a raw CSV field and undo double-quote quoting (``""`` is one quote)."""
-    t = F.trim(field)
+    t = trimmed(field)
     quoted = t.rlike(r'^".*"$')
     inner = F.replace(F.regexp_extract(t, r'^"(.*)"$', 1), F.lit('""'), F.lit('"'))
-    return F.trim(F.when(quoted, inner).otherwise(t))
+    return trimmed(F.when(quoted, inner).otherwise(t))
 
 
 def table_code(file_name: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arealink.plans import census as C
 from arealink.plans import traffic as T
-from arealink.session import run_dir
+from arealink.session import run_dir, written
 from arealink.sources.tables import read_dictionary, read_table
 
 
@@ -295,16 +295,10 @@ def sector_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- catchments
 
-_WRITTEN: dict[tuple[str, str, str], DataFrame] = {}
-
-
 def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location table, written once per run and data folder, then read back."""
-    key = (spark.sparkContext.applicationId, data_dir, "unique_geo")
-    if key not in _WRITTEN:
-        sessions, catalogue = _traffic(spark, data_dir)
-        _WRITTEN[key] = T.location_dimension(sessions, catalogue, path=run_dir(spark, "unique_geo"))
-    return _WRITTEN[key]
+    """The location table, written once for the job that asks and read back."""
+    sessions, catalogue = _traffic(spark, data_dir)
+    return T.location_dimension(sessions, catalogue, path=run_dir(spark, "unique_geo"))
 
 
 def _catchments(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -320,7 +314,9 @@ def location_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _area_crosswalk(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     from arealink.plans import catchments as K
-    return K.area_crosswalk(_catchments(spark, data_dir), _prepared_lsoa(spark, data_dir), path)
+    # Both layers are read several times; written once, they are computed once.
+    zones = written(_prepared_lsoa(spark, data_dir), "prepared_lsoa")
+    return K.area_crosswalk(_catchments(spark, data_dir, run_dir(spark, "ga_voronoi")), zones, path)
 
 
 def area_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +351,18 @@ def apportion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catchment_facts(spark, data_dir, run_dir(spark, "facts_ga_2011"))
 
 
+def apportion_counts_2021(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    lines, dictionary, directory = _census_inputs(spark, data_dir)
+    facts = C.harmonize_census_2021(lines, dictionary, directory)
+    return K.apportion_counts(facts, _area_crosswalk(spark, data_dir), run_dir(spark, "facts_ga_2021"))
+
+
+def catchment_residents(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    return K.catchment_residents(_catchment_facts(spark, data_dir, run_dir(spark, "facts_ga_2011")))
+
+
 def catchment_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     from arealink.plans import catchments as K
     sessions, catalogue = _traffic(spark, data_dir)
@@ -412,6 +420,14 @@ def segment_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segments_2011(spark, data_dir, run_dir(spark, "clusters_lsoa_2011"))
 
 
+def label_segments(spark: SparkSession, data_dir: str, names: dict[int, str] | None = None) -> DataFrame:
+    """The 2011 segmentation with named clusters; without names they are called Segment 1 to 12."""
+    from arealink.plans import segments as S
+    names = names or {k: f"Segment {k}" for k in range(1, 13)}
+    table = spark.createDataFrame(list(names.items()), "cluster int, cluster_name string")
+    return S.label_segments(segment_areas(spark, data_dir), table, run_dir(spark, "named_clusters_lsoa_2011"))
+
+
 def segment_areas_2021(spark: SparkSession, data_dir: str) -> DataFrame:
     from arealink.plans import segments as S
     lines, dictionary, directory = _census_inputs(spark, data_dir)

@@ -545,44 +545,6 @@ def clip_convex(poly: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.array(out) if out else poly[:0]
 
 
-def clip_rings_halfplane(rings: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
-    """Sutherland-Hodgman step for closed rings against one half-plane (vectorised)."""
-    out = []
-    d = b - a
-    for r in rings:
-        p = r[:-1]
-        q = r[1:]
-        sp = d[0] * (p[:, 1] - a[1]) - d[1] * (p[:, 0] - a[0])
-        sq = d[0] * (q[:, 1] - a[1]) - d[1] * (q[:, 0] - a[0])
-        ip, iq = sp >= 0, sq >= 0
-        if ip.all():
-            out.append(r)
-            continue
-        if not (ip | iq).any():
-            continue
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t = np.where(ip != iq, sp / (sp - sq), 0.0)
-        cross = p + t[:, None] * (q - p)
-        first = np.where((ip != iq)[:, None], cross, np.nan)
-        second = np.where(iq[:, None], q, np.nan)
-        seq = np.stack([first, second], axis=1).reshape(-1, 2)
-        seq = seq[~np.isnan(seq[:, 0])]
-        if len(seq) >= 3:
-            out.append(np.vstack([seq, seq[:1]]))
-    return out
-
-
-def clip_to_convex(rings: list[np.ndarray], convex: np.ndarray) -> list[np.ndarray]:
-    """Clip closed rings by an anticlockwise convex polygon (open vertex list)."""
-    cur = rings
-    n = len(convex)
-    for k in range(n):
-        cur = clip_rings_halfplane(cur, convex[k], convex[(k + 1) % n])
-        if not cur:
-            break
-    return cur
-
-
 # ---------------------------------------------------------------------------- simplification
 
 def _douglas_peucker(pts: np.ndarray, tol: float) -> np.ndarray:

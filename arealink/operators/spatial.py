@@ -291,24 +291,18 @@ def polygon_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: s
 def _intersection_area_batch(equal_area: bool):
     from arealink.operators.projection import equal_area_xy
 
-    def to_ea(g):
-        if not g or not equal_area:
-            return g
-        out = []
-        for part in g:
-            rings = []
-            for r in part:
-                x, y = equal_area_xy(r[:, 0], r[:, 1])
-                rings.append(np.stack([x, y], axis=1))
-            out.append(rings)
-        return out
-
     def run(batch: pa.RecordBatch) -> dict:
         ls = geoms_from_arrow(batch.column("l_geometry"))
         rs = geoms_from_arrow(batch.column("r_geometry"))
         areas = []
         for a, b in zip(ls, rs):
-            edges, _ = G.intersection(to_ea(a), to_ea(b), polygons=False)
+            # Edges are straight in the layer's own coordinates, so pieces are cut there and then measured.
+            edges, _ = G.intersection(a, b, polygons=False)
+            if equal_area and len(edges):
+                # Straight edges bend when projected: four steps each follow them closely.
+                steps = edges[:, None, :2] + np.linspace(0, 1, 5)[None, :, None] * (edges[:, None, 2:] - edges[:, None, :2])
+                x, y = equal_area_xy(steps[..., 0], steps[..., 1])
+                edges = np.stack([x[:, :-1], y[:, :-1], x[:, 1:], y[:, 1:]], axis=-1).reshape(-1, 4)
             areas.append(G.edges_area(edges))
         return {"_lk": batch.column("_lk"), "_rk": batch.column("_rk"), "area": _arr(areas, pa.float64())}
     return run
@@ -329,28 +323,6 @@ def intersection_areas(left: DataFrame, left_key: str, right: DataFrame, right_k
     return out.where("area > 0").select(F.col("_lk").alias(left_key), F.col("_rk").alias(right_key), "area")
 
 
-def _clip_batch(batch: pa.RecordBatch) -> dict:
-    ls = geoms_from_arrow(batch.column("l_geometry"))
-    rs = geoms_from_arrow(batch.column("r_geometry"))
-    out = []
-    for a, b in zip(ls, rs):
-        _, polys = G.intersection(a, b, polygons=True)
-        out.append(polys)
-    return {"_lk": batch.column("_lk"), "_rk": batch.column("_rk"), "geometry": geoms_to_arrow(out)}
-
-
-def intersect_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
-                    cell: float | None = None) -> DataFrame:
-    """Intersection polygons of every overlapping (left, right) pair, empty ones dropped."""
-    pairs = polygon_pairs(left, left_key, right, right_key, cell)
-    pairs = pairs.select(F.col(left_key).alias("_lk"), "l_geometry", F.col(right_key).alias("_rk"), "r_geometry")
-    lk = pairs.schema["_lk"].dataType.simpleString()
-    rk = pairs.schema["_rk"].dataType.simpleString()
-    out = map_batches(pairs, _clip_batch, f"_lk {lk}, _rk {rk}, geometry {GEOMETRY_TYPE}")
-    return out.where(F.size("geometry") > 0).select(
-        F.col("_lk").alias(left_key), F.col("_rk").alias(right_key), "geometry")
-
-
 # ---------------------------------------------------------------------------- dissolve
 
 def _union_group(key_cols: list[str]):

@@ -124,10 +124,3 @@ def share_of_group(df: DataFrame, group: Sequence[str], value: str, out: str = "
     if total_out:
         return res.withColumnRenamed("_total", total_out)
     return res.drop("_total")
-
-
-def null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str], how: str = "left_semi") -> DataFrame:
-    """Rows of ``df`` whose key (nulls matching nulls) occurs in ``keys``."""
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
-    cond = [df[c].eqNullSafe(k[f"_k_{c}"]) for c in cols]
-    return df.join(k, cond, how)

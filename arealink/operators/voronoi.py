@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from arealink.operators import geometry as G
 from arealink.operators.spatial import GEOMETRY_TYPE, geoms_to_arrow, map_batches
-from arealink.session import shared_root
+from arealink.session import written
 
 
 def _cell(sx: float, sy: float, cand: np.ndarray, env: tuple[float, float, float, float]) -> tuple[np.ndarray, float]:
@@ -72,18 +72,17 @@ def _cells_batch_levels(env, cell0: float, covers_all_at: dict):
 
 
 def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
-                  tiles_per_site: float = 0.25, max_per_tile: int = 32, levels: int = 16,
-                  max_rounds: int = 24) -> DataFrame:
+                  tiles_per_site: float = 0.25, max_per_tile: int = 32, levels: int = 16) -> DataFrame:
     """Cells of the distinct (x, y) sites within ``envelope``: (x, y, geometry).
 
     Tiles form a hierarchy: level 0 holds about 1 / ``tiles_per_site`` sites
     per tile on average and each level halves the tile side.  A site searches
     at the coarsest level whose tile holds at most ``max_per_tile`` sites, so
     a dense cluster searches small tiles and its candidate lists stay short.
-    Distances are planar in the coordinates given.
+    Distances are planar in the coordinates given.  The search widens until
+    every site's cell is final.
     """
     spark = sites.sparkSession
-    shared_root(spark)
     pts = sites.select(F.col("x").cast("double"), F.col("y").cast("double")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
     n = pts.count()
@@ -98,14 +97,14 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
                  F.floor((F.col("x") - x0) / (cell0 / 2 ** lv)).alias("tx"),
                  F.floor((F.col("y") - y0) / (cell0 / 2 ** lv)).alias("ty"))
         for lv in range(levels)])
-    tiled = pts.select("x", "y", F.inline(level_tiles)).checkpoint()
+    tiled = written(pts.select("x", "y", F.inline(level_tiles)), "site_tiles")
     counts = tiled.groupBy("level", "tx", "ty").agg(F.count(F.lit(1)).alias("n"))
     chosen = tiled.join(counts, ["level", "tx", "ty"]).where(
         (F.col("n") <= max_per_tile) | (F.col("level") == levels - 1)).groupBy("x", "y").agg(
         F.min("level").alias("level"))
-    pending = chosen.join(tiled, ["x", "y", "level"]).withColumn("k", F.lit(1)).checkpoint()
+    pending = written(chosen.join(tiled, ["x", "y", "level"]).withColumn("k", F.lit(1)), "site_search")
     done = []
-    for _ in range(max_rounds):
+    while True:
         probes = pending.select(
             "x", "y", "level", "k", F.inline(F.flatten(F.transform(
                 F.sequence(-F.col("k"), F.col("k")), lambda dx: F.transform(
@@ -114,8 +113,8 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
         neighbours = tiled.select("level", "tx", "ty", F.col("x").alias("nx"), F.col("y").alias("ny"))
         grouped = probes.join(neighbours, ["level", "tx", "ty"]).groupBy("x", "y", "level", "k").agg(
             F.collect_list(F.struct(F.col("nx").alias("x"), F.col("ny").alias("y"))).alias("cands"))
-        cells = map_batches(grouped, _cells_batch_levels(envelope, cell0, covers_all_at),
-                            f"x double, y double, geometry {GEOMETRY_TYPE}, final boolean").checkpoint()
+        cells = written(map_batches(grouped, _cells_batch_levels(envelope, cell0, covers_all_at),
+                                    f"x double, y double, geometry {GEOMETRY_TYPE}, final boolean"), "site_cells")
         done.append(cells.where("final").drop("final"))
         left = cells.where("not final").select("x", "y")
         if left.limit(1).count() == 0:
@@ -127,7 +126,7 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
             "x", "y",
             F.when(F.col("level") > 0, F.col("level") - 1).otherwise(F.lit(0)).alias("level"),
             F.when(F.col("level") > 0, F.lit(1)).otherwise(F.col("k") * 2).alias("k"))
-        pending = widened.join(tiled, ["x", "y", "level"]).checkpoint()
+        pending = written(widened.join(tiled, ["x", "y", "level"]), "site_search")
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

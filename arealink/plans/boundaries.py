@@ -38,7 +38,7 @@ class LayerError(ValueError):
 
 def check_crs(layer: DataFrame) -> None:
     """Fail if any row's CRS is neither 27700 nor 4326."""
-    bad = layer.where(~F.col("crs").isin(*SUPPORTED_CRS)).select("crs").distinct().limit(5).collect()
+    bad = layer.where(~F.col("crs").isin(*SUPPORTED_CRS)).select("crs").distinct().collect()
     if bad:
         raise LayerError(f"unsupported CRS {[r['crs'] for r in bad]}; expected {SUPPORTED_CRS}")
 

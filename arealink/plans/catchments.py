@@ -244,6 +244,8 @@ def main_view_rows(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAULT_
 
 
 def _match_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Sessions per view and location; summed per place first, so a busy city joins as a few rows."""
+    rows = rows.groupBy("view_id", "city", "latitude", "longitude").agg(F.sum("sessions").alias("sessions"))
     keys = locations.select("ga_location_id", F.col("city").alias("_c"), F.col("lat_raw").alias("_la"), F.col("lon_raw").alias("_lo"))
     return rows.join(keys, (rows["city"] == keys["_c"]) & (rows["latitude"] == keys["_la"]) & (rows["longitude"] == keys["_lo"]))
 
@@ -292,6 +294,17 @@ def apportion_counts(facts: DataFrame, crosswalk: DataFrame, path: str | None =
     return out
 
 
+def catchment_residents(catchment_facts: DataFrame) -> DataFrame:
+    """Counts per catchment with their share of the catchment's residents.
+
+    The share is null where the catchment has no usual residents, or none known.
+    """
+    total = catchment_facts.where(F.col("name") == RESIDENTS).select("ga_location_id", "ga_city", F.col("value").alias("_residents"))
+    city = total.withColumnsRenamed({"ga_location_id": "_id", "ga_city": "_city"})
+    joined = catchment_facts.join(city, (F.col("ga_location_id") == F.col("_id")) & F.col("ga_city").eqNullSafe(F.col("_city")), "left")
+    return joined.select("ga_location_id", "ga_city", "name", "value", F.try_divide("value", F.col("_residents")).alias("share"))
+
+
 def facts_by_sector(facts: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Census counts per postcode sector by area weighting."""
     return apportion(facts, crosswalk, ["post_sector"])

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from arealink.functions.numbers import parse_count, strict_sum
 from arealink.functions.text import clean_label, unquote
+from arealink.session import written
 from arealink.sources.census_files import (
     GEOGRAPHY_CODE,
     SCOTLAND_PREFIX,
@@ -53,15 +54,6 @@ def with_input_order(df: DataFrame) -> DataFrame:
     return df.withColumn("_order", F.monotonically_increasing_id())
 
 
-def read_dictionary(spark, path: str) -> DataFrame:
-    """Read the variable dictionary keeping its row order for suffixes and column order."""
-    df = spark.read.parquet(path)
-    return df.select(
-        "filename", "scot_name", "eng_wa_name", "name", "include",
-        F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_order"),
-    )
-
-
 def _suffix_repeats(col: str, scope: Sequence[str]) -> F.Column:
     w = Window.partitionBy(*scope, col).orderBy("_order")
     rn = F.row_number().over(w)
@@ -100,7 +92,7 @@ def census_dictionary(dictionary: DataFrame, check: bool = True) -> DataFrame:
         for col in ("name", "eng_wa_name", "scot_name"):
             dup = (
                 d.where(F.col(col).isNotNull()).groupBy("filename", col).count()
-                .where("count > 1").limit(20).collect()
+                .where("count > 1").collect()
             )
             problems += [f"{r['filename']}/{r[col]} ({col})" for r in dup]
         if problems:
@@ -180,6 +172,9 @@ def long_facts(lines: DataFrame, dictionary_clean: DataFrame, vintage: str = "20
         F.min(F.when(F.col("clean_label") == GEOGRAPHY_CODE, F.col("position"))).alias("geo_pos"),
         F.collect_list(F.when(F.col("name").isNotNull(), F.struct("position", "name"))).alias("matches"),
     ).where(F.size("matches") > 0)
+    # One row per file.  Read back from files its size is known, so a small one is broadcast and
+    # the data lines of a large file stay where they are.
+    spec = written(spec, "header_spec")
     data = normalised_lines(scoped).where((F.col("line_no") > 0) & (F.col("line") != ""))
     split = data.join(spec, "path").select(
         "path", "line_no", "table_code", "geo_pos", "matches",
@@ -267,10 +262,10 @@ def null_report(merged: DataFrame) -> DataFrame:
 
 def check_facts(merged: DataFrame) -> None:
     """Fail on a repeated (geo_id, name) or on a variable with missing or null cells."""
-    dups = duplicate_audit(merged).select("name").distinct().limit(50).collect()
+    dups = duplicate_audit(merged).select("name").distinct().collect()
     if dups:
         raise CensusCheckError("repeated (area, variable) cells for: " + ", ".join(sorted(r["name"] for r in dups)))
-    missing = null_report(merged).where("missing > 0").orderBy("name").limit(200).collect()
+    missing = null_report(merged).where("missing > 0").orderBy("name").collect()
     if missing:
         raise CensusCheckError(
             "variables with missing or null cells: "

@@ -108,6 +108,23 @@ def segment_areas(facts: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_
     return out
 
 
+def label_segments(segments: DataFrame, names: DataFrame, path: str | None = None) -> DataFrame:
+    """The segmentation with the names an analyst gave its clusters: (geo_id, cluster, cluster_name).
+
+    ``names`` has cluster and cluster_name.  Clusters without a name, and areas without a cluster,
+    have none.  Fails if a cluster has two names.
+    """
+    given = names.select("cluster", "cluster_name").where("cluster is not null").distinct()
+    twice = given.groupBy("cluster").count().where("count > 1").orderBy("cluster").collect()
+    if twice:
+        raise ValueError("clusters with more than one name: " + ", ".join(str(r["cluster"]) for r in twice))
+    out = segments.select("geo_id", "cluster").join(given, "cluster", "left").select("geo_id", "cluster", "cluster_name")
+    if path:
+        out.write.mode("overwrite").parquet(path)
+        out = out.sparkSession.read.parquet(path)
+    return out
+
+
 def cluster_sizes(segments: DataFrame) -> DataFrame:
     return segments.where(F.col("cluster").isNotNull()).groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, runtime re-planning, and no UI.
 RECOMMENDED_CONF = {
@@ -59,6 +59,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/arealink/{spark.sparkContext.applicationId}/{name}-{next(_RUN_COUNTER)}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once to the run's shared folder and read back.
+
+    Later steps start from those files, also after an executor is lost, and know their size.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -32,11 +32,6 @@ GEOGRAPHY_CODE = "geography_code"
 _CODE_2021 = r"^census2021-([^-/]+)-([^/]+)\.csv$"
 
 
-def read_census_lines(spark, path: str) -> DataFrame:
-    """Read a line table with its explicit schema."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
-
-
 def normalised_lines(lines: DataFrame) -> DataFrame:
     """Drop a byte-order mark from each header line and one trailing CR from every line."""
     line = F.col("line")

@@ -16,11 +16,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+def relative_path(file: Column, base: str) -> Column:
+    """A file's path below the folder ``base``, whatever file system and host its address names."""
+    path = F.regexp_replace(file, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.regexp_replace(path, r"^\Q" + base + r"\E/", "")
+
+
 def read_line_table(spark: SparkSession, folder: str, pattern: str = "*.csv",
                     root: str | None = None) -> DataFrame:
     """Raw lines of every file under ``folder`` matching ``pattern``: (path, line_no, line).
@@ -29,7 +35,8 @@ def read_line_table(spark: SparkSession, folder: str, pattern: str = "*.csv",
     from 0, the header.  Trailing carriage returns are kept, as in the files; a
     leading UTF-8 byte-order mark is dropped by the text reader.
     """
-    base = (root or folder).rstrip("/")
+    top = spark._jvm.org.apache.hadoop.fs.Path(root or folder)
+    base = top.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(top).toUri().getPath().rstrip("/")
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
            .option("lineSep", "\n").text(folder))
     tagged = raw.select(
@@ -44,7 +51,7 @@ def read_line_table(spark: SparkSession, folder: str, pattern: str = "*.csv",
     offsets = blocks.select("_file", "_block", "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     numbered = tagged.join(offsets, ["_file", "_block"]).select(
-        F.regexp_replace(F.col("_file"), r"^(file:)?/*\Q" + base.lstrip("/") + r"\E/", "").alias("path"),
+        relative_path(F.col("_file"), base).alias("path"),
         (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("int").alias("line_no"),
         "line",
     )

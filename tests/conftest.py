@@ -17,10 +17,8 @@ from arealink.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
+    session = build_session("local[4]", shuffle_partitions=8, **{"spark.checkpoint.dir": tempfile.mkdtemp(prefix="arealink-ck-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="arealink-ck-"))
     yield session
 
 

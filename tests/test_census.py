@@ -151,3 +151,15 @@ def test_hierarchy_jobs_match_sql(spark, sf001):
     for df, sql in ((C.area_hierarchy(d), C.DISTINCT_AREA_HIERARCHY_SQL),
                     (C.hierarchy_conflicts(d), C.HIERARCHY_CONFLICTS_SQL)):
         assert normalise(df.collect()) == normalise(duckdb_rows(sql, sf001, ["postcode_directory"]))
+
+
+def test_failures_name_every_variable(spark):
+    """Made up: 250 variables, all missing for one area, then all repeated."""
+    names = [f"Variable {i}" for i in range(250)]
+    facts = spark.createDataFrame([("E1", n, 1.0) for n in names] + [("E2", n, None) for n in names], "geo_id string, name string, value double")
+    with pytest.raises(C.CensusCheckError) as failure:
+        C.check_facts(facts)
+    assert all(f"{n} (1 areas)" in str(failure.value) for n in names)
+    with pytest.raises(C.CensusCheckError) as failure:
+        C.check_facts(facts.union(facts))
+    assert all(n in str(failure.value) for n in names)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from arealink.functions.text import split_csv_line
+from arealink.sources.csv import relative_path
 from arealink.functions import clean_label, parse_count, postcode_area, postcode_sector, table_code, to_number, unite
 
 
@@ -36,3 +38,21 @@ def test_table_code_and_postcode_parts(spark):
 def test_unite_writes_missing_as_na(spark):
     df = spark.createDataFrame([("25-34", "male"), (None, None), ("65+", None)], "a string, g string")
     assert [r[0] for r in df.select(unite(F.col("a"), F.col("g"))).collect()] == ["25-34_male", "NA_NA", "65+_NA"]
+
+
+def test_labels_fold_welsh_letters_and_lose_tabs(spark):
+    assert _col(spark, ["Ẁyr ỳ", "\tDŵr\t"], clean_label) == ["wyr_y", "dwr"]
+    assert _col(spark, ["\t12 ", "\xa01,200\r"], parse_count) == [12.0, 1200.0]
+    assert _col(spark, ["\t12"], to_number) == [12.0]
+
+
+def test_csv_lines_split_in_one_pass(spark):
+    lines = [',a,"b,c",', '"x ""y, z""",2', "", 'stray"quote,b', None]
+    assert _col(spark, lines, split_csv_line) == [["", "a", '"b,c"', ""], ['"x ""y, z"""', "2"], [""], ['stray"quote', "b"], None]
+    assert len(_col(spark, [",".join(['"1,000"'] * 20_000)], split_csv_line)[0]) == 20_000
+
+
+def test_paths_are_relative_on_any_file_system(spark):
+    files = ["hdfs://host:8020/landing/census/2011/a.csv", "file:///landing/census/2011/a.csv", "s3a://landing/census/2011/a.csv"]
+    assert _col(spark, files[:2], lambda c: relative_path(c, "/landing/census")) == ["2011/a.csv"] * 2
+    assert _col(spark, files[2:], lambda c: relative_path(c, "/census")) == ["2011/a.csv"]
