@@ -53,9 +53,12 @@ def _ring_problems(ring: np.ndarray) -> set[str]:
         problems.add("unclosed_ring")
     if n + (0 if closed else 1) < 4:
         problems.add("short_ring")
-    if n >= 2 and bool(np.any(np.all(ring[1:] == ring[:-1], axis=1))):
+    repeated = np.concatenate([[False], np.all(ring[1:] == ring[:-1], axis=1)])[:n]
+    if repeated.any():
         problems.add("repeated_vertex")
-    if n >= 4 and _self_crossing(ring, closed):
+    # Equal vertices in a row are one vertex here: repeating one is not a crossing.
+    ring = ring[~repeated]
+    if len(ring) >= 4 and _self_crossing(ring, closed):
         problems.add("self_crossing")
     return problems
 

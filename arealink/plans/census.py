@@ -63,12 +63,14 @@ def _suffix_repeats(col: str, scope: Sequence[str]) -> F.Column:
 def clean_dictionary(dictionary: DataFrame) -> DataFrame:
     """Included rows with all three labels cleaned, without validation.
 
-    Source labels repeated within one table code get ``_2``, ``_3`` in input
-    order, so they line up with file headers cleaned the same way.
+    Exact copies of a row count once.  Source labels repeated within one table
+    code get ``_2``, ``_3`` in input order, rows that are left out included, so
+    they line up with file headers cleaned the same way.
     """
-    d = with_input_order(dictionary).where(F.col("include") == F.lit(True))
+    columns = ["filename", "scot_name", "eng_wa_name", "name", "include"]
+    d = with_input_order(dictionary).groupBy(*columns).agg(F.min("_order").alias("_order"))
     d = d.select(
-        "filename",
+        "filename", "include",
         clean_label(F.col("scot_name")).alias("scot_name"),
         clean_label(F.col("eng_wa_name")).alias("eng_wa_name"),
         clean_label(F.col("name")).alias("name"),
@@ -76,7 +78,7 @@ def clean_dictionary(dictionary: DataFrame) -> DataFrame:
     )
     d = d.withColumn("scot_name", _suffix_repeats("scot_name", ["filename"]))
     d = d.withColumn("eng_wa_name", _suffix_repeats("eng_wa_name", ["filename"]))
-    return d
+    return d.where(F.col("include")).drop("include")
 
 
 def census_dictionary(dictionary: DataFrame, check: bool = True) -> DataFrame:

@@ -33,6 +33,7 @@ def test_validity_report_names_each_defect(spark):
     assert got[("open", "unclosed_ring")] == 1
     assert got[("short", "short_ring")] == 1
     assert got[("repeat", "repeated_vertex")] == 1
+    assert ("repeat", "self_crossing") not in got
     assert got[("bowtie", "self_crossing")] == 1
     assert got[("none", "null_geometry")] == 0 and got[("empty", "null_geometry")] == 0
     assert not any(k[0] in ("ok", "7") for k in got)

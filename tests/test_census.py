@@ -163,3 +163,9 @@ def test_failures_name_every_variable(spark):
     with pytest.raises(C.CensusCheckError) as failure:
         C.check_facts(facts.union(facts))
     assert all(n in str(failure.value) for n in names)
+
+
+def test_dictionary_copies_and_suffixes(spark):
+    rows = [("KS1", None, "Males ", "Men out", False), ("KS1", None, "MALES", "Men", True), ("KS1", None, "MALES", "Men", True)]
+    got = C.census_dictionary(spark.createDataFrame(rows, DICT_SCHEMA).coalesce(1)).collect()
+    assert [(r["eng_wa_name"], r["name"]) for r in got] == [("males_2", "men")]
