@@ -33,6 +33,9 @@ SKETCH_BITS = 64 * SKETCH_WORDS
 #: How far a sketch's estimate may lie under the threshold before a pair is given up: over five
 #: standard errors of 128 samples at 0.85.
 MARGIN = 0.18
+#: Members of a bucket, and shingles of its members, that a task compares with as many others.
+#: Larger buckets are cut into blocks, and each pair of blocks is a task's work of its own.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 1 << 15, 1 << 22
 
 _RANDOM = np.random.Generator(np.random.PCG64(77))
 _FACTORS = _RANDOM.integers(1, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -96,23 +99,29 @@ def _similarity(a: str, b: str) -> Column:
 
 
 def _near_pairs(table: pa.Table, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of one bucket from different components whose sketches are near, block by block."""
-    group = table.column("component").to_numpy()
+    """Rows from different components whose sketches are near, a square at a time.
+
+    The table holds one block of a bucket, compared with itself, or two, compared with each other.
+    """
+    group, block = table.column("component").to_numpy(), table.column("block").to_numpy()
     sketch = np.stack([table.column(s).to_numpy() for s in _SKETCH], axis=1).view(np.uint64)
     most = SKETCH_BITS / 2 * (1 - np.exp((least - 1) * 4 * SAMPLES / SKETCH_BITS))
-    block = 1024
-    for i in range(0, len(group), block):
-        for j in range(i, len(group), block):
-            apart = np.zeros((len(group[i:i + block]), len(group[j:j + block])), np.uint16)
+    rows, others = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    itself = block.min() == block.max()
+    side = 1024
+    for i in range(0, len(rows), side):
+        for j in range(i if itself else 0, len(others), side):
+            a, b = rows[i:i + side], others[j:j + side]
+            apart = np.zeros((len(a), len(b)), np.uint16)
             for w in range(SKETCH_WORDS):
-                apart += np.bitwise_count(sketch[i:i + block, None, w] ^ sketch[None, j:j + block, w])
-            x, y = np.nonzero((apart <= most) & (group[i:i + block, None] != group[None, j:j + block]))
+                apart += np.bitwise_count(sketch[a, None, w] ^ sketch[None, b, w])
+            x, y = np.nonzero((apart <= most) & (group[a, None] != group[None, b]))
             order = np.argsort(apart[x, y], kind="stable")
-            yield x[order] + i, y[order] + j
+            yield a[x[order]], b[y[order]]
 
 
 def _open(table: pa.Table, least: float) -> pa.Table:
-    """The documents of one bucket that are near one of another component."""
+    """The documents that are near one of another component."""
     near = np.zeros(table.num_rows, bool)
     for x, y in _near_pairs(table, least):
         near[x] = near[y] = True
@@ -120,7 +129,7 @@ def _open(table: pa.Table, least: float) -> pa.Table:
 
 
 def _joining_links(table: pa.Table, least: float, percent: int) -> pa.Table:
-    """Confirmed links that join the components of one bucket; links within a component are skipped."""
+    """Confirmed links that join components; links within a component are skipped."""
     ids = table.column("id").to_numpy()
     shingles = table.column("shingles").combine_chunks()
     root = {c: c for c in table.column("component").to_pylist()}
@@ -175,10 +184,17 @@ def _supported(full: DataFrame, percent: int) -> DataFrame:
     return full.join(alone, "id", "left").where(shared * 100 >= percent * F.size("shingles")).select("id", "shingles")
 
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """The buckets that hold more than one component."""
-    groups = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    return members.join(groups.where("x < y").select("band"), "band")
+def _mixed(members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """The buckets that hold more than one component, laid out in pairs of blocks.
+
+    A block weighs about ``most``.  Any two members of a bucket meet in one pair of blocks, so the
+    comparisons of a large bucket are spread over tasks of bounded size.
+    """
+    groups = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
+    placed = (members.join(groups.where("x < y").select("band", "blocks"), "band")
+              .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -219,10 +235,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     known = components(links)
     placed = classes.select("id", *_SKETCH).join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     members = written(buckets.select("id", "band").join(placed, "id"), "members")
-    near = written(_mixed(members).groupBy("band").applyInArrow(lambda table: _open(table, least), "id long").distinct(), "open")
+    near = written(_mixed(members, F.lit(1), BLOCK_MEMBERS).groupBy("band", "low", "high").applyInArrow(lambda table: _open(table, least), "id long").distinct(), "open")
     full = written(_supported(_full_sets(texts, near, shingle_words), percent), "supported")
-    rest = _mixed(members.join(full.select("id"), "id")).join(full, "id")
-    links = links.union(rest.groupBy("band").applyInArrow(lambda table: _joining_links(table, least, percent), "a long, b long"))
+    left = members.join(full.select("id", F.size("shingles").alias("weight")), "id")
+    rest = _mixed(left, F.col("weight"), BLOCK_SHINGLES).join(full, "id")
+    links = links.union(rest.groupBy("band", "low", "high").applyInArrow(lambda table: _joining_links(table, least, percent), "a long, b long"))
 
     final = components(links).withColumnRenamed("id", "rep")
     groups = (classes.select(*same, F.col("id").alias("rep")).join(final, "rep", "left")

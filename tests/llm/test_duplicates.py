@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from arealink.llm import near_duplicates as near
 from arealink.llm.exact_duplicates import exact_duplicates
 from arealink.llm.near_duplicates import near_duplicates
 from arealink.llm.repeats import remove_repeats, repeated_stretches
@@ -77,7 +78,11 @@ def test_exact_copies(spark, corpus):
     assert want[300][0] == 302
 
 
-def test_near_duplicates_match_all_pairs(spark, corpus):
+@pytest.mark.parametrize("members, shingles", [(near.BLOCK_MEMBERS, near.BLOCK_SHINGLES), (7, 600)])
+def test_near_duplicates_match_all_pairs(spark, corpus, monkeypatch, members, shingles):
+    """Whether a bucket is compared as a whole or in blocks."""
+    monkeypatch.setattr(near, "BLOCK_MEMBERS", members)
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", shingles)
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
     for i, t in corpus:
