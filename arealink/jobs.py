@@ -218,10 +218,10 @@ def layer_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dissolve_to_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     from arealink.plans import boundaries as B
-    area_shapes, _ = _shapes(spark, data_dir)
+    small_areas = written(B.repaired_small_areas(read_table(spark, data_dir, "area_shapes")), "repaired_small_areas")
     directory = read_table(spark, data_dir, "postcode_directory")
-    return B.dissolve_to_parent(area_shapes, directory, "msoa").unionByName(
-        B.dissolve_to_parent(area_shapes, directory, "lad"))
+    return B.dissolve_to_parent(small_areas, directory, "msoa").unionByName(
+        B.dissolve_to_parent(small_areas, directory, "lad"))
 
 
 def zone_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,12 +257,9 @@ def postcode_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postcode_zone_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    from arealink.operators import geometry as G
-    from arealink.operators.spatial import transform_geometry
+    from arealink.plans import boundaries as B
     from arealink.plans import catchments as K
-    area_shapes = read_table(spark, data_dir, "area_shapes")
-    lsoa = area_shapes.where(F.col("layer") == "lsoa").select(F.col("geo_code").alias("geo_id"), "crs", "geometry")
-    repaired = transform_geometry(lsoa, lambda g, crs: G.repair(g))
+    repaired = written(B.repaired_small_areas(read_table(spark, data_dir, "area_shapes")), "repaired_small_areas")
     return K.postcode_zone_check(read_table(spark, data_dir, "postcode_points"),
                                  read_table(spark, data_dir, "postcode_directory"), repaired)
 

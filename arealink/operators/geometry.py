@@ -506,6 +506,29 @@ def intersection(a: Geometry, b: Geometry, polygons: bool = True):
     return overlay(segs[near], lambda p: fa(p) & fb(p), polygons)
 
 
+def subdivide(geom: Geometry, most: int) -> list[Geometry]:
+    """Cut a valid geometry into pieces of at most ``most`` vertices that share only edges.
+
+    Cuts run a little beside the middle, where no coordinate of a few decimals lies.
+    """
+    pieces, open_ = [], [geom] if geom else []
+    while open_:
+        g = open_.pop()
+        x0, y0, x1, y1 = bbox(g)
+        wide, side = x1 - x0 >= y1 - y0, max(x1 - x0, y1 - y0)
+        if sum(len(r) for part in g for r in part) <= most or side < 1e-7:
+            pieces.append(g)
+            continue
+        cut = (x0 if wide else y0) + side * 0.49876543217
+        for low, high in ((-np.inf, cut), (cut, np.inf)):
+            a, b = (max(x0 - side, low), y0 - side) if wide else (x0 - side, max(y0 - side, low))
+            c, d = (min(x1 + side, high), y1 + side) if wide else (x1 + side, min(y1 + side, high))
+            half = intersection(g, [[np.array([(a, b), (c, b), (c, d), (a, d), (a, b)])]])[1]
+            if half:
+                open_.append(half)
+    return pieces
+
+
 def area(geom: Geometry | None) -> float | None:
     """Area of a valid geometry (shells minus holes)."""
     if geom is None:

@@ -150,30 +150,45 @@ def _tiles(prefix: str, cell: float) -> Column:
 
 # ---------------------------------------------------------------------------- per-row kernels
 
-def _repair_area_centroid(batch: pa.RecordBatch) -> dict:
-    geoms = geoms_from_arrow(batch.column("geometry"))
-    areas, cxs, cys = [], [], []
-    for g in geoms:
-        r = G.repair(g)
-        if r is None:
-            areas.append(None); cxs.append(None); cys.append(None)
-            continue
-        areas.append(G.area(r) if r else 0.0)
-        c = G.centroid(r) if r else None
-        cxs.append(c[0] if c else None)
-        cys.append(c[1] if c else None)
-    return {
-        "_key": batch.column("_key"),
-        "area": _arr(areas, pa.float64()), "cx": _arr(cxs, pa.float64()), "cy": _arr(cys, pa.float64()),
-    }
+def _schema_with(df: DataFrame, added: str, geometry: bool = True) -> str:
+    """The columns of ``df`` but its geometry, then ``added`` ones, then perhaps a geometry."""
+    own = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != "geometry"]
+    return ", ".join([*own, *([added] if added else []), *([f"geometry {GEOMETRY_TYPE}"] if geometry else [])])
+
+
+def repaired_shapes(df: DataFrame, keep_geometry: bool = True) -> DataFrame:
+    """Every row with its geometry repaired, and that region's planar ``area`` and centre (cx, cy).
+
+    Other columns pass through.  A null geometry has no area and no centre, an empty one the area
+    0.  Without ``keep_geometry`` only the measures come back from the workers.
+    """
+    def run(batch: pa.RecordBatch) -> dict:
+        shapes = [G.repair(g) for g in geoms_from_arrow(batch.column("geometry"))]
+        centres = [G.centroid(g) or (None, None) for g in shapes]
+        cols = {n: batch.column(n) for n in batch.schema.names if n != "geometry"}
+        cols["area"] = _arr([G.area(g) for g in shapes], pa.float64())
+        cols["cx"], cols["cy"] = (_arr([c[i] for c in centres], pa.float64()) for i in (0, 1))
+        if keep_geometry:
+            cols["geometry"] = geoms_to_arrow(shapes)
+        return cols
+
+    return map_batches(df, run, _schema_with(df, "area double, cx double, cy double", keep_geometry))
+
 
+def subdivided(df: DataFrame, most: int = 400) -> DataFrame:
+    """Every geometry cut into pieces of at most ``most`` vertices, a row each; other columns repeat.
 
-def area_centroid(df: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
-    """Planar area and centroid of each repaired geometry: (key, area, cx, cy)."""
-    src = df.select(F.col(key).alias("_key"), F.col(geometry).alias("geometry"))
-    key_type = src.schema["_key"].dataType.simpleString()
-    out = map_batches(src, _repair_area_centroid, f"_key {key_type}, area double, cx double, cy double")
-    return out.withColumnRenamed("_key", key)
+    Joins that look for what lies in or across a large outline then meet small pieces of it, spread
+    over all tasks.  Geometries must be valid; null and empty ones have no pieces.
+    """
+    def run(batch: pa.RecordBatch) -> dict:
+        pieces = [(i, p) for i, g in enumerate(geoms_from_arrow(batch.column("geometry"))) for p in G.subdivide(g or [], most)]
+        rows = pa.array([i for i, _ in pieces], pa.int64())
+        cols = {n: batch.column(n).take(rows) for n in batch.schema.names if n != "geometry"}
+        cols["geometry"] = geoms_to_arrow([p for _, p in pieces])
+        return cols
+
+    return map_batches(df, run, _schema_with(df, ""))
 
 
 def _transform_batch(fn: Callable) -> Callable[[pa.RecordBatch], dict]:
@@ -189,11 +204,8 @@ def _transform_batch(fn: Callable) -> Callable[[pa.RecordBatch], dict]:
 
 def transform_geometry(df: DataFrame, fn: Callable, geometry: str = "geometry") -> DataFrame:
     """Apply ``fn(geometry, crs)`` to every row; other columns pass through."""
-    fields = [f for f in df.schema.fields if f.name != geometry]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    schema = f"{schema}, geometry {GEOMETRY_TYPE}"
     src = df.withColumnRenamed(geometry, "geometry")
-    return map_batches(src, _transform_batch(fn), schema)
+    return map_batches(src, _transform_batch(fn), _schema_with(src, ""))
 
 
 def prepare_geometry(g, crs, tolerance: float | None = None, reproject: bool = True):
@@ -323,6 +335,23 @@ def intersection_areas(left: DataFrame, left_key: str, right: DataFrame, right_k
     return out.where("area > 0").select(F.col("_lk").alias(left_key), F.col("_rk").alias(right_key), "area")
 
 
+def clip_to_mask(df: DataFrame, keys: list[str], mask: DataFrame) -> DataFrame:
+    """What of each geometry lies in the mask: (keys, geometry); rows outside it are dropped.
+
+    ``mask`` has any number of valid geometries, best ``subdivided``.  Each row is cut by the
+    pieces its box meets, and what is left is merged again per row, which ``keys`` tell apart.
+    """
+    pairs = polygon_pairs(df.select(F.struct(*keys).alias("_row"), "geometry"), "_row", mask.select(F.lit(0).alias("_piece"), "geometry"), "_piece")
+    src = pairs.select("_row.*", F.col("l_geometry").alias("geometry"), "r_geometry")
+
+    def run(batch: pa.RecordBatch) -> dict:
+        both = zip(geoms_from_arrow(batch.column("geometry")), geoms_from_arrow(batch.column("r_geometry")), strict=True)
+        return {**{k: batch.column(k) for k in keys}, "geometry": geoms_to_arrow([G.intersection(a, b)[1] for a, b in both])}
+
+    cut = map_batches(src, run, _schema_with(df.select(*keys), ""))
+    return dissolve(cut.where(F.size("geometry") > 0), keys)
+
+
 # ---------------------------------------------------------------------------- dissolve
 
 def _union_group(key_cols: list[str]):

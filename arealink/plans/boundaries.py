@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from arealink.operators import geometry as G
 from arealink.operators.projection import SUPPORTED_CRS
 from arealink.operators.spatial import (
-    area_centroid,
     dissolve,
     geoms_from_arrow,
     map_batches,
     points_in_polygons,
     prepare_geometry,
+    repaired_shapes,
+    subdivided,
     transform_geometry,
 )
 from arealink.plans.census import child_parent_pairs
+from arealink.session import written
 
 AREA_SIMPLIFY_DEGREES = 0.0005
 COAST_SIMPLIFY_DEGREES = 0.001
@@ -127,16 +129,14 @@ def layer_validity_report(area_shapes: DataFrame, outline_shapes: DataFrame) ->
 
 def zone_areas(area_shapes: DataFrame) -> DataFrame:
     """Planar area (square metres) of every repaired raw shape."""
-    ac = area_centroid(area_shapes, "geo_code")
-    return area_shapes.select("geo_code", "layer").join(ac, "geo_code", "left").select(
-        "geo_code", "layer", F.col("area").alias("area_m2"))
+    measured = repaired_shapes(area_shapes.select("geo_code", "layer", "geometry"), keep_geometry=False)
+    return measured.select("geo_code", "layer", F.col("area").alias("area_m2"))
 
 
 def zone_centroids(area_shapes: DataFrame) -> DataFrame:
     """Area-weighted centre of every repaired raw shape, in its own CRS."""
-    ac = area_centroid(area_shapes, "geo_code")
-    return area_shapes.select("geo_code").join(ac, "geo_code", "left").select(
-        "geo_code", F.col("cx").alias("x"), F.col("cy").alias("y"))
+    measured = repaired_shapes(area_shapes.select("geo_code", "geometry"), keep_geometry=False)
+    return measured.select("geo_code", F.col("cx").alias("x"), F.col("cy").alias("y"))
 
 
 # ---------------------------------------------------------------------------- preparation
@@ -192,7 +192,7 @@ def land_mask(outline_shapes: DataFrame, exclude: tuple[str, ...] = ("Northern I
         (F.col("layer") == "admin_region") & F.col("name").isNotNull() & ~F.col("name").isin(*exclude))
     check_crs(regions)
     repaired = _prepared(regions.select("shape_id", "crs", "geometry"), None)
-    merged = dissolve(repaired.select(F.lit(1).alias("_k"), "geometry"), ["_k"])
+    merged = dissolve(subdivided(repaired.select(F.lit(1).alias("_k"), "geometry")), ["_k"], tile=1.0)
     out = transform_geometry(
         merged.select(F.lit(4326).alias("crs"), "geometry"),
         lambda g, crs: G.repair(G.simplify(g, COAST_SIMPLIFY_DEGREES)),
@@ -204,25 +204,26 @@ def land_mask(outline_shapes: DataFrame, exclude: tuple[str, ...] = ("Northern I
 
 
 def coast_mask(outline_shapes: DataFrame) -> DataFrame:
-    """Union of the prepared coastline rows, in WGS84: one geometry row."""
-    coast = prepare_boundaries(None, outline_shapes, layers=("coastline",))
-    return dissolve(coast.select(F.lit(1).alias("_k"), "geometry"), ["_k"]).select("geometry")
+    """The prepared coastline in WGS84, one geometry per row of the layer."""
+    return prepare_boundaries(None, outline_shapes, layers=("coastline",)).select("geometry")
 
 
-def dissolve_to_parent(area_shapes: DataFrame, directory: DataFrame, level: str = "msoa",
-                       tile: float | None = 20000.0) -> DataFrame:
-    """Parent outlines as unions of their small-area shapes (planar, grid CRS)."""
-    parent = {"msoa": "msoa11cd", "lad": "ladcd"}[level]
+def repaired_small_areas(area_shapes: DataFrame) -> DataFrame:
+    """Small-area shapes repaired in their own grid: (geo_id, geometry); shapes without geometry go."""
     members = area_shapes.where((F.col("layer") == "lsoa") & F.col("geometry").isNotNull())
     check_crs(members)
-    repaired = transform_geometry(members.select("geo_code", "crs", "geometry"),
-                                  lambda g, crs: G.repair(g))
+    return repaired_shapes(members.select(F.col("geo_code").alias("geo_id"), "geometry")).select("geo_id", "geometry")
+
+
+def dissolve_to_parent(small_areas: DataFrame, directory: DataFrame, level: str = "msoa",
+                       tile: float | None = 20000.0) -> DataFrame:
+    """Parent outlines as unions of their repaired small areas (planar, grid CRS)."""
+    parent = {"msoa": "msoa11cd", "lad": "ladcd"}[level]
     pairs = child_parent_pairs(directory, "lsoa11cd", parent)
-    mapped = repaired.join(pairs, repaired["geo_code"] == pairs["_child"]).select(
+    mapped = small_areas.join(pairs, small_areas["geo_id"] == pairs["_child"]).select(
         F.col("_parent").alias("geo_id"), "geometry")
-    merged = dissolve(mapped, ["geo_id"], tile=tile)
-    areas = area_centroid(merged, "geo_id").select("geo_id", F.col("area").alias("area_m2"))
-    return merged.join(areas, "geo_id").select(F.lit(level).alias("level"), "geo_id", "geometry", "area_m2")
+    merged = repaired_shapes(dissolve(mapped, ["geo_id"], tile=tile))
+    return merged.select(F.lit(level).alias("level"), "geo_id", "geometry", F.col("area").alias("area_m2"))
 
 
 # ---------------------------------------------------------------------------- regions
@@ -238,7 +239,7 @@ def tv_regions(outline_shapes: DataFrame) -> DataFrame:
 
 def assign_points_to_regions(points: DataFrame, key: str, x: str, y: str, regions: DataFrame) -> DataFrame:
     """Every region whose interior holds each point; points in none get one null row."""
-    hits = points_in_polygons(points, key, x, y, regions, "region_key")
+    hits = points_in_polygons(points, key, x, y, subdivided(regions.select("region_key", "geometry")), "region_key").distinct()
     named = hits.join(regions.select("region_key", "region_code", "region_name"), "region_key")
     return points.select(key).join(named, key, "left").select(key, "region_code", "region_name")
 
@@ -246,8 +247,7 @@ def assign_points_to_regions(points: DataFrame, key: str, x: str, y: str, region
 def assign_regions(prepared_lsoa: DataFrame, outline_shapes: DataFrame, path: str | None = None,
                    csv_path: str | None = None) -> DataFrame:
     """Each prepared small area with the broadcast regions holding its centroid."""
-    cents = area_centroid(prepared_lsoa, "geo_id")
-    zones = prepared_lsoa.select("geo_id").join(cents, "geo_id", "left")
+    zones = written(repaired_shapes(prepared_lsoa.select("geo_id", "geometry"), keep_geometry=False), "zone_centres")
     out = assign_points_to_regions(zones, "geo_id", "cx", "cy", tv_regions(outline_shapes))
     if path:
         out.write.mode("overwrite").parquet(path)

@@ -7,35 +7,23 @@
   (or sectors), measured on the WGS84 ellipsoid; census counts then move to
   the new geography by area weighting.
 
-The coastline and land outlines are national, fixed-size layers; they are
-checked for size and shipped to every task once instead of being joined.
+The coastline and land outlines are cut into small pieces first, and cells
+meet only the pieces near them.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealink.functions.text import postcode_area, postcode_sector
-from arealink.operators import geometry as G
 from arealink.operators.projection import with_wgs84
-from arealink.operators.spatial import (
-    GEOMETRY_TYPE,
-    geoms_from_arrow,
-    geoms_to_arrow,
-    intersection_areas,
-    map_batches,
-    points_in_polygons,
-)
+from arealink.operators.spatial import clip_to_mask, intersection_areas, points_in_polygons, subdivided, with_bbox
 from arealink.operators.voronoi import voronoi_cells
 from arealink.plans.boundaries import assign_points_to_regions, tv_regions
 from arealink.plans.census import RESIDENTS, apportion
 from arealink.plans.traffic import DEFAULT_FROM, DEFAULT_TO, UK, in_date_range, main_views, once_per_row
-
-# A fixed outline shipped to every task must stay below this many vertices.
-MASK_VERTEX_LIMIT = 5_000_000
+from arealink.session import written
 
 
 # ---------------------------------------------------------------------------- postcodes
@@ -84,68 +72,19 @@ def sector_centroids(latlon: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------- masks
 
-def collect_mask(mask: DataFrame):
-    """The single mask geometry, after checking it is small enough to ship to tasks."""
-    sized = mask.select(F.size(F.flatten(F.flatten("geometry"))).alias("n"), "geometry")
-    rows = sized.collect()
-    if len(rows) != 1:
-        raise ValueError(f"expected one mask row, found {len(rows)}")
-    if rows[0]["n"] > MASK_VERTEX_LIMIT:
-        raise ValueError("mask outline too large to ship to tasks")
-    tbl = pa.table({"g": pa.array([rows[0]["geometry"]], type=pa.list_(pa.list_(pa.list_(
-        pa.struct([("x", pa.float64()), ("y", pa.float64())])))))})
-    return geoms_from_arrow(tbl.column("g"))[0]
-
-
-def _envelope(points_bbox, mask_geom, pad: float = 0.1) -> tuple[float, float, float, float]:
-    mb = G.bbox(mask_geom) if mask_geom else None
-    xs = [v for v in (points_bbox[0], points_bbox[2], mb and mb[0], mb and mb[2]) if v is not None]
-    ys = [v for v in (points_bbox[1], points_bbox[3], mb and mb[1], mb and mb[3]) if v is not None]
-    x0, x1, y0, y1 = min(xs), max(xs), min(ys), max(ys)
-    px = max((x1 - x0) * pad, 1e-6)
-    py = max((y1 - y0) * pad, 1e-6)
+def _envelope(sites: DataFrame, mask: DataFrame, pad: float = 0.1) -> tuple[float, float, float, float]:
+    """A box around all sites and the mask, with a margin."""
+    boxes = with_bbox(mask).select("xmin", "ymin", "xmax", "ymax").union(sites.select("x", "y", "x", "y")).toDF("x0", "y0", "x1", "y1")
+    x0, y0, x1, y1 = boxes.agg(F.min("x0"), F.min("y0"), F.max("x1"), F.max("y1")).first()
+    if x0 is None:
+        return 0.0, 0.0, 1.0, 1.0
+    px, py = max((x1 - x0) * pad, 1e-6), max((y1 - y0) * pad, 1e-6)
     return x0 - px, y0 - py, x1 + px, y1 + py
 
 
-def _clip_to_mask_batch(mask_geom):
-    def run(batch: pa.RecordBatch) -> dict:
-        geoms = geoms_from_arrow(batch.column("geometry"))
-        out = []
-        for g in geoms:
-            if not g:
-                out.append([])
-                continue
-            _, polys = G.intersection(g, mask_geom, polygons=True)
-            out.append(polys)
-        cols = {n: batch.column(n) for n in batch.schema.names if n != "geometry"}
-        cols["geometry"] = geoms_to_arrow(out)
-        return cols
-    return run
-
-
-def clip_to_mask(df: DataFrame, mask_geom) -> DataFrame:
-    """Intersect every geometry with the mask; empty results are dropped."""
-    fields = [f for f in df.schema.fields if f.name != "geometry"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", geometry {GEOMETRY_TYPE}"
-    out = map_batches(df, _clip_to_mask_batch(mask_geom), schema)
-    return out.where(F.size("geometry") > 0)
-
-
-def _site_in_mask_batch(mask_geom):
-    segs = G.ring_segments(G.all_rings(mask_geom))
-
-    def run(batch: pa.RecordBatch) -> dict:
-        xs = batch.column("x").to_numpy(zero_copy_only=False)
-        ys = batch.column("y").to_numpy(zero_copy_only=False)
-        pts = np.stack([xs, ys], axis=1)
-        inside = G.crossing_parity(pts, segs) & ~G.on_boundary(pts, segs)
-        return {"x": batch.column("x"), "y": batch.column("y"), "onshore": pa.array(inside)}
-    return run
-
-
-def _points_bbox(df: DataFrame, x: str, y: str):
-    r = df.agg(F.min(x), F.min(y), F.max(x), F.max(y)).first()
-    return r[0], r[1], r[2], r[3]
+def _clipped_cells(sites: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Voronoi cells of the sites within the mask: (x, y, geometry)."""
+    return clip_to_mask(voronoi_cells(sites, _envelope(sites, pieces)), ["x", "y"], pieces)
 
 
 # ---------------------------------------------------------------------------- catchments
@@ -153,19 +92,20 @@ def _points_bbox(df: DataFrame, x: str, y: str):
 def location_catchments(locations: DataFrame, coast: DataFrame, path: str | None = None) -> DataFrame:
     """Voronoi cells of location points clipped to the coast, then labelled.
 
-    ``locations`` has ga_location_id, city, longitude, latitude; ``coast`` one
-    geometry row.  A cell is labelled with every location at its site when the
+    ``locations`` has ga_location_id, city, longitude, latitude; ``coast`` the
+    coastline's valid geometries.  A cell is labelled with every location at its site when the
     site lies inside the coast; an offshore site leaves one unlabelled row.
     Columns: ga_location_id, city, geometry, x, y (the site).
     """
-    mask_geom = collect_mask(coast)
+    pieces = written(subdivided(coast.select("geometry")), "coast_pieces")
     sites = locations.select(F.col("longitude").alias("x"), F.col("latitude").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
-    env = _envelope(_points_bbox(sites, "x", "y"), mask_geom)
-    cells = clip_to_mask(voronoi_cells(sites, env), mask_geom)
-    onshore = map_batches(sites, _site_in_mask_batch(mask_geom), "x double, y double, onshore boolean")
+    cells = _clipped_cells(sites, pieces)
+    places = sites.select(F.struct("x", "y").alias("site"), "x", "y")
+    inside = points_in_polygons(places, "site", "x", "y", pieces.select(F.monotonically_increasing_id().alias("piece"), "geometry"), "piece")
+    onshore = inside.select("site.*", F.lit(True).alias("onshore")).distinct()
     labels = locations.select("ga_location_id", "city", F.col("longitude").alias("x"), F.col("latitude").alias("y"))
-    labelled = cells.join(onshore, ["x", "y"]).join(
+    labelled = cells.join(onshore, ["x", "y"], "left").join(
         labels, ["x", "y"], "left").select(
         F.when(F.col("onshore"), F.col("ga_location_id")).alias("ga_location_id"),
         F.when(F.col("onshore"), F.col("city")).alias("city"), "geometry", "x", "y")
@@ -208,14 +148,12 @@ def area_crosswalk(catchments: DataFrame, zones: DataFrame, path: str | None = N
 
 
 def postcode_sector_polygons(centroids: DataFrame, land: DataFrame, path: str | None = None) -> DataFrame:
-    """Voronoi cells of sector centres, labelled by sector and then clipped to the land."""
-    mask_geom = collect_mask(land)
+    """Voronoi cells of sector centres clipped to the land, a row for each sector."""
+    pieces = written(subdivided(land.select("geometry")), "land_pieces")
     sites = centroids.select(F.col("longitude").alias("x"), F.col("latitude").alias("y")).distinct()
-    env = _envelope(_points_bbox(sites, "x", "y"), mask_geom)
-    cells = voronoi_cells(sites, env)
-    labelled = cells.join(centroids.select("post_sector", F.col("longitude").alias("x"), F.col("latitude").alias("y")),
+    labelled = _clipped_cells(sites, pieces).join(centroids.select("post_sector", F.col("longitude").alias("x"), F.col("latitude").alias("y")),
                           ["x", "y"])
-    out = clip_to_mask(labelled.select("post_sector", "geometry"), mask_geom)
+    out = labelled.select("post_sector", "geometry")
     if path:
         out.write.mode("overwrite").parquet(path)
         out = out.sparkSession.read.parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from arealink.operators import geometry as G
 from arealink.operators.projection import osgb_to_wgs84
-from arealink.operators.spatial import area_centroid, intersection_areas, points_in_polygons
+from arealink.operators.spatial import clip_to_mask, intersection_areas, points_in_polygons, repaired_shapes, subdivided
 from arealink.operators.voronoi import voronoi_cells
 
 
@@ -84,10 +84,10 @@ def test_points_in_polygons_excludes_holes_and_boundaries(spark):
     assert got == {"in"}
 
 
-def test_area_centroid_on_spark(spark):
+def test_repaired_shapes_measure_area_and_centre(spark):
     polys = spark.createDataFrame([("Z", nested([[sq(0, 0, 4, 4), sq(1, 1, 2, 2)]])), ("N", None)],
                                   "id string, geometry array<array<array<struct<x:double,y:double>>>>")
-    got = {r["id"]: (r["area"], r["cx"]) for r in area_centroid(polys, "id").collect()}
+    got = {r["id"]: (r["area"], r["cx"]) for r in repaired_shapes(polys).collect()}
     assert got["Z"][0] == pytest.approx(15) and got["Z"][1] == pytest.approx(61 / 30)
     assert got["N"] == (None, None)
 
@@ -125,7 +125,6 @@ def test_voronoi_cells_tile_envelope_and_hold_nearest_points(spark):
 
 
 def test_clipped_cells_cover_a_concave_mask_and_union_back(spark):
-    from arealink.plans.catchments import clip_to_mask
     rng = np.random.default_rng(11)
     th = np.linspace(0, 2 * np.pi, 300, endpoint=False)
     r = 40 + 12 * np.sin(th * 7)
@@ -133,7 +132,12 @@ def test_clipped_cells_cover_a_concave_mask_and_union_back(spark):
     mask = G.repair([[np.vstack([ring, ring[:1]])]])
     pts = rng.uniform(5, 95, size=(80, 2))
     sites = spark.createDataFrame([tuple(map(float, p)) for p in pts], "x double, y double")
-    cells = clip_to_mask(voronoi_cells(sites, (-5.0, -5.0, 105.0, 105.0)), mask).collect()
+    outline = spark.createDataFrame([(nested(mask),)], "geometry array<array<array<struct<x:double,y:double>>>>")
+    pieces = subdivided(outline, most=40)
+    assert pieces.count() > 8
+    assert max(sum(len(r) for part in p["geometry"] for r in part) for p in pieces.collect()) <= 40
+    cells = clip_to_mask(voronoi_cells(sites, (-5.0, -5.0, 105.0, 105.0)), ["x", "y"], pieces).collect()
+    assert len({(c["x"], c["y"]) for c in cells}) == len(cells)
     geoms = [G.from_nested(c["geometry"]) for c in cells]
     total = sum(G.area(g) for g in geoms)
     assert total == pytest.approx(G.area(mask), rel=1e-9)
