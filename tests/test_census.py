@@ -169,3 +169,20 @@ def test_dictionary_copies_and_suffixes(spark):
     rows = [("KS1", None, "Males ", "Men out", False), ("KS1", None, "MALES", "Men", True), ("KS1", None, "MALES", "Men", True)]
     got = C.census_dictionary(spark.createDataFrame(rows, DICT_SCHEMA).coalesce(1)).collect()
     assert [(r["eng_wa_name"], r["name"]) for r in got] == [("males_2", "men")]
+
+
+def test_2021_output_areas_roll_up_and_compare_with_2011(spark, scratch):
+    """Two files of made-up output areas; the coarser level and unknown areas stay out."""
+    header = "date,geography,geography code,Sex: Male,Sex: Female"
+    files = {
+        "2021/ts008/1/census2021-ts008-oa.csv": [header, "2021,E00000001,E00000001,5,6", "2021,E00000002,E00000002,7,8", "2021,E00000003,E00000003,1,2", "2021,E00000099,E00000099,50,50"],
+        "2021/ts008/1/census2021-ts008-lsoa.csv": [header, "2021,E01000001,E01000001,900,900"],
+    }
+    dictionary = _dictionary(spark, [("TS008", None, "Sex: Male", "Males", True), ("TS008", None, "Sex: Female", "Females", True)])
+    directory = spark.createDataFrame([("E00000001", "E01000001"), ("E00000002", "E01000001"), ("E00000001", "E01000001"), ("E00000003", "E01000002")], "oa11cd string, lsoa11cd string")
+    facts = C.harmonize_census_2021(_lines(spark, files), dictionary, directory, f"{scratch}/wide")
+    want = {("E01000001", "males", 12.0), ("E01000001", "females", 14.0), ("E01000002", "males", 1.0), ("E01000002", "females", 2.0)}
+    assert {tuple(r) for r in facts.collect()} == want
+    assert spark.read.parquet(f"{scratch}/wide").columns == ["geo_id", "males", "females"]
+    earlier = spark.createDataFrame([("E01000001", "males", 10.0), ("E01000009", "males", 1.0), ("E01000001", "other", 1.0)], "geo_id string, name string, value double")
+    assert [tuple(r) for r in C.census_change(earlier, facts).collect()] == [("E01000001", "males", 10.0, 12.0, 2.0)]

@@ -128,3 +128,25 @@ def test_report_with_other_dimensions_and_filters(spark):
     assert [(r["view_id"], r["age_bracket"], r["sessions"]) for r in got.collect()] == [("v", "18-24", 8)]
     outside = T.traffic_report(rows, catalogue, date_from="2021-06-02", date_to="2021-06-30")
     assert outside.count() == 0
+
+
+def test_index_against_the_benchmark(spark):
+    report = spark.createDataFrame([("a", "X", "51", "-1", 30), ("a", "Y", "51.0", "-1.0", 10), ("a", "Z", "52", "0", 60), ("b", "X", "51", "-1", 1), ("b", "Q", "10", "10", 3)],
+                                   "view_id string, city string, latitude string, longitude string, sessions long")
+    benchmark = spark.createDataFrame([(51.0, -1.0, 0.5), (52.0, 0.0, 0.0)], "latitude double, longitude double, sessions_pct double")
+    got = {(r["view_id"], r["latitude"]): (r["share"], r["benchmark_pct"], r["index"]) for r in T.benchmark_index(report, benchmark).collect()}
+    assert got == {("a", 51.0): (pytest.approx(0.4), 0.5, pytest.approx(80)), ("a", 52.0): (pytest.approx(0.6), 0.0, None), ("b", 51.0): (0.25, 0.5, 50.0)}
+
+
+def test_age_and_gender_mix_of_the_panel_and_of_a_city(spark):
+    """Made-up sessions: row 1 was delivered twice, row 5 is from abroad, row 6 too late."""
+    day, late = dt.datetime(2021, 6, 1, 12), dt.datetime(2023, 1, 15)
+    uk = "United Kingdom"
+    rows = [(1, "a", day, uk, "X", "18-24", "male", 10), (1, "a", day, uk, "X", "18-24", "male", 10), (2, "a", day, uk, "Y", None, "male", 30),
+            (3, "b", day, uk, "X", "18-24", "male", 5), (4, "c", day, uk, "X", "18-24", "male", 99), (5, "a", day, "France", "X", "18-24", "male", 7), (6, "a", late, uk, "X", "18-24", "male", 8)]
+    sessions = spark.createDataFrame(rows, "row_id long, view_id string, ts timestamp, country string, city string, age_bracket string, gender string, sessions long")
+    panel = spark.createDataFrame([("a",), ("b",)], "view_id string")
+    got = {tuple(r) for r in T.demographic_benchmark(sessions, panel).collect()}
+    assert got == {("18-24_male", 0.625, 2), ("NA_male", 0.75, 1)}
+    city = T.city_demographics(sessions, "a", T.DEFAULT_FROM, T.DEFAULT_TO, "X")
+    assert {tuple(r) for r in city.collect()} == {("18-24_male", 17)}
