@@ -25,6 +25,8 @@ from arealink.llm.words import tidy
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+#: What merge-ranked models give pieces that were set by hand instead of a rank.
+UNRANKED = -1e9
 #: Words a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
@@ -39,16 +41,16 @@ class Vocabulary(NamedTuple):
 def load_vocabulary(path: str) -> Vocabulary:
     """The pieces of a SentencePiece model file.
 
-    A unigram model has log-probabilities.  A merge-ranked model has only ranks; rank r then weighs
-    as Zipf's law has it, log(1 / (r + 2)).
+    A unigram model has log-probabilities.  A merge-ranked model has only ranks, and none for pieces
+    set by hand; the piece at position r then weighs as Zipf's law has it, log(1 / (r + 2)).
     """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     ids = [i for i in range(model.get_piece_size()) if not (model.is_unknown(i) or model.is_control(i) or model.is_byte(i) or model.is_unused(i))]
     scores = [model.get_score(i) for i in ids]
-    ranked = all(s == -i for i, s in enumerate(scores))
-    pieces = tuple((model.id_to_piece(i), -math.log(2 - s) if ranked else s) for i, s in zip(ids, scores, strict=True))
+    ranked = all(s in (-r, UNRANKED) for r, s in enumerate(scores))
+    pieces = tuple((model.id_to_piece(i), -math.log(r + 2) if ranked else scores[r]) for r, i in enumerate(ids))
     return Vocabulary(pieces, sum(map(model.is_byte, range(model.get_piece_size()))) == 256)
 
 

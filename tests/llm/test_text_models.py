@@ -67,6 +67,11 @@ def test_counts_equal_a_tokenizer(spark, sf0001):
     assert got == {**dict(enumerate(want)), -1: 0}
 
 
+def test_frequent_words_are_one_piece():
+    pieces = PieceCounts(load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    assert [pieces.of_text(w) for w in ("government", "the", "because", "people")] == [1, 1, 1, 1]
+
+
 def test_ties_go_to_the_longest_last_piece():
     # a|bb and ab|b are equally good, and one of them is found first.
     pieces = PieceCounts(Vocabulary((("▁", 0.0), ("a", -1.0), ("bb", -1.0), ("ab", -1.0), ("b", -1.0), ("b▁", -9.0)), False))
