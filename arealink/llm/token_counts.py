@@ -5,13 +5,15 @@ word's characters carries only the best score and its number of pieces.  Ties go
 tokenizers that extend paths from left to right and replace a path only by a better one: of equal
 scores the longest last piece stays, and an unknown character comes after all pieces.
 
-Pieces never reach over a space, so a text's count is the sum over its space-separated words, and a
-word met before is looked up.
+A text is cut before every run of spaces, which stays whole with the word after it, as pieces may
+hold several spaces.  The count is the sum over these parts, and a part met before is looked up.  A
+vocabulary with pieces that reach from a word into the next space has its texts counted uncut.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,10 +26,12 @@ from arealink.llm.tables import prepare_workers
 from arealink.llm.words import tidy
 
 SPACE = "▁"
+#: A run of spaces with the word after it.
+PART = re.compile(f"{SPACE}+[^{SPACE}]*")
 UNKNOWN_PENALTY = 10.0
 #: What merge-ranked models give pieces that were set by hand instead of a rank.
 UNRANKED = -1e9
-#: Words a worker remembers before it starts afresh.
+#: Parts a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
 
@@ -55,7 +59,7 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 class PieceCounts(dict):
-    """Pieces per word, worked out when first asked for."""
+    """Pieces per part of a text, its spaces written as ``SPACE``, worked out when first asked for."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -65,9 +69,16 @@ class PieceCounts(dict):
         self.found.make_automaton()
         self.unknown = min((s for _, s in vocabulary.pieces), default=0.0) - UNKNOWN_PENALTY
         self.bytes = vocabulary.bytes
+        self.apart = not any(SPACE in piece.lstrip(SPACE) for piece, _ in vocabulary.pieces)
 
-    def __missing__(self, word: str) -> int:
-        text = SPACE + word
+    def __missing__(self, text: str) -> int:
+        count = self.count(text)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[text] = count
+        return count
+
+    def count(self, text: str) -> int:
         ends: list[list[tuple[int, float]]] = [[] for _ in text]
         for end, match in self.found.iter(text):
             ends[end].append(match)
@@ -84,14 +95,16 @@ class PieceCounts(dict):
                     top, pieces = score, count[end] + (len(text[end].encode()) if self.bytes else 1)
             best.append(top)
             count.append(pieces)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = count[-1]
         return count[-1]
 
     def of_text(self, text: str) -> int:
-        words = text.split(" ")
-        return sum(map(self.__getitem__, words if words[0] else words[1:]))
+        """Pieces of a whole text, which gets a space in front if it has none."""
+        if not text:
+            return 0
+        text = text.replace(" ", SPACE)
+        if text[0] != SPACE:
+            text = SPACE + text
+        return sum(map(self.__getitem__, PART.findall(text))) if self.apart else self.count(text)
 
 
 _COUNTERS: dict[int, PieceCounts] = {}

@@ -49,18 +49,20 @@ def test_url_filter_without_judged_urls(spark):
 
 def unigram(vocabulary):
     """The same vocabulary in a library that makes the tokens."""
-    from tokenizers import Tokenizer, models, pre_tokenizers
+    from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
     pieces = [("<unk>", 0.0), *vocabulary.pieces] + [(f"<0x{b:02X}>", -1000.0) for b in range(256)]
     tokenizer = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=True)
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=False),
+        pre_tokenizers.Split(Regex("▁+[^▁]*"), "isolated")])
     return tokenizer
 
 
 def test_counts_equal_a_tokenizer(spark, sf0001):
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").limit(150).collect()]
-    texts += ["", " ", "  two  spaces ", "line\nbreak", "数 und 字", "x" * 5000]
+    texts += ["", " ", "  two  spaces ", "def f(x):\n        return x", "a" + " " * 37 + "b   ", "line\nbreak", "数 und 字", "x" * 5000]
     want = [len(unigram_ids.ids) for unigram_ids in unigram(vocabulary).encode_batch(texts)]
     docs = spark.createDataFrame([*enumerate(texts), (-1, None)], "doc_id long, text string")
     got = {r.doc_id: r.n_tokens for r in count_tokens(docs, vocabulary).collect()}
@@ -72,11 +74,18 @@ def test_frequent_words_are_one_piece():
     assert [pieces.of_text(w) for w in ("government", "the", "because", "people")] == [1, 1, 1, 1]
 
 
+def test_runs_of_spaces_are_pieces():
+    pieces = PieceCounts(Vocabulary((("▁", -1.0), ("▁▁▁▁", -1.0), ("a", -1.0), ("▁a", -1.0)), False))
+    assert [pieces.of_text(t) for t in ("", " ", "a", "a    ", "a     a")] == [0, 1, 1, 2, 3]
+    reaching = PieceCounts(Vocabulary((("▁", -1.0), ("a", -1.0), ("▁a▁a", -1.0)), False))
+    assert reaching.of_text("a a") == 1
+
+
 def test_ties_go_to_the_longest_last_piece():
     # a|bb and ab|b are equally good, and one of them is found first.
     pieces = PieceCounts(Vocabulary((("▁", 0.0), ("a", -1.0), ("bb", -1.0), ("ab", -1.0), ("b", -1.0), ("b▁", -9.0)), False))
-    assert pieces["abb"] == 3
-    assert pieces["é"] == 2
+    assert pieces.of_text("abb") == 3
+    assert pieces.of_text("é") == 2
 
 
 def test_conversations_read_back():
