@@ -4,8 +4,9 @@ Texts become templates: numbers, names (capitalised words inside a sentence) and
 number give way to typed placeholders, and case and punctuation go.  Every template window of the
 benchmark is hashed.  Of a document only back-to-back windows are, since any passage of
 ``2 * window - 1`` words holds one of them whole.  An equi-join of the hashes gives candidates,
-placed word against word; a candidate counts if enough words agree in place and if its slots are
-filled consistently: equal values in the question stay equal, different ones stay different.
+placed word against word, and a candidate counts if enough words agree in place.  Where most of
+these are placeholders, they must also be filled consistently: equal values in the question stay
+equal, different ones stay different.
 
 Everything runs in DataFrame functions.
 """
@@ -59,14 +60,29 @@ def _agreement(doc: Column, item: Column) -> Column:
     return F.aggregate(F.zip_with(doc, item, lambda x, y: F.coalesce(x == y, F.lit(False))), state, add)
 
 
+def _consistent(slots: Column) -> Column:
+    """Whether values v of a document and w of an item stand for each other one to one."""
+    kinds = lambda f: F.size(F.array_distinct(F.transform(slots, f)))
+    both = kinds(lambda s: F.struct(s["v"], s["w"]))
+    return (both == kinds(lambda s: s["v"])) & (both == kinds(lambda s: s["w"]))
+
+
+def _holds(words: Column) -> Column:
+    """Whether the agreeing words are mostly equal as written, or else their slots consistent."""
+    same = F.filter(words, lambda s: s["same"])
+    firm = F.filter(same, lambda s: ~s["slot"] | (s["v"] == s["w"]))
+    return (F.size(firm) * 2 >= F.size(same)) | _consistent(F.filter(same, lambda s: s["slot"]))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 6, id_col: str = "doc_id", text_col: str = "text",
                     item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: (id, item_id, run, same_words, item_words).
 
     A leak has a run of ``2 * window - 1`` template words in common, or the whole item if that is
-    shorter, or agrees in more than half of the item's words.  Items of fewer than ``window`` words
-    are not looked for, nor are windows with fewer than half real words, which fit any table of
-    numbers.  Null texts and rows without an id give nothing; repeated rows give one result.
+    shorter, or agrees in more than half of the item's words.  If at least half of the agreeing words
+    are equal as written, the slots may say anything.  Items of fewer than ``window`` words are not
+    looked for, nor are windows with fewer than half real words, which fit any table of numbers.
+    Null texts and rows without an id give nothing; repeated rows give one result.
     """
     items = written(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
                     .where("item_id is not null").distinct().withColumn("item", template(F.col("item_text"))), "benchmark")
@@ -87,12 +103,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 6, id_c
     part = lambda c, at: F.slice(c, at + 1, length)
     pairs = pairs.select("id", "item_id", F.size("item").alias("item_words"), part("words", begin).alias("x"), part("item", skip).alias("y"),
                          part("plain", begin).alias("v"), part("item_plain", skip).alias("w"))
-    slots = F.filter(F.arrays_zip("x", "y", "v", "w"), lambda s: (s["x"] == s["y"]) & s["y"].rlike(_SLOT))
-    kinds = lambda f: F.size(F.array_distinct(F.transform("slots", f)))
-    both = kinds(lambda s: F.struct(s["v"], s["w"]))
-    judged = (pairs.withColumn("slots", slots).where((both == kinds(lambda s: s["v"])) & (both == kinds(lambda s: s["w"])))
-              .select("id", "item_id", "item_words", _agreement(F.col("x"), F.col("y")).alias("a"))
-              .where((F.col("a.longest") >= F.least(F.col("item_words"), F.lit(2 * window - 1))) | (F.col("a.same") * 2 > F.col("item_words"))))
+    words = F.transform(F.arrays_zip("x", "y", "v", "w"), lambda s: F.struct(
+        F.coalesce(s["x"] == s["y"], F.lit(False)).alias("same"), s["y"].rlike(_SLOT).alias("slot"), s["v"].alias("v"), s["w"].alias("w")))
+    run, half = F.least(F.col("item_words"), F.lit(2 * window - 1)), F.floor(F.col("item_words") / 2).cast("int") + 1
+    stretches = F.transform(F.sequence(F.lit(1), F.size("words") - run + 1), lambda i: F.slice("words", i, run))
+    in_a_row = F.exists(stretches, lambda part: F.forall(part, lambda s: s["same"]) & _holds(part))
+    judged = (pairs.select("id", "item_id", "item_words", words.alias("words"), _agreement(F.col("x"), F.col("y")).alias("a"))
+              .where(F.when((F.col("a.same") >= half) & _holds(F.col("words")), True).when(F.col("a.longest") >= run, in_a_row)))
     return (judged.groupBy(F.col("id").alias(id_col), "item_id")
             .agg(F.max("a.longest").alias("run"), F.max("a.same").alias("same_words"), F.max("item_words").alias("item_words")))
 

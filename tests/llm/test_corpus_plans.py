@@ -66,7 +66,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     docs = documents(spark, [(i, t, "s") for i, t in rows])
     items = spark.createDataFrame([(70, QUESTION), (71, None), (72, "too short"), (70, QUESTION)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items).collect()}
-    assert found == {(1, 70), (3, 70)}  # in 4 one person has two names
-    assert sorted((r.doc_id or 0) for r in remove_leaks(docs, items).collect()) == [0, 2, 4, 5, 6]
+    assert found == {(1, 70), (3, 70), (4, 70)}  # in 4 only one of two equal names was changed
+    assert sorted((r.doc_id or 0) for r in remove_leaks(docs, items).collect()) == [0, 2, 5, 6]
     assert benchmark_leaks(docs.limit(0), items).collect() == []
     assert benchmark_leaks(docs, items.limit(0)).collect() == []
+
+
+def test_slots_decide_only_where_words_are_few(spark):
+    item = "a baker mixes 2 cups of flour with 2 cups of water and then bakes the dough until it is brown"
+    rows = [(1, item.replace("2", "3", 1).replace("2", "5")), (2, "so a baker mixes 2 cups of flour with 2 cups of water and 9 more"),
+            (3, "so 3 9 3 ran 1 far 2 4 and 5 up 8 on"), (4, "so 3 9 4 ran 1 far 2 2 and 5 up 8 on")]  # mostly numbers
+    items = spark.createDataFrame([(1, item), (2, "2 4 2 ran 5 far 7 8 and 6 up 1 on")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(documents(spark, [(i, t, "s") for i, t in rows]), items).collect()}
+    assert found == {(1, 1), (2, 1), (3, 2)}
