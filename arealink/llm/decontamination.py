@@ -2,11 +2,10 @@
 
 Texts become templates: numbers, names (capitalised words inside a sentence) and units after a
 number give way to typed placeholders, and case and punctuation go.  Every template window of the
-benchmark is hashed.  Of a document only back-to-back windows are, since any passage of
-``2 * window - 1`` words holds one of them whole.  An equi-join of the hashes gives candidates,
-placed word against word, and a candidate counts if enough words agree in place.  Where most of
-these are placeholders, they must also be filled consistently: equal values in the question stay
-equal, different ones stay different.
+benchmark and of the documents is hashed; an item shorter than a window is hashed whole.  A join of
+the hashes gives candidates, placed word against word, and a candidate counts if enough words agree
+in place.  Where most of these are placeholders, they must also be filled consistently: equal values
+in the question stay equal, different ones stay different.
 
 Everything runs in DataFrame functions.
 """
@@ -16,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealink.llm.tables import rows_of, rows_without
+from arealink.llm.tables import SLOTS, rows_of, rows_without
 from arealink.session import written
 
 # Private-use characters, which texts do not hold.
@@ -42,11 +41,19 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{_NUMBER}|{_WORD}"), F.lit(0))
 
 
-def _windows(words: Column, window: int, step: int) -> Column:
-    """Hashes of the windows that start at every ``step``-th word."""
-    last = F.floor((F.size(words) - window) / step).cast("int")
-    hashes = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(F.slice(words, i * step + 1, window)))
-    return F.when(F.size(words) >= window, hashes)
+def _windows(words: Column, lengths: list[int]) -> Column:
+    """For every word, hashes of the windows of these lengths that start there; the last are cut short."""
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words)), lambda i: F.array(*(F.xxhash64(F.slice(words, i, n)) for n in lengths)))
+    return F.when(F.size(words) > 0, hashes)
+
+
+def _marked(windows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Windows joined with the benchmark's by hash; few of the others are moved."""
+    if marks.count() <= SLOTS:
+        return windows.join(F.broadcast(marks), "hash")
+    part = F.pmod("hash", F.lit(16 * SLOTS)).alias("part")
+    near = windows.select("*", part).join(F.broadcast(marks.select(part).distinct()), "part", "left_semi").drop("part")
+    return near.join(marks, "hash")
 
 
 def _agreement(doc: Column, item: Column) -> Column:
@@ -80,19 +87,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 6, id_c
 
     A leak has a run of ``2 * window - 1`` template words in common, or the whole item if that is
     shorter, or agrees in more than half of the item's words.  If at least half of the agreeing words
-    are equal as written, the slots may say anything.  Items of fewer than ``window`` words are not
-    looked for, nor are windows with fewer than half real words, which fit any table of numbers.
-    Null texts and rows without an id give nothing; repeated rows give one result.
+    are equal as written, the slots may say anything.  Windows with fewer than half real words,
+    which fit any table of numbers, are not looked for.  Null texts and rows without an id give
+    nothing; repeated rows give one result.
     """
-    items = written(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
-                    .where("item_id is not null").distinct().withColumn("item", template(F.col("item_text"))), "benchmark")
-    real = F.size(F.filter(F.slice("item", F.col("at") + 1, window), lambda w: ~w.rlike(_SLOT)))
-    marks = (items.select("item_id", "item", F.posexplode(_windows(F.col("item"), window, 1)).alias("at", "hash"))
-             .where(real * 2 >= window).select("item_id", "at", "hash"))
+    # An item's first word looks like a name where it is quoted inside a sentence.
+    first, inside = template(F.col("item_text")), template(F.concat(F.lit("a "), F.col("item_text")))
+    items = written(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text")).where("item_id is not null")
+                    .select("*", F.explode(F.array(first, F.slice(inside, 2, F.greatest(F.size(inside), F.lit(0))))).alias("item")).distinct(), "benchmark")
+    length = F.least(F.size("item"), F.lit(window))
+    real = F.size(F.filter(F.slice("item", F.col("at") + 1, length), lambda w: ~w.rlike(_SLOT)))
+    marks = written(items.select("item_id", "item", F.posexplode(_windows(F.col("item"), [window])).alias("at", "hashes"))
+                    .where((F.col("at") + length <= F.size("item")) & (real * 2 >= length))
+                    .select("item_id", "at", F.col("hashes")[0].alias("hash"), length.alias("length")), "marks")
+    lengths = sorted(r["length"] for r in marks.select("length").distinct().collect()) or [window]
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).where("id is not null")
-    blocks = texts.select("id", template(F.col("body")).alias("words")).select("id", F.posexplode(_windows(F.col("words"), window, window)).alias("block", "hash"))
-    places = written(blocks.join(marks, "hash").select("id", "item_id", (F.col("block") * window - F.col("at")).alias("shift")).distinct(), "places")
+    windows = (texts.select("id", template(F.col("body")).alias("words"))
+               .select("id", F.posexplode(_windows(F.col("words"), lengths)).alias("begin", "hashes"))
+               .select("id", "begin", F.explode("hashes").alias("hash")))
+    places = written(_marked(windows, marks).select("id", "item_id", (F.col("begin") - F.col("at")).alias("shift")).distinct(), "places")
 
     found = rows_of(texts, places.select("id").distinct(), "id").distinct()
     found = found.select("id", template(F.col("body")).alias("words"), plain_words(F.col("body")).alias("plain"))

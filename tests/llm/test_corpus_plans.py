@@ -79,3 +79,10 @@ def test_slots_decide_only_where_words_are_few(spark):
     items = spark.createDataFrame([(1, item), (2, "2 4 2 ran 5 far 7 8 and 6 up 1 on")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_leaks(documents(spark, [(i, t, "s") for i, t in rows]), items).collect()}
     assert found == {(1, 1), (2, 1), (3, 2)}
+
+
+def test_short_leaks_at_every_position(spark):
+    items = [(1, "What is the capital of France"), (2, "Who wrote the book"), (3, "Name one river that runs through the old town"), (4, "12")]
+    rows = [(10 * k + i, "well " * k + text + " they asked 12 times") for k in range(7) for i, text in items[:3]]
+    found = benchmark_leaks(documents(spark, [(i, t, "s") for i, t in rows]), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 10) for i, _ in rows}
