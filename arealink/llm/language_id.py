@@ -2,8 +2,9 @@
 
 For each language a suffix automaton holds a sample of labelled text.  A text is read as a chain of
 phrases, each the longest one that occurs in the sample; a language whose sample explains the text
-needs few phrases.  Phrases are weighed by the bits it takes to point into the sample, so that
-samples of different length compare fairly, and the cheapest language wins.
+needs few phrases.  A phrase costs the bits it takes to point into the sample, so that samples of
+different length compare fairly, and those that spell out the letter at which it breaks off, so that
+a tiny sample does not make phrases almost free.  The cheapest language wins.
 
 The automaton's transitions form a table in which a phrase that cannot go on starts the next one,
 so whole batches of texts step through it together.
@@ -108,7 +109,7 @@ class Parser:
         self.alphabet = np.sort(seen[np.argsort(-often, kind="stable")[:ALPHABET]])
         self.symbols = len(self.alphabet) + 1
         self.tables = [parse_table(self._coded(points[k], last=False), self.symbols).reshape(-1) for k in self.languages]
-        self.bits = np.array([np.log2(len(points[k]) + 2) for k in self.languages])
+        self.bits = np.array([np.log2(len(points[k]) + 2) for k in self.languages]) + np.log2(self.symbols)
 
     def _coded(self, points: np.ndarray, last: bool = True) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.alphabet, points), len(self.alphabet) - 1)

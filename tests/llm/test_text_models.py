@@ -19,6 +19,13 @@ def test_language_on_held_out_texts(spark, sf0001):
     assert got.where("score < 0 or score > 1").isEmpty()
 
 
+def test_a_tiny_sample_takes_no_other_texts(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    samples = labelled_sample(docs.where("doc_id % 2 = 0")) | {"xa": ["a"], "xx": ["ok"]}
+    got = identify_language(docs.where("doc_id % 2 = 1"), samples)
+    assert got.where("lang_pred = lang").count() >= 0.98 * got.count()
+
+
 def test_language_of_odd_texts(spark):
     rows = [(None, 1), ("", 2), ("12 + 3!", 3), ("der", 4), ("и" * 9, 5), ("der die das " * 20_000, 6)]
     docs = spark.createDataFrame(rows, "text string, score int")
