@@ -20,8 +20,11 @@ from arealink.session import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    named = identify_language(docs, labelled_sample(docs))
+    """Documents whose language can be told; without any labels to learn from, all that have a letter."""
+    samples = labelled_sample(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = identify_language(docs, samples)
     return named.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

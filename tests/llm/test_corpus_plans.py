@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from arealink.llm.decontamination import benchmark_leaks, remove_leaks
 from arealink.llm.mixing import capped_targets, mix_sources, mixing_plan, word_count
 from arealink.llm.sharding import shard_rows
+from corpus_pipeline import known_language
 
 DOCS = "doc_id long, text string, source string, size int, shard string"
 
@@ -86,3 +87,9 @@ def test_short_leaks_at_every_position(spark):
     rows = [(10 * k + i, "well " * k + text + " they asked 12 times") for k in range(7) for i, text in items[:3]]
     found = benchmark_leaks(documents(spark, [(i, t, "s") for i, t in rows]), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 10) for i, _ in rows}
+
+
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "и", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 4]
+    assert known_language(spark, docs, "").columns == docs.columns
