@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from arealink.llm.decontamination import benchmark_leaks
 from arealink.llm.exact_duplicates import exact_duplicates
+from arealink.llm.filter_audit import filter_audit
 from arealink.llm.language_id import identify_language, labelled_sample
+from arealink.llm.lexical_search import search
+from arealink.llm.licenses import scan_licenses
 from arealink.llm.mixing import mixing_plan, word_count
 from arealink.llm.near_duplicates import near_duplicates
 from arealink.llm.repeats import remove_repeats
@@ -84,3 +87,18 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark questions, also with changed numbers, names or units."""
     return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, per language."""
+    return filter_audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
