@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arealink.plans import census as C
 from arealink.plans import traffic as T
-from arealink.session import run_dir, written
+from arealink.session import run_dir, shared_root, ship_package, written
 from arealink.sources.tables import read_dictionary, read_table
 
 
@@ -455,6 +455,27 @@ def catchment_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.catchment_segment_mix(facts, S.segment_areas(facts), _area_crosswalk(spark, data_dir))
 
 
+# ----------------------------------------------------------------------------- publishing
+
+def published_place(spark: SparkSession) -> str:
+    """Where datasets are published unless a job names another place."""
+    return f"{shared_root(spark)}/arealink/published"
+
+
+def publish_datasets(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """Rebuild all published datasets and list them with their rows.
+
+    ``arealink.sources.store.read_dataset(spark, place, name)`` reads them.
+    """
+    from functools import partial
+
+    from arealink.plans.publishing import published_datasets
+    from arealink.sources.store import publish
+    ship_package(spark)
+    datasets = published_datasets(partial(read_table, spark, data_dir), read_dictionary(spark, data_dir))
+    return publish(spark, place or published_place(spark), datasets)
+
+
 # ----------------------------------------------------------------------------- incremental loads
 
 def traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

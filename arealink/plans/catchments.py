@@ -22,7 +22,7 @@ from arealink.operators.spatial import clip_to_mask, intersection_areas, points_
 from arealink.operators.voronoi import voronoi_cells
 from arealink.plans.boundaries import assign_points_to_regions, tv_regions
 from arealink.plans.census import RESIDENTS, apportion
-from arealink.plans.traffic import DEFAULT_FROM, DEFAULT_TO, UK, in_date_range, main_views, once_per_row
+from arealink.plans.traffic import DEFAULT_FROM, DEFAULT_TO, main_view_traffic, once_per_row
 from arealink.session import written
 
 
@@ -176,9 +176,7 @@ def location_regions(locations: DataFrame, outline_shapes: DataFrame) -> DataFra
 
 def main_view_rows(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
     """UK rows of the main views in the date range, each row_id once."""
-    df = sessions.where(in_date_range(F.col("ts"), date_from, date_to) & (F.col("country") == UK))
-    df = df.join(main_views(catalogue).distinct(), "view_id", "left_semi")
-    return once_per_row(df, ["view_id", "city", "latitude", "longitude", "sessions"])
+    return once_per_row(main_view_traffic(sessions, catalogue, date_from, date_to), ["view_id", "city", "latitude", "longitude", "sessions"])
 
 
 def _match_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:

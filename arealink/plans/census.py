@@ -13,15 +13,14 @@ Data flow and shuffles, for a large input:
   and is joined to the data lines (AQE broadcasts it from its measured size);
 * data lines are split and only matched cells are generated, a narrow map;
 * the Scottish roll-up is one aggregation with map-side partial sums;
-* the merged rows are hash-partitioned once by ``geo_id`` and that
-  partitioning serves both the checks and the pivot.
+* the merged rows are aggregated once per area and variable; the checks and
+  the pivot read those cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +87,7 @@ def census_dictionary(dictionary: DataFrame, check: bool = True) -> DataFrame:
     non-null source label; such a dictionary would make cells ambiguous.
     Returns filename, scot_name, eng_wa_name, name and ``_order``.
     """
-    d = clean_dictionary(dictionary).persist(StorageLevel.MEMORY_AND_DISK)
+    d = written(clean_dictionary(dictionary), "dictionary")
     if check:
         problems = []
         for col in ("name", "eng_wa_name", "scot_name"):
@@ -262,39 +261,52 @@ def null_report(merged: DataFrame) -> DataFrame:
     return filled.select("name", (F.lit(n_areas) - F.col("filled")).cast("long").alias("missing"))
 
 
-def check_facts(merged: DataFrame) -> None:
+def fact_cells(merged: DataFrame) -> DataFrame:
+    """One row per area and variable: its value, its rows and those of them that hold a value."""
+    return merged.groupBy("geo_id", "name").agg(
+        F.max("value").alias("value"), F.count(F.lit(1)).alias("rows"), F.count("value").alias("filled"))
+
+
+def check_cells(cells: DataFrame) -> None:
     """Fail on a repeated (geo_id, name) or on a variable with missing or null cells."""
-    dups = duplicate_audit(merged).select("name").distinct().collect()
-    if dups:
-        raise CensusCheckError("repeated (area, variable) cells for: " + ", ".join(sorted(r["name"] for r in dups)))
-    missing = null_report(merged).where("missing > 0").orderBy("name").collect()
+    areas = cells.select("geo_id").distinct().count()
+    variables = cells.groupBy("name").agg(
+        F.max("rows").alias("rows"), F.count_if(F.col("filled") > 0).alias("filled")).orderBy("name").collect()
+    repeated = [v["name"] for v in variables if v["rows"] > 1]
+    if repeated:
+        raise CensusCheckError("repeated (area, variable) cells for: " + ", ".join(repeated))
+    missing = [f"{v['name']} ({areas - v['filled']} areas)" for v in variables if v["filled"] < areas]
     if missing:
-        raise CensusCheckError(
-            "variables with missing or null cells: "
-            + ", ".join(f"{r['name']} ({r['missing']} areas)" for r in missing))
+        raise CensusCheckError("variables with missing or null cells: " + ", ".join(missing))
 
 
-def write_wide(merged: DataFrame, names: Sequence[str], path: str) -> None:
-    """Write one row per area with one double column per variable, in ``names`` order."""
-    present = [n for n in names]
-    wide = merged.groupBy("geo_id").pivot("name", present).agg(F.first("value"))
-    wide.write.mode("overwrite").parquet(path)
+def check_facts(merged: DataFrame) -> None:
+    """``check_cells`` for rows that are not grouped yet."""
+    check_cells(fact_cells(merged))
+
 
+def wide_facts(facts: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` and one double column per variable found, in ``names`` order."""
+    found = {r["name"] for r in facts.select("name").distinct().collect()}
+    return facts.groupBy(*keys).pivot("name", [n for n in names if n in found]).agg(F.first("value"))
 
-def harmonize(merged: DataFrame, names: Sequence[str], wide_path: str | None = None,
-              check: bool = True) -> DataFrame:
+
+def unpivoted(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Long facts (keys, name, value) of a wide table."""
+    return wide.unpivot(list(keys), [f"`{c}`" for c in wide.columns if c not in keys], "name", "value")
+
+
+def harmonize(merged: DataFrame, names: Sequence[str], wide_path: str | None = None) -> DataFrame:
     """Check merged long facts and optionally write the wide table; returns the long rows.
 
-    The rows are hash-partitioned by ``geo_id`` once, which both the checks
-    (grouped by area and variable) and the pivot (grouped by area) reuse.
+    The rows are aggregated once; the checks, the wide table and the result read the written cells.
     """
-    part = merged.repartition("geo_id").persist(StorageLevel.MEMORY_AND_DISK)
-    if check:
-        check_facts(part)
+    cells = written(fact_cells(merged), "fact_cells")
+    check_cells(cells)
+    facts = cells.select("geo_id", "name", "value")
     if wide_path:
-        found = {r["name"] for r in part.select("name").distinct().collect()}
-        write_wide(part, [n for n in names if n in found], wide_path)
-    return part
+        wide_facts(facts, names, ["geo_id"]).write.mode("overwrite").parquet(wide_path)
+    return facts
 
 
 def harmonize_census(lines: DataFrame, dictionary: DataFrame, directory: DataFrame,

@@ -213,15 +213,16 @@ def main_views(catalogue: DataFrame) -> DataFrame:
     return catalogue.where(F.col("view_name") == MAIN_VIEW_NAME).select("view_id")
 
 
-def location_triples(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAULT_FROM,
-                     date_to=DEFAULT_TO) -> DataFrame:
-    """Distinct raw (city, latitude, longitude) of UK main-view traffic, with parsed coordinates.
-
-    De-duplicating rows is not needed for a distinct set of places.
-    """
+def main_view_traffic(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAULT_FROM,
+                      date_to=DEFAULT_TO) -> DataFrame:
+    """Delivered UK rows of the main views in a date range, repeated deliveries included."""
     df = sessions.where(in_date_range(F.col("ts"), date_from, date_to) & (F.col("country") == UK))
-    df = df.join(main_views(catalogue).distinct(), "view_id", "left_semi")
-    triples = df.select("city", "latitude", "longitude").distinct()
+    return df.join(main_views(catalogue).distinct(), "view_id", "left_semi")
+
+
+def located_places(rows: DataFrame) -> DataFrame:
+    """Distinct raw places of traffic rows, with parsed coordinates; those without any go."""
+    triples = rows.select("city", "latitude", "longitude").distinct()
     parsed = triples.select(
         F.col("city"), F.col("latitude").alias("lat_raw"), F.col("longitude").alias("lon_raw"),
         to_number(F.col("latitude")).alias("latitude"),
@@ -230,18 +231,20 @@ def location_triples(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAUL
     return parsed.where((F.col("latitude") != 0) | (F.col("longitude") != 0))
 
 
-def location_dimension_raw(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAULT_FROM,
-                           date_to=DEFAULT_TO) -> DataFrame:
-    """Numbered locations with their raw strings (for exact matching back to traffic)."""
-    kept = location_triples(sessions, catalogue, date_from, date_to)
-    return dense_row_ids(kept, ["city", "lat_raw", "lon_raw"], "ga_location_id")
+def numbered_locations(rows: DataFrame) -> DataFrame:
+    """The located places of main-view traffic rows, numbered 1..n by their raw strings."""
+    return dense_row_ids(located_places(rows), ["city", "lat_raw", "lon_raw"], "ga_location_id").select(
+        F.col("ga_location_id").cast("long"), "city", "latitude", "longitude", "lat_raw", "lon_raw")
 
 
 def location_dimension(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAULT_FROM,
                        date_to=DEFAULT_TO, path: str | None = None) -> DataFrame:
-    """Distinct located UK places of the main views, numbered 1..n by raw strings."""
-    out = location_dimension_raw(sessions, catalogue, date_from, date_to).select(
-        F.col("ga_location_id").cast("long"), "city", "latitude", "longitude", "lat_raw", "lon_raw")
+    """Distinct located UK places of the main views, numbered 1..n by raw strings.
+
+    The raw strings stay, for exact matching back to traffic.  De-duplicating delivered rows is not
+    needed for a distinct set of places.
+    """
+    out = numbered_locations(main_view_traffic(sessions, catalogue, date_from, date_to))
     if path:
         out.write.mode("overwrite").parquet(path)
         out = out.sparkSession.read.parquet(path)
@@ -271,14 +274,23 @@ def view_report_snapshot(report: DataFrame, catalogue: DataFrame, path: str | No
     if path:
         out.write.mode("overwrite").parquet(path)
         back = out.sparkSession.read.parquet(path)
-        flat = back.select("view_id", F.inline("report"))
-        expected = report.select("view_id", "city", "latitude", "longitude", F.col("sessions").cast("long"))
-        if _fingerprint(flat) != _fingerprint(expected):
-            raise ValueError("saved report snapshot does not flatten back to the report")
+        check_snapshot(back, report)
         return back
     return out
 
 
+def snapshot_rows(snapshot: DataFrame) -> DataFrame:
+    """The report rows of a snapshot: (view_id, city, latitude, longitude, sessions)."""
+    return snapshot.select("view_id", F.inline("report"))
+
+
+def check_snapshot(snapshot: DataFrame, report: DataFrame) -> None:
+    """Fail unless a saved snapshot flattens to exactly the report."""
+    expected = report.select("view_id", "city", "latitude", "longitude", F.col("sessions").cast("long"))
+    if _fingerprint(snapshot_rows(snapshot)) != _fingerprint(expected):
+        raise ValueError("saved report snapshot does not flatten back to the report")
+
+
 def _fingerprint(df: DataFrame) -> tuple:
     """Row count and sum of row hashes: equal for equal multisets of rows."""
     h = F.xxhash64(*[F.col(c) for c in df.columns])

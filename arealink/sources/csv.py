@@ -10,8 +10,7 @@
   treating empty and ``NA`` as missing.
 * ``read_headerless_points`` stacks headerless point files whose columns 1, 3
   and 4 are the key, x and y.
-* ``publish`` and ``export_csv`` write tables (overwrite or refuse; CSV with a
-  header and ``NA`` for nulls).
+* ``export_csv`` writes a CSV with a header and ``NA`` for nulls.
 """
 
 from __future__ import annotations
@@ -59,12 +58,12 @@ def read_line_table(spark: SparkSession, folder: str, pattern: str = "*.csv",
 
 
 def read_headed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A headed CSV with declared columns; cells trimmed, empty and NA missing."""
+    """A headed CSV with declared columns; white space at the ends of cells goes, empty and NA are missing."""
     as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
     raw = spark.read.schema(as_text).csv(path, header=True, escape='"', multiLine=False)
     cols = []
     for f in schema.fields:
-        t = F.trim(F.col(f.name))
+        t = F.regexp_replace(F.col(f.name), r"^\s+|\s+$", "")
         cell = F.when((t == "") | (t == "NA"), F.lit(None)).otherwise(t)
         cols.append(cell.try_cast(f.dataType).alias(f.name) if f.dataType != StringType() else cell.alias(f.name))
     return raw.select(*cols)
@@ -80,11 +79,6 @@ def read_headerless_points(spark: SparkSession, path: str, key: str = "postcode"
     )
 
 
-def publish(df: DataFrame, path: str, overwrite: bool = True) -> None:
-    """Write a table as Parquet, replacing it or refusing if it exists."""
-    df.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; nulls written NA."""
     df.write.mode("overwrite").csv(path, header=True, nullValue="NA", emptyValue="", escape='"')

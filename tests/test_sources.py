@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from arealink.sources.csv import export_csv, publish, read_headed_csv, read_headerless_points, read_line_table
+from arealink.sources.csv import export_csv, read_headed_csv, read_headerless_points, read_line_table
 
 
 def _write(path, text):
@@ -40,10 +40,10 @@ def test_line_table_numbers_lines_across_splits(spark, scratch):
 
 
 def test_headed_csv_trims_and_nulls(spark, scratch):
-    _write(f"{scratch}/d.csv", "code,value\n A ,1.5\nB, NA \nC,\nD,x\n")
+    _write(f"{scratch}/d.csv", "code,value\n A ,1.5\nB, NA \nC,\nD,x\n\tE\t,\tNA\t\n")
     schema = StructType([StructField("code", StringType()), StructField("value", DoubleType())])
     got = sorted(tuple(r) for r in read_headed_csv(spark, f"{scratch}/d.csv", schema).collect())
-    assert got == [("A", 1.5), ("B", None), ("C", None), ("D", None)]
+    assert got == [("A", 1.5), ("B", None), ("C", None), ("D", None), ("E", None)]
 
 
 def test_headerless_points_take_columns_one_three_four(spark, scratch):
@@ -52,13 +52,8 @@ def test_headerless_points_take_columns_one_three_four(spark, scratch):
     assert got == [("AB1 0AA", 394251.0, 806376.0), ("AB1 0AB", 394232.0, 806470.0)]
 
 
-def test_publish_refuses_or_replaces_and_csv_writes_na(spark, scratch):
+def test_csv_writes_na(spark, scratch):
     df = spark.createDataFrame([("a", None), ("b", 2)], "k string, v int")
-    publish(df, f"{scratch}/t")
-    with pytest.raises(Exception):
-        publish(df, f"{scratch}/t", overwrite=False)
-    publish(df.limit(1), f"{scratch}/t")
-    assert spark.read.parquet(f"{scratch}/t").count() == 1
     export_csv(df, f"{scratch}/c")
     text = "".join(open(os.path.join(f"{scratch}/c", f)).read() for f in sorted(os.listdir(f"{scratch}/c"))
                    if f.endswith(".csv"))
