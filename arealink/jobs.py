@@ -224,6 +224,13 @@ def dissolve_to_parent(spark: SparkSession, data_dir: str) -> DataFrame:
         B.dissolve_to_parent(small_areas, directory, "lad"))
 
 
+def dissolve_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import boundaries as B
+    small_areas = written(B.repaired_small_areas(read_table(spark, data_dir, "area_shapes")), "repaired_small_areas")
+    directory = read_table(spark, data_dir, "postcode_directory")
+    return B.dissolve_validity(small_areas, directory, "msoa").unionByName(B.dissolve_validity(small_areas, directory, "lad"))
+
+
 def zone_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     from arealink.plans import boundaries as B
     return B.zone_areas(read_table(spark, data_dir, "area_shapes"))

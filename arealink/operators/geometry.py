@@ -55,13 +55,6 @@ def from_nested(value) -> Geometry | None:
     return parts
 
 
-def to_nested(geom: Geometry | None):
-    """Kernel form back to nested lists of {x, y} dicts."""
-    if geom is None:
-        return None
-    return [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in part] for part in geom]
-
-
 def close_ring(ring: np.ndarray) -> np.ndarray:
     if len(ring) and not np.array_equal(ring[0], ring[-1]):
         ring = np.vstack([ring, ring[:1]])
@@ -330,12 +323,12 @@ def merge_close_nodes(segs: np.ndarray, rel: float = MERGE_RELATIVE) -> np.ndarr
     return out[keep]
 
 
-def boundary_edges(segs: np.ndarray, region: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Oriented boundary of ``region`` from candidate edges: region on the left."""
+def sided_edges(segs: np.ndarray, depth: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Edges split at every crossing, each once, with the ``depth`` just left and right of it."""
     segs = merge_close_nodes(segs)
-    if len(segs) == 0:
-        return segs
     pieces = merge_close_nodes(split_segments(segs))
+    if len(pieces) == 0:
+        return pieces, depth(pieces[:, :2]), depth(pieces[:, :2])
     a = pieces[:, :2]
     b = pieces[:, 2:]
     swap = (a[:, 0] > b[:, 0]) | ((a[:, 0] == b[:, 0]) & (a[:, 1] > b[:, 1]))
@@ -348,15 +341,13 @@ def boundary_edges(segs: np.ndarray, region: Callable[[np.ndarray], np.ndarray])
     normal = np.stack([-d[:, 1], d[:, 0]], axis=1) / length[:, None]
     mid = (lo + hi) / 2
     off = (length * 1e-6)[:, None]
-    left = region(mid + normal * off)
-    right = region(mid - normal * off)
-    keep = left != right
-    fwd = keep & left
-    bwd = keep & right
-    return np.vstack([
-        np.hstack([lo[fwd], hi[fwd]]),
-        np.hstack([hi[bwd], lo[bwd]]),
-    ])
+    return canon, depth(mid + normal * off), depth(mid - normal * off)
+
+
+def boundary_edges(segs: np.ndarray, region: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Oriented boundary of ``region`` from candidate edges: region on the left."""
+    edges, left, right = sided_edges(segs, region)
+    return np.vstack([edges[left & ~right], edges[right & ~left][:, [2, 3, 0, 1]]])
 
 
 def edges_area(edges: np.ndarray) -> float:
@@ -542,6 +533,82 @@ def centroid(geom: Geometry | None) -> tuple[float, float] | None:
     return edges_centroid(ring_segments(all_rings(geom)))
 
 
+def is_valid(geom: Geometry) -> bool:
+    """Whether rings are closed, edges neither cross nor overlap, and parts and holes lie as they should.
+
+    Crossing rings, holes outside their shell and parts that share ground all make the rings' signed
+    areas differ from the ground they cover.
+    """
+    if any(len(r) < 4 or not np.array_equal(r[0], r[-1]) for part in geom for r in part):
+        return False
+    segs = ring_segments(all_rings(geom))
+    pieces = split_segments(segs)
+    ends = np.sort(pieces[:, [0, 2]] + 1j * pieces[:, [1, 3]], axis=1)
+    if len(np.unique(ends, axis=0)) < len(ends):
+        return False
+    covered = edges_area(boundary_edges(segs, part_fill(geom)))
+    signed = sum(abs(_ring_area(part[0])) - sum(abs(_ring_area(hole)) for hole in part[1:]) for part in geom)
+    return math.isclose(covered, signed, rel_tol=1e-8)
+
+
+# ---------------------------------------------------------------------------- tiles
+
+def cut_at_tiles(segs: np.ndarray, side: float) -> np.ndarray:
+    """Segments cut where they cross the borders of square tiles.
+
+    An edge is cut at the same points whichever way it runs.
+    """
+    for axis in (0, 1):
+        flip = segs[:, axis] > segs[:, axis + 2]
+        low = np.where(flip[:, None], segs[:, [2, 3, 0, 1]], segs)
+        first = np.floor(low[:, axis] / side) + 1
+        cuts = np.maximum(np.ceil(low[:, axis + 2] / side) - first, 0).astype(np.int64)
+        row = np.repeat(np.arange(len(segs)), cuts)
+        border = (first[row] + np.arange(len(row)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * side
+        a, d = low[row, :2], low[row, 2:] - low[row, :2]
+        nodes = a + d * ((border - a[:, axis]) / d[:, axis])[:, None]
+        nodes[:, axis] = border
+        rows = np.concatenate([np.arange(len(segs)), row, np.arange(len(segs))])
+        points = np.vstack([low[:, :2], nodes, low[:, 2:]])
+        order = np.lexsort((np.repeat([0, 1, 2], [len(segs), len(row), len(segs)]), rows))
+        # Within a row the nodes already run from the lower to the higher end.
+        rows, points = rows[order], points[order]
+        same = rows[1:] == rows[:-1]
+        segs = np.hstack([points[:-1][same], points[1:][same]])
+    return segs
+
+
+def tile_coverage(geoms: Sequence[Geometry], tile: tuple[int, int], side: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Edges of valid geometries in one tile, each once, with the number of geometries on its two sides."""
+    segs = cut_at_tiles(ring_segments([r for g in geoms for r in all_rings(g)]), side)
+    middle = (segs[:, :2] + segs[:, 2:]) / 2
+    segs = segs[(np.floor(middle / side) == np.array(tile)).all(axis=1)]
+    fills = [(bbox(g), part_fill([all_rings(g)])) for g in geoms]
+
+    def depth(points: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(points), np.int64)
+        for (x0, y0, x1, y1), fill in fills:
+            near = (points[:, 0] >= x0) & (points[:, 0] <= x1) & (points[:, 1] >= y0) & (points[:, 1] <= y1)
+            out[near] += fill(points[near])
+        return out
+
+    return sided_edges(segs, depth)
+
+
+def outline(edges: np.ndarray, side: float) -> Geometry:
+    """Polygons from the oriented boundary edges of all tiles, in any order; nodes that only tile borders made go."""
+    rings = []
+    edges = edges[np.lexsort(edges.T)]
+    for ring in trace_rings(merge_close_nodes(edges)):
+        before, after = np.roll(ring[:-1], 1, axis=0), ring[1:]
+        here = ring[:-1]
+        u, v = here - before, after - here
+        straight = np.abs(u[:, 0] * v[:, 1] - u[:, 1] * v[:, 0]) <= 1e-9 * np.hypot(*u.T) * np.hypot(*v.T)
+        kept = here[~(straight & (here == np.round(here / side) * side).any(axis=1))]
+        rings.append(close_ring(kept if len(kept) > 2 else here))
+    return assemble(rings)
+
+
 # ---------------------------------------------------------------------------- convex clipping
 
 def clip_convex(poly: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -349,41 +349,76 @@ def clip_to_mask(df: DataFrame, keys: list[str], mask: DataFrame) -> DataFrame:
         return {**{k: batch.column(k) for k in keys}, "geometry": geoms_to_arrow([G.intersection(a, b)[1] for a, b in both])}
 
     cut = map_batches(src, run, _schema_with(df.select(*keys), ""))
-    return dissolve(cut.where(F.size("geometry") > 0), keys)
+    return merged(cut.where(F.size("geometry") > 0), keys)
 
 
 # ---------------------------------------------------------------------------- dissolve
 
-def _union_group(key_cols: list[str]):
+def _key_schema(df: DataFrame, keys: list[str]) -> str:
+    return ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
+
+
+def merged(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Union of the few valid geometries of each key; a single one passes as it is."""
     def run(table: pa.Table) -> pa.Table:
-        geoms = geoms_from_arrow(table.column("geometry"))
-        merged = G.union([g for g in geoms if g])
-        cols = {k: table.column(k).slice(0, 1) for k in key_cols}
-        cols["geometry"] = geoms_to_arrow([merged])
-        return pa.table(cols)
-    return run
+        shapes = [g for g in geoms_from_arrow(table.column("geometry")) if g]
+        whole = shapes[0] if len(shapes) == 1 else G.union(shapes)
+        return pa.table({**{k: table.column(k).slice(0, 1) for k in keys}, "geometry": geoms_to_arrow([whole])})
+
+    ship_package(df.sparkSession)
+    return df.select(*keys, "geometry").groupBy(*keys).applyInArrow(run, f"{_key_schema(df, keys)}, geometry {GEOMETRY_TYPE}")
 
 
-def dissolve(df: DataFrame, keys: list[str], geometry: str = "geometry",
-             tile: float | None = None) -> DataFrame:
-    """Union of valid geometries per key.
+def coverage_edges(df: DataFrame, keys: list[str], tile: float) -> DataFrame:
+    """How often the valid geometries of each key cover the ground beside their edges.
 
-    Members are first unioned per (key, tile of their box centre), then the
-    partial unions of a key are merged, so a key with very many members is
-    split over several tasks before its last merge.
+    (keys, x1, y1, x2, y2, left, right): every edge once, cut where edges or tile borders cross it, with
+    the number of geometries on its left and right.  Each tile is worked out on its own from the
+    geometries whose box meets it, so a key with very many of them is spread over all tasks.
     """
+    def run(table: pa.Table) -> pa.Table:
+        shapes = [g for g in geoms_from_arrow(table.column("geometry")) if g]
+        edges, left, right = G.tile_coverage(shapes, (table["tx"][0].as_py(), table["ty"][0].as_py()), tile)
+        first = pa.array(np.zeros(len(edges), np.int64))
+        return pa.table({**{k: table.column(k).take(first) for k in keys}, **dict(zip(("x1", "y1", "x2", "y2"), edges.T)), "left": left, "right": right})
+
     ship_package(df.sparkSession)
-    src = df.select(*keys, F.col(geometry).alias("geometry")).where(F.col("geometry").isNotNull())
-    key_schema = ", ".join(f"`{k}` {src.schema[k].dataType.simpleString()}" for k in keys)
-    schema = f"{key_schema}, geometry {GEOMETRY_TYPE}"
-    if tile:
-        boxed = with_bbox(src, "geometry")
-        boxed = boxed.withColumns({
-            "_tx": F.floor((F.col("xmin") + F.col("xmax")) / 2 / tile),
-            "_ty": F.floor((F.col("ymin") + F.col("ymax")) / 2 / tile),
-        }).select(*keys, "_tx", "_ty", "geometry")
-        tile_schema = f"{key_schema}, _tx bigint, _ty bigint, geometry {GEOMETRY_TYPE}"
-        partial = boxed.groupBy(*keys, "_tx", "_ty").applyInArrow(
-            _union_group(keys + ["_tx", "_ty"]), tile_schema)
-        src = partial.select(*keys, "geometry")
-    return src.groupBy(*keys).applyInArrow(_union_group(keys), schema)
+    boxed = with_bbox(df.select(*keys, "geometry")).where("xmin is not null").select(*keys, "geometry", F.inline(_tiles("", tile)))
+    edge = "x1 double, y1 double, x2 double, y2 double, left long, right long"
+    return boxed.groupBy(*keys, "tx", "ty").applyInArrow(run, f"{_key_schema(df, keys)}, {edge}")
+
+
+def outlines(edges: DataFrame, keys: list[str], tile: float) -> DataFrame:
+    """The ground that ``coverage_edges`` shows as covered, one valid geometry per key.
+
+    Borders between neighbours have gone before: a group holds only the outline that it returns.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        around = np.stack([table.column(c).to_numpy() for c in ("x1", "y1", "x2", "y2")], axis=1)
+        return pa.table({**{k: table.column(k).slice(0, 1) for k in keys}, "geometry": geoms_to_arrow([G.outline(around, tile)])})
+
+    covered = F.col("left") > 0
+    border = edges.where(covered != (F.col("right") > 0))
+    # The covered side comes to lie on the left.
+    ends = [F.when(covered, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in (("x1", "x2"), ("y1", "y2"), ("x2", "x1"), ("y2", "y1"))]
+    return border.select(*keys, *ends).groupBy(*keys).applyInArrow(run, f"{_key_schema(edges, keys)}, geometry {GEOMETRY_TYPE}")
+
+
+def dissolve(df: DataFrame, keys: list[str], tile: float) -> DataFrame:
+    """Union of any number of valid geometries per key."""
+    return outlines(coverage_edges(df, keys, tile), keys, tile)
+
+
+def planar_area(geometry: Column) -> Column:
+    """Area of a valid geometry, whose holes run against their shells; null gives null."""
+    def ring(r: Column) -> Column:
+        strips = F.zip_with(r, F.slice(r, 2, F.size(r)), lambda a, b: (a["x"] - b["x"]) * (a["y"] + b["y"]) / 2)
+        return F.aggregate(strips, F.lit(0.0), lambda total, strip: total + F.coalesce(strip, F.lit(0.0)))
+
+    return F.aggregate(F.flatten(geometry), F.lit(0.0), lambda total, r: total + ring(r))
+
+
+def covered_area(depth: Callable[[Column], Column]) -> Column:
+    """Aggregate over ``coverage_edges``: the integral over the ground of a function of its depth."""
+    change = depth(F.col("left")) - depth(F.col("right"))
+    return F.sum(change * (F.col("x1") - F.col("x2")) * (F.col("y1") + F.col("y2")) / 2)

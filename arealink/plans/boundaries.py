@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from arealink.operators import geometry as G
 from arealink.operators.projection import SUPPORTED_CRS
 from arealink.operators.spatial import (
+    coverage_edges,
+    covered_area,
     dissolve,
     geoms_from_arrow,
     map_batches,
+    outlines,
+    planar_area,
     points_in_polygons,
     prepare_geometry,
     repaired_shapes,
@@ -192,9 +196,9 @@ def land_mask(outline_shapes: DataFrame, exclude: tuple[str, ...] = ("Northern I
         (F.col("layer") == "admin_region") & F.col("name").isNotNull() & ~F.col("name").isin(*exclude))
     check_crs(regions)
     repaired = _prepared(regions.select("shape_id", "crs", "geometry"), None)
-    merged = dissolve(subdivided(repaired.select(F.lit(1).alias("_k"), "geometry")), ["_k"], tile=1.0)
+    whole = dissolve(subdivided(repaired.select(F.lit(1).alias("_k"), "geometry")), ["_k"], tile=1.0)
     out = transform_geometry(
-        merged.select(F.lit(4326).alias("crs"), "geometry"),
+        whole.select(F.lit(4326).alias("crs"), "geometry"),
         lambda g, crs: G.repair(G.simplify(g, COAST_SIMPLIFY_DEGREES)),
     ).select("geometry")
     if path:
@@ -215,15 +219,38 @@ def repaired_small_areas(area_shapes: DataFrame) -> DataFrame:
     return repaired_shapes(members.select(F.col("geo_code").alias("geo_id"), "geometry")).select("geo_id", "geometry")
 
 
-def dissolve_to_parent(small_areas: DataFrame, directory: DataFrame, level: str = "msoa",
-                       tile: float | None = 20000.0) -> DataFrame:
+def _members(small_areas: DataFrame, directory: DataFrame, level: str) -> DataFrame:
+    """Repaired small areas under each parent that the directory gives them: (geo_id, geometry)."""
+    pairs = child_parent_pairs(directory, "lsoa11cd", {"msoa": "msoa11cd", "lad": "ladcd"}[level])
+    return small_areas.join(pairs, small_areas["geo_id"] == pairs["_child"]).select(F.col("_parent").alias("geo_id"), "geometry")
+
+
+def dissolve_to_parent(small_areas: DataFrame, directory: DataFrame, level: str = "msoa", tile: float = 20000.0) -> DataFrame:
     """Parent outlines as unions of their repaired small areas (planar, grid CRS)."""
-    parent = {"msoa": "msoa11cd", "lad": "ladcd"}[level]
-    pairs = child_parent_pairs(directory, "lsoa11cd", parent)
-    mapped = small_areas.join(pairs, small_areas["geo_id"] == pairs["_child"]).select(
-        F.col("_parent").alias("geo_id"), "geometry")
-    merged = repaired_shapes(dissolve(mapped, ["geo_id"], tile=tile))
-    return merged.select(F.lit(level).alias("level"), "geo_id", "geometry", F.col("area").alias("area_m2"))
+    whole = dissolve(_members(small_areas, directory, level), ["geo_id"], tile)
+    return whole.select(F.lit(level).alias("level"), "geo_id", "geometry", planar_area(F.col("geometry")).alias("area_m2"))
+
+
+def dissolve_validity(small_areas: DataFrame, directory: DataFrame, level: str = "msoa", tile: float = 20000.0) -> DataFrame:
+    """Whether each dissolved outline is valid and agrees with its members.
+
+    (level, geo_id, members, members_area_m2, area_m2, overlap_m2, valid).  The overlap is measured on the
+    members: ground under k of them counts k - 1 times.  For a right dissolve, area_m2 + overlap_m2 =
+    members_area_m2.
+    """
+    members = written(_members(small_areas, directory, level), "dissolve_members")
+    edges = written(coverage_edges(members, ["geo_id"], tile), "coverage_edges")
+    sizes = members.groupBy("geo_id").agg(F.count(F.lit(1)).alias("members"), F.sum(planar_area(F.col("geometry"))).alias("members_area_m2"))
+    overlaps = edges.groupBy("geo_id").agg(covered_area(lambda depth: F.greatest(depth - 1, F.lit(0))).alias("overlap_m2"))
+
+    def check(batch: pa.RecordBatch) -> dict:
+        return {"geo_id": batch.column("geo_id"), "area_m2": batch.column("area_m2"),
+                "valid": pa.array([G.is_valid(g) for g in geoms_from_arrow(batch.column("geometry"))], pa.bool_())}
+
+    whole = outlines(edges, ["geo_id"], tile).withColumn("area_m2", planar_area(F.col("geometry")))
+    checked = map_batches(whole, check, "geo_id string, area_m2 double, valid boolean")
+    return checked.join(sizes, "geo_id").join(overlaps, "geo_id").select(
+        F.lit(level).alias("level"), "geo_id", "members", "members_area_m2", "area_m2", "overlap_m2", "valid")
 
 
 # ---------------------------------------------------------------------------- regions

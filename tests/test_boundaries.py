@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arealink.operators import geometry as G
+from arealink.operators import spatial as S
 from arealink.plans import boundaries as B
 from arealink.sources.tables import read_table
 
@@ -118,3 +119,54 @@ def test_regions_hold_the_centres_of_small_areas(spark, scratch):
     places = spark.createDataFrame([(1, 1.0, 1.0), (2, 0.5, 1.0), (3, 50.0, 50.0)], "ga_location_id long, longitude double, latitude double")
     got = sorted((r["ga_location_id"], r["region_code"]) for r in location_regions(places, regions).na.fill("").collect())
     assert got == [(1, "M"), (1, "W"), (2, "W"), (3, "")]
+
+
+def test_outlines_over_many_tiles_equal_one_union(spark):
+    """Made-up overlapping shapes with corners, edges and holes on and across tile borders."""
+    rng = np.random.default_rng(4)
+    shapes = {"A": [], "B": []}
+    for i in range(60):
+        x, y = rng.integers(-6, 7, 2)
+        w, h = rng.integers(1, 7, 2) / rng.choice([1, 2, 3])
+        corners = np.array([(x, y), (x + w, y), (x + w, y + h), (x, y + h)], float)
+        if i % 3 == 0:
+            corners += rng.uniform(-0.3, 0.3, (4, 2))
+        shapes["AB"[i % 2]].append(G.repair([[G.close_ring(corners)]]))
+    holed = G.repair([[np.array([(10, 0), (30, 0), (30, 9), (10, 9), (10, 0.0)]), np.array([(12, 1), (28, 1), (28, 8), (12, 8), (12, 1.0)])]])
+    shapes["A"].append(holed)
+    rows = [(k, [[ring(*r) for r in part] for part in g]) for k, gs in shapes.items() for g in gs]
+    df = spark.createDataFrame(rows, f"k string, geometry {GEOM}").repartition(4)
+    edges = S.coverage_edges(df, ["k"], tile=3.0)
+    got = {r["k"]: (G.from_nested(r["geometry"]), r["area"]) for r in S.outlines(edges, ["k"], 3.0).withColumn("area", S.planar_area(F.col("geometry"))).collect()}
+    depth = {r["k"]: r["twice"] for r in edges.groupBy("k").agg(S.covered_area(lambda d: F.greatest(d - 1, F.lit(0))).alias("twice")).collect()}
+    for k, gs in shapes.items():
+        whole = G.union(gs)
+        assert got[k][1] == pytest.approx(G.area(whole)) == pytest.approx(G.area(got[k][0]))
+        assert G.edges_area(G.intersection(got[k][0], whole, polygons=False)[0]) == pytest.approx(G.area(whole))
+        assert len(got[k][0]) == len(whole) and sum(map(len, got[k][0])) == sum(map(len, whole))
+        assert depth[k] == pytest.approx(sum(map(G.area, gs)) - G.area(whole))
+        assert G.is_valid(got[k][0])
+
+
+def test_planted_overlap_is_measured(spark):
+    """Three made-up squares of one parent, of which two share a strip of 0.5 by 4 and all three a corner."""
+    areas = spark.createDataFrame([("E1", [[square(0, 0, 4, 4)]]), ("E2", [[square(3.5, 0, 8, 4)]]), ("E3", [[square(3.5, 3, 4, 5)]]), ("E9", [[square(0, 0, 1, 1)]])],
+                                  f"geo_id string, geometry {GEOM}")
+    directory = spark.createDataFrame([("E1", "M1"), ("E2", "M1"), ("E3", "M1"), ("E1", "M1"), (None, "M1")], "lsoa11cd string, msoa11cd string")
+    row, = B.dissolve_validity(areas, directory, "msoa", tile=2.5).collect()
+    assert (row["geo_id"], row["members"], row["valid"]) == ("M1", 3, True)
+    assert (row["members_area_m2"], row["area_m2"], row["overlap_m2"]) == pytest.approx((35, 32.5, 2.5))
+
+
+@pytest.mark.parametrize("valid, parts", [
+    (True, [[[(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)], [(1, 1), (1, 2), (2, 2), (2, 1), (1, 1)]], [[(4, 4), (5, 4), (5, 5), (4, 4)]]]),
+    (False, [[[(0, 0), (4, 0), (4, 4), (0, 4)]]]),
+    (False, [[[(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)]]]),
+    (False, [[[(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)]], [[(3, 3), (6, 3), (6, 6), (3, 6), (3, 3)]]]),
+    (False, [[[(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)], [(5, 5), (6, 5), (6, 6), (5, 5)]]]),
+    (False, [[[(0, 0), (4, 0), (4, 4), (4, 6), (4, 4), (0, 4), (0, 0)]]]),
+    (False, [[[(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)]], [[(4, 0), (6, 0), (6, 4), (4, 4), (4, 0)]]]),
+])
+def test_validity_of_outlines(valid, parts):
+    """Touching at points is fine; open, crossing, spiked and overlapping rings are not."""
+    assert G.is_valid([[np.array(r, float) for r in part] for part in parts]) is valid
