@@ -4,12 +4,13 @@ Geometry columns are ``array<array<array<struct<x, y>>>>`` (parts, rings,
 vertices).  Spark does the planning work:
 
 * bounding boxes are JVM expressions over the nested arrays;
-* candidate pairs come from an equi-join on grid tiles, never a cartesian
-  product; a polygon pair is emitted only in the tile holding the lower-left
-  corner of the two boxes' overlap, so no de-duplication shuffle is needed;
-* exact tests and polygon booleans run in ``mapInArrow`` on Arrow batches,
-  converting nested arrays to NumPy through their offsets (no per-vertex
-  Python objects), so a batch is bounded in memory whatever the table size.
+* what may meet comes together by grid tile, never in a cartesian product:
+  points and polygons as the two sides of a tile, polygon pairs as boxes whose
+  geometries follow only for pairs that remain;
+* large unions are worked out tile by tile, where borders between neighbours
+  vanish, so that only outlines are ever gathered;
+* exact tests and polygon booleans run on Arrow data, converting nested arrays
+  to NumPy through their offsets (no per-vertex Python objects).
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arealink.operators import geometry as G
-from arealink.session import ship_package
+from arealink.session import ship_package, written
 
 GEOMETRY_TYPE = "array<array<array<struct<x:double,y:double>>>>"
 
@@ -223,26 +224,26 @@ def prepare_geometry(g, crs, tolerance: float | None = None, reproject: bool = T
 
 # ---------------------------------------------------------------------------- point in polygon
 
-def _contains_batch(batch: pa.RecordBatch) -> dict:
-    """Strict containment for (point, polygon) rows, one vectorised test per polygon."""
-    keys = batch.column("_poly_key").to_pylist()
-    xs = batch.column("_px").to_numpy(zero_copy_only=False)
-    ys = batch.column("_py").to_numpy(zero_copy_only=False)
-    geom_col = batch.column("geometry")
-    rows_of: dict = {}
-    for i, k in enumerate(keys):
-        rows_of.setdefault(k, []).append(i)
-    hit = np.zeros(len(keys), dtype=bool)
-    for idx in rows_of.values():
-        g = geoms_from_arrow(geom_col.slice(idx[0], 1))[0]
-        if not g:
-            continue
-        segs = G.ring_segments(G.all_rings(g))
-        sel = np.asarray(idx)
-        pts = np.stack([xs[sel], ys[sel]], axis=1)
-        hit[sel] = G.crossing_parity(pts, segs) & ~G.on_boundary(pts, segs)
-    return {"_pt_key": batch.column("_pt_key"), "_poly_key": batch.column("_poly_key"),
-            "_hit": pa.array(hit)}
+#: Points of one tile that a task tests at once.
+CROWD = 50_000
+#: Bound on the crowded tiles, which are broadcast.
+MOST_CROWDED = 100_000
+
+
+def _points_within(keys: tuple[str, str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Which polygons hold which points strictly, for the points and polygons of one tile."""
+    def run(points: pa.Table, polygons: pa.Table) -> pa.Table:
+        at = np.stack([points["_px"].to_numpy(), points["_py"].to_numpy()], axis=1)
+        point, polygon = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i, shape in enumerate(geoms_from_arrow(polygons["geometry"])) if len(at) else ():
+            x0, y0, x1, y1 = G.bbox(shape)
+            near = np.flatnonzero((at[:, 0] > x0) & (at[:, 0] < x1) & (at[:, 1] > y0) & (at[:, 1] < y1))
+            inside = near[G.contains_strictly(shape, at[near])]
+            point.append(inside)
+            polygon.append(np.full(len(inside), i))
+        return pa.table({keys[0]: points["_point"].take(pa.array(np.concatenate(point))), keys[1]: polygons["_polygon"].take(pa.array(np.concatenate(polygon)))})
+
+    return run
 
 
 def points_in_polygons(points: DataFrame, point_key: str, x: str, y: str,
@@ -250,27 +251,28 @@ def points_in_polygons(points: DataFrame, point_key: str, x: str, y: str,
                        cell: float | None = None) -> DataFrame:
     """Pairs (point_key, poly_key) where the polygon's interior holds the point.
 
-    Polygons must be valid (repaired).  Boundary points are not inside.  The
-    candidate search is an equi-join of each point's grid tile with the tiles
-    each polygon box covers.
+    Polygons must be valid (repaired).  Boundary points are not inside.  Points and polygons meet by
+    grid tile; a polygon is sent to a tile once, not with every point.  The points of a crowded tile are
+    dealt over several tasks, and the tile's polygons go to each of them.
     """
-    polys = with_bbox(polygons.select(F.col(poly_key).alias("_poly_key"), F.col(geometry).alias("geometry")), "geometry")
-    polys = polys.where(F.col("xmin").isNotNull())
+    polys = with_bbox(polygons.select(F.col(poly_key).alias("_polygon"), F.col(geometry).alias("geometry"))).where("xmin is not null")
+    polys = written(polys, "polygons")
     if cell is None:
         cell = default_cell_size(polys)
-    tiles = polys.select("_poly_key", "geometry", "xmin", "ymin", "xmax", "ymax",
-                         F.inline(_tiles("", cell)))
-    pts = points.select(F.col(point_key).alias("_pt_key"), F.col(x).cast("double").alias("_px"),
+    pts = points.select(F.col(point_key).alias("_point"), F.col(x).cast("double").alias("_px"),
                         F.col(y).cast("double").alias("_py")).where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
     pts = pts.withColumns({"tx": F.floor(F.col("_px") / cell), "ty": F.floor(F.col("_py") / cell)})
-    cand = pts.join(tiles, ["tx", "ty"]).where(
-        (F.col("_px") > F.col("xmin")) & (F.col("_px") < F.col("xmax"))
-        & (F.col("_py") > F.col("ymin")) & (F.col("_py") < F.col("ymax")))
-    cand = cand.select("_pt_key", "_poly_key", "_px", "_py", "geometry")
-    pk = cand.schema["_pt_key"].dataType.simpleString()
-    gk = cand.schema["_poly_key"].dataType.simpleString()
-    tested = map_batches(cand, _contains_batch, f"_pt_key {pk}, _poly_key {gk}, _hit boolean")
-    return tested.where("_hit").select(F.col("_pt_key").alias(point_key), F.col("_poly_key").alias(poly_key))
+    counts = written(pts.groupBy("tx", "ty").agg(F.count(F.lit(1)).alias("n")), "tile_counts")
+    crowd = max(CROWD, (counts.agg(F.sum("n")).first()[0] or 0) // MOST_CROWDED)
+    shares = F.broadcast(counts.where(F.col("n") > crowd).select("tx", "ty", F.ceil(F.col("n") / crowd).alias("shares")))
+    own = F.coalesce("shares", F.lit(1))
+    pts = pts.join(shares, ["tx", "ty"], "left").withColumn("share", F.pmod(F.xxhash64("_point"), own))
+    tiles = polys.select("_polygon", "geometry", F.inline(_tiles("", cell))).join(shares, ["tx", "ty"], "left").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), own - 1)))
+    place = ["tx", "ty", "share"]
+    schema = ", ".join(f"`{k}` {df.schema[c].dataType.simpleString()}" for k, df, c in ((point_key, pts, "_point"), (poly_key, tiles, "_polygon")))
+    ship_package(points.sparkSession)
+    return (pts.select(*place, "_point", "_px", "_py").groupBy(*place).cogroup(tiles.select(*place, "_polygon", "geometry").groupBy(*place))
+            .applyInArrow(_points_within((point_key, poly_key)), schema))
 
 
 # ---------------------------------------------------------------------------- polygon pairs
@@ -279,25 +281,26 @@ def polygon_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: s
                   cell: float | None = None) -> DataFrame:
     """Pairs of rows whose geometry boxes overlap: (left_key, l_geometry, right_key, r_geometry).
 
-    Each pair is emitted once, in the tile holding the lower-left corner of
-    the boxes' overlap.
+    Keys must be unique.  Only boxes and keys are dealt over grid tiles; each pair is found once, in the
+    tile holding the lower-left corner of the boxes' overlap, and then gets its geometries.
     """
-    lb = with_bbox(left.select(F.col(left_key).alias("_lk"), F.col("geometry").alias("l_geometry")), "l_geometry", "l_")
-    rb = with_bbox(right.select(F.col(right_key).alias("_rk"), F.col("geometry").alias("r_geometry")), "r_geometry", "r_")
-    lb = lb.where(F.col("l_xmin").isNotNull())
-    rb = rb.where(F.col("r_xmin").isNotNull())
+    sides = []
+    for df, key, own, prefix in ((left, left_key, "_lk", "l_"), (right, right_key, "_rk", "r_")):
+        shapes = with_bbox(df.select(F.col(key).alias(own), F.col("geometry").alias(f"{prefix}geometry")), f"{prefix}geometry", prefix)
+        sides.append(written(shapes.where(F.col(f"{prefix}xmin").isNotNull()), "boxed_shapes"))
+    lb, rb = sides
     if cell is None:
         cell = max(default_cell_size(lb, "l_"), default_cell_size(rb, "r_"))
-    lt = lb.select("*", F.inline(_tiles("l_", cell)))
-    rt = rb.select("*", F.inline(_tiles("r_", cell)))
-    j = lt.join(rt, ["tx", "ty"])
+    lt = lb.drop("l_geometry").select("*", F.inline(_tiles("l_", cell)))
+    rt = rb.drop("r_geometry").select("*", F.inline(_tiles("r_", cell)))
     ox = F.greatest("l_xmin", "r_xmin")
     oy = F.greatest("l_ymin", "r_ymin")
-    j = j.where(
+    pairs = lt.join(rt, ["tx", "ty"]).where(
         (F.col("l_xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("l_xmax"))
         & (F.col("l_ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("l_ymax"))
-        & (F.floor(ox / cell) == F.col("tx")) & (F.floor(oy / cell) == F.col("ty")))
-    return j.select(F.col("_lk").alias(left_key), "l_geometry", F.col("_rk").alias(right_key), "r_geometry")
+        & (F.floor(ox / cell) == F.col("tx")) & (F.floor(oy / cell) == F.col("ty"))).select("_lk", "_rk")
+    both = pairs.join(rb.select("_rk", "r_geometry"), "_rk").join(lb.select("_lk", "l_geometry"), "_lk")
+    return both.select(F.col("_lk").alias(left_key), "l_geometry", F.col("_rk").alias(right_key), "r_geometry")
 
 
 def _intersection_area_batch(equal_area: bool):
@@ -335,13 +338,19 @@ def intersection_areas(left: DataFrame, left_key: str, right: DataFrame, right_k
     return out.where("area > 0").select(F.col("_lk").alias(left_key), F.col("_rk").alias(right_key), "area")
 
 
+def mask_pieces(mask: DataFrame, most: int = 400) -> DataFrame:
+    """A mask of valid geometries cut into numbered pieces of at most ``most`` vertices: (piece, geometry)."""
+    pieces = subdivided(mask.select("geometry"), most)
+    return written(pieces.select(F.monotonically_increasing_id().alias("piece"), "geometry"), "mask_pieces")
+
+
 def clip_to_mask(df: DataFrame, keys: list[str], mask: DataFrame) -> DataFrame:
     """What of each geometry lies in the mask: (keys, geometry); rows outside it are dropped.
 
-    ``mask`` has any number of valid geometries, best ``subdivided``.  Each row is cut by the
-    pieces its box meets, and what is left is merged again per row, which ``keys`` tell apart.
+    ``mask`` is what ``mask_pieces`` gives.  Each row is cut by the pieces its box meets, and what is
+    left is merged again per row, which ``keys`` tell apart.
     """
-    pairs = polygon_pairs(df.select(F.struct(*keys).alias("_row"), "geometry"), "_row", mask.select(F.lit(0).alias("_piece"), "geometry"), "_piece")
+    pairs = polygon_pairs(df.select(F.struct(*keys).alias("_row"), "geometry"), "_row", mask, "piece")
     src = pairs.select("_row.*", F.col("l_geometry").alias("geometry"), "r_geometry")
 
     def run(batch: pa.RecordBatch) -> dict:

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from arealink.functions.text import postcode_area, postcode_sector
 from arealink.operators.projection import with_wgs84
-from arealink.operators.spatial import clip_to_mask, intersection_areas, points_in_polygons, subdivided, with_bbox
+from arealink.operators.spatial import clip_to_mask, intersection_areas, mask_pieces, points_in_polygons, with_bbox
 from arealink.operators.voronoi import voronoi_cells
 from arealink.plans.boundaries import assign_points_to_regions, tv_regions
 from arealink.plans.census import RESIDENTS, apportion
 from arealink.plans.traffic import DEFAULT_FROM, DEFAULT_TO, main_view_traffic, once_per_row
-from arealink.session import written
 
 
 # ---------------------------------------------------------------------------- postcodes
@@ -97,12 +96,12 @@ def location_catchments(locations: DataFrame, coast: DataFrame, path: str | None
     site lies inside the coast; an offshore site leaves one unlabelled row.
     Columns: ga_location_id, city, geometry, x, y (the site).
     """
-    pieces = written(subdivided(coast.select("geometry")), "coast_pieces")
+    pieces = mask_pieces(coast)
     sites = locations.select(F.col("longitude").alias("x"), F.col("latitude").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
     cells = _clipped_cells(sites, pieces)
     places = sites.select(F.struct("x", "y").alias("site"), "x", "y")
-    inside = points_in_polygons(places, "site", "x", "y", pieces.select(F.monotonically_increasing_id().alias("piece"), "geometry"), "piece")
+    inside = points_in_polygons(places, "site", "x", "y", pieces, "piece")
     onshore = inside.select("site.*", F.lit(True).alias("onshore")).distinct()
     labels = locations.select("ga_location_id", "city", F.col("longitude").alias("x"), F.col("latitude").alias("y"))
     labelled = cells.join(onshore, ["x", "y"], "left").join(
@@ -149,7 +148,7 @@ def area_crosswalk(catchments: DataFrame, zones: DataFrame, path: str | None = N
 
 def postcode_sector_polygons(centroids: DataFrame, land: DataFrame, path: str | None = None) -> DataFrame:
     """Voronoi cells of sector centres clipped to the land, a row for each sector."""
-    pieces = written(subdivided(land.select("geometry")), "land_pieces")
+    pieces = mask_pieces(land)
     sites = centroids.select(F.col("longitude").alias("x"), F.col("latitude").alias("y")).distinct()
     labelled = _clipped_cells(sites, pieces).join(centroids.select("post_sector", F.col("longitude").alias("x"), F.col("latitude").alias("y")),
                           ["x", "y"])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from arealink.operators import geometry as G
 from arealink.operators.projection import osgb_to_wgs84
-from arealink.operators.spatial import clip_to_mask, intersection_areas, points_in_polygons, repaired_shapes, subdivided
+from arealink.operators import spatial
+from arealink.operators.spatial import clip_to_mask, intersection_areas, mask_pieces, points_in_polygons, repaired_shapes
 from arealink.operators.voronoi import voronoi_cells
 
 
@@ -84,6 +85,19 @@ def test_points_in_polygons_excludes_holes_and_boundaries(spark):
     assert got == {"in"}
 
 
+def test_a_crowded_tile_is_dealt_over_tasks(spark, monkeypatch):
+    """Nine tenths of the made-up points lie in one tile, many at one place; every hit is still found once."""
+    monkeypatch.setattr(spatial, "CROWD", 7)
+    rng = np.random.default_rng(3)
+    at = np.vstack([rng.uniform(0, 1, (90, 2)), np.full((90, 2), 0.5), rng.uniform(-3, 6, (20, 2))])
+    polygons = {"A": [[sq(0.2, 0.2, 0.8, 0.9)]], "B": [[sq(0, 0, 5, 5), sq(0.45, 0.45, 0.6, 0.6)]], "C": [[sq(-3, -3, 0.4, 0.4)]]}
+    points = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(at)] + [(999, None, 1.0)], "k long, x double, y double").repartition(3)
+    shapes = spark.createDataFrame([(name, nested(g)) for name, g in polygons.items()] + [("N", None)], "id string, geometry array<array<array<struct<x:double,y:double>>>>")
+    got = sorted(map(tuple, points_in_polygons(points, "k", "x", "y", shapes, "id", cell=1.0).collect()))
+    want = sorted((i, name) for name, g in polygons.items() for i in np.flatnonzero(G.contains_strictly(g, at)).tolist())
+    assert got == want and len(want) > 100
+
+
 def test_repaired_shapes_measure_area_and_centre(spark):
     polys = spark.createDataFrame([("Z", nested([[sq(0, 0, 4, 4), sq(1, 1, 2, 2)]])), ("N", None)],
                                   "id string, geometry array<array<array<struct<x:double,y:double>>>>")
@@ -133,7 +147,7 @@ def test_clipped_cells_cover_a_concave_mask_and_union_back(spark):
     pts = rng.uniform(5, 95, size=(80, 2))
     sites = spark.createDataFrame([tuple(map(float, p)) for p in pts], "x double, y double")
     outline = spark.createDataFrame([(nested(mask),)], "geometry array<array<array<struct<x:double,y:double>>>>")
-    pieces = subdivided(outline, most=40)
+    pieces = mask_pieces(outline, most=40)
     assert pieces.count() > 8
     assert max(sum(len(r) for part in p["geometry"] for r in part) for p in pieces.collect()) <= 40
     cells = clip_to_mask(voronoi_cells(sites, (-5.0, -5.0, 105.0, 105.0)), ["x", "y"], pieces).collect()
