@@ -462,6 +462,33 @@ def catchment_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.catchment_segment_mix(facts, S.segment_areas(facts), _area_crosswalk(spark, data_dir))
 
 
+def segment_traffic_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    from arealink.plans import segments as S
+    sessions, catalogue = _traffic(spark, data_dir)
+    mix = written(catchment_segment_mix(spark, data_dir), "catchment_segment_mix")
+    return S.segment_traffic_index(K.location_sessions(sessions, catalogue, _locations(spark, data_dir)), mix)
+
+
+def postcode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    return S.postcode_segments(read_table(spark, data_dir, "postcode_directory"), label_segments(spark, data_dir),
+                               _region_lookup(spark, data_dir), run_dir(spark, "postcode_segments"))
+
+
+def census_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of both censuses from the source files to the catchments."""
+    from arealink.plans import catchments as K
+    lines, dictionary, directory = _census_inputs(spark, data_dir)
+    crosswalk = area_crosswalk(spark, data_dir)
+    clean = C.census_dictionary(dictionary)
+    totals = [
+        C.control_totals(C.long_facts(lines, clean, str(vintage)), directory, facts, K.apportion_counts(facts, crosswalk), vintage)
+        for vintage, facts in ((2011, C.harmonize_census(lines, dictionary, directory)), (2021, C.harmonize_census_2021(lines, dictionary, directory)))
+    ]
+    return totals[0].unionByName(totals[1])
+
+
 # ----------------------------------------------------------------------------- publishing
 
 def published_place(spark: SparkSession) -> str:

@@ -185,6 +185,12 @@ def _match_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return rows.join(keys, (rows["city"] == keys["_c"]) & (rows["latitude"] == keys["_la"]) & (rows["longitude"] == keys["_lo"]))
 
 
+def location_sessions(sessions: DataFrame, catalogue: DataFrame, locations: DataFrame) -> DataFrame:
+    """UK sessions of the main views per view and location: (view_id, ga_location_id, sessions)."""
+    rows = _match_locations(main_view_rows(sessions, catalogue), locations)
+    return rows.groupBy("view_id", "ga_location_id").agg(F.sum("sessions").alias("sessions"))
+
+
 def traffic_by_region(sessions: DataFrame, catalogue: DataFrame, locations: DataFrame,
                       regions: DataFrame) -> DataFrame:
     """UK main-view sessions per view and broadcast region of the location.
@@ -192,8 +198,7 @@ def traffic_by_region(sessions: DataFrame, catalogue: DataFrame, locations: Data
     Sessions are first summed per (view, location) - a partial aggregate - and
     only then spread over the location's regions.
     """
-    rows = _match_locations(main_view_rows(sessions, catalogue), locations)
-    per_loc = rows.groupBy("view_id", "ga_location_id").agg(F.sum("sessions").alias("sessions"))
+    per_loc = location_sessions(sessions, catalogue, locations)
     return per_loc.join(regions, "ga_location_id").groupBy("view_id", "region_code").agg(
         F.sum("sessions").alias("sessions"))
 

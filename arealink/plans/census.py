@@ -325,6 +325,26 @@ def harmonize_census_2021(lines: DataFrame, dictionary: DataFrame, directory: Da
     return harmonize(merged, variable_order(d), wide_path)
 
 
+def control_totals(facts: DataFrame, directory: DataFrame, small_areas: DataFrame, catchments: DataFrame, vintage: int) -> DataFrame:
+    """Every variable's total at each stage, and what is lost where output areas become small areas.
+
+    ``facts`` are the vintage's ``long_facts``, the others its harmonised and its apportioned rows.
+    (vintage, name, source_total, small_area_total, catchment_total, dropped_areas, dropped_total): an
+    output area is dropped if the directory gives it no small area.
+    """
+    known = child_parent_pairs(directory, "oa11cd", "lsoa11cd").select("_child", F.lit(True).alias("_known")).distinct()
+    output_area = F.lit(True) if vintage == 2021 else F.col("path").startswith(SCOTLAND_PREFIX)
+    rows = facts.join(known, facts["geo_id"] == known["_child"], "left").withColumn("_dropped", output_area & F.isnull("_known"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    # A struct around the id lets a missing one count as an area of its own.
+    source = rows.groupBy("name").agg(
+        total("value").alias("source_total"), F.count_distinct(F.when(F.col("_dropped"), F.struct("geo_id"))).alias("dropped_areas"),
+        total(F.when(F.col("_dropped"), F.col("value"))).alias("dropped_total"))
+    later = [df.groupBy("name").agg(total("value").alias(column)) for df, column in ((small_areas, "small_area_total"), (catchments, "catchment_total"))]
+    out = source.join(later[0], "name", "left").join(later[1], "name", "left").na.fill(0.0, ["small_area_total", "catchment_total"])
+    return out.select(F.lit(vintage).alias("vintage"), "name", "source_total", "small_area_total", "catchment_total", "dropped_areas", "dropped_total")
+
+
 def census_change(facts_2011: DataFrame, facts_2021: DataFrame) -> DataFrame:
     """2011 and 2021 values side by side for (area, variable) pairs present in both."""
     a = facts_2011.select("geo_id", "name", F.col("value").alias("value_2011"))

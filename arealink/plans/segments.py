@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealink.operators.tables import classify, quantile_breaks
+from arealink.operators.tables import classify, quantile_breaks, share_of_group
 from arealink.plans.census import RESIDENTS, child_parent_pairs
 
 DEFAULT_K = 12
@@ -186,3 +186,36 @@ def catchment_segment_mix(facts: DataFrame, segments: DataFrame, crosswalk: Data
     tot = per.groupBy("ga_location_id").agg(F.sum("residents").alias("_t"))
     return per.join(tot, "ga_location_id").select(
         "ga_location_id", "cluster", "residents", F.try_divide(F.col("residents"), F.col("_t")).alias("share"))
+
+
+def segment_traffic_index(sessions: DataFrame, mix: DataFrame) -> DataFrame:
+    """Which segments each view draws its visitors from, 100 meaning as many as their residents suggest.
+
+    ``sessions`` has view_id, ga_location_id and sessions; ``mix`` is ``catchment_segment_mix``.  A location's
+    sessions are split by its residents' segments; locations whose split is unknown are left out.
+    (view_id, cluster, sessions, sessions_share, residents_share, index).
+    """
+    split = sessions.join(mix.where("share is not null"), "ga_location_id").groupBy("view_id", "cluster").agg(
+        F.sum(F.col("sessions") * F.col("share")).alias("sessions"))
+    residents = mix.groupBy(F.lit("all").alias("_everyone"), "cluster").agg(F.sum("residents").alias("_residents"))
+    typical = share_of_group(residents, ["_everyone"], "_residents", "residents_share").select("cluster", "residents_share")
+    shared = share_of_group(split, ["view_id"], "sessions", "sessions_share").join(typical, "cluster")
+    return shared.select("view_id", "cluster", "sessions", "sessions_share", "residents_share",
+                         (100 * F.try_divide("sessions_share", F.col("residents_share"))).alias("index"))
+
+
+def postcode_segments(directory: DataFrame, segments: DataFrame, regions: DataFrame, path: str | None = None) -> DataFrame:
+    """Segment and broadcast region of every postcode, for coding files of addresses.
+
+    ``segments`` is a named segmentation, ``regions`` the region lookup of small areas.  Every postcode of
+    the directory is there, also terminated ones and those without an area; one whose area lies in
+    several regions has a row for each.
+    """
+    named = segments.select(F.col("geo_id").alias("lsoa11cd"), "cluster", "cluster_name")
+    placed = regions.select(F.col("geo_id").alias("lsoa11cd"), "region_code", "region_name")
+    out = (directory.select("pcd7", F.isnull("doterm").alias("live"), "lsoa11cd").join(named, "lsoa11cd", "left").join(placed, "lsoa11cd", "left")
+           .select("pcd7", "live", "lsoa11cd", "cluster", "cluster_name", "region_code", "region_name"))
+    if path:
+        out.write.mode("overwrite").parquet(path)
+        out = out.sparkSession.read.parquet(path)
+    return out

@@ -186,3 +186,17 @@ def test_2021_output_areas_roll_up_and_compare_with_2011(spark, scratch):
     assert spark.read.parquet(f"{scratch}/wide").columns == ["geo_id", "males", "females"]
     earlier = spark.createDataFrame([("E01000001", "males", 10.0), ("E01000009", "males", 1.0), ("E01000001", "other", 1.0)], "geo_id string, name string, value double")
     assert [tuple(r) for r in C.census_change(earlier, facts).collect()] == [("E01000001", "males", 10.0, 12.0, 2.0)]
+
+
+def test_control_totals_show_what_each_step_loses(spark):
+    """Made up: one Scottish output area, and one without a code, have no small area; catchments miss a part."""
+    directory = spark.createDataFrame([("S1", "SA"), ("S2", "SA"), ("S3", None)], "oa11cd string, lsoa11cd string")
+    sc, ew = "2011/scotland/KS/x.csv", "2011/england_wales/x.csv"
+    facts = spark.createDataFrame([(sc, "S1", "n", 5.0), (sc, "S2", "n", 7.0), (sc, "S3", "n", 2.0), (sc, None, "n", 1.0), (sc, "S3", "m", None), (ew, "E1", "n", 10.0), (ew, "E1", "m", 4.0)],
+                                  "path string, geo_id string, name string, value double")
+    small = C.roll_up(facts.where("path like '%scotland%'"), C.child_parent_pairs(directory, "oa11cd", "lsoa11cd")).union(facts.where("geo_id = 'E1'").select("geo_id", "name", "value"))
+    catchments = spark.createDataFrame([("n", 20.5)], "name string, value double")
+    got = {r["name"]: tuple(r) for r in C.control_totals(facts, directory, small, catchments, 2011).collect()}
+    assert got == {"n": (2011, "n", 25.0, 22.0, 20.5, 2, 3.0), "m": (2011, "m", 4.0, 4.0, 0.0, 1, 0.0)}
+    later = {r["name"]: r["dropped_areas"] for r in C.control_totals(facts, directory, small, catchments, 2021).collect()}
+    assert later == {"n": 3, "m": 2}

@@ -73,3 +73,24 @@ def test_incomplete_areas_get_null_cluster(spark):
     got = {r["geo_id"]: r["cluster"] for r in S.kmeans_segments(z, k=3).collect()}
     assert got["a0"] is None and all(got[f"a{i}"] is not None for i in range(1, 12))
     assert S.cluster_colours(12) == sorted(set(S.cluster_colours(12)), key=S.cluster_colours(12).index)
+
+
+def test_segment_traffic_index_splits_sessions_by_residents(spark):
+    """Made up: place 1 is half segment 1, place 2 all segment 2, place 3 has nobody to split by."""
+    mix = spark.createDataFrame([(1, 1, 50.0, 0.5), (1, 2, 50.0, 0.5), (2, 2, 300.0, 1.0), (3, 3, 0.0, None)], "ga_location_id long, cluster int, residents double, share double")
+    sessions = spark.createDataFrame([("v", 1, 20), ("v", 2, 30), ("v", 3, 99), ("w", 3, 5), ("z", 2, 0), ("z", 9, 7)], "view_id string, ga_location_id long, sessions long")
+    got = {(r["view_id"], r["cluster"]): tuple(r)[2:] for r in S.segment_traffic_index(sessions, mix).collect()}
+    assert got == {("v", 1): pytest.approx((10, 0.2, 0.125, 160)), ("v", 2): pytest.approx((40, 0.8, 0.875, 100 * 0.8 / 0.875)), ("z", 2): (0, None, 0.875, None)}
+
+
+def test_postcode_segments_keep_every_postcode(spark, scratch):
+    directory = spark.createDataFrame([("AA1 1AA", None, "E1"), ("AA1 1AB", 201001, "E1"), ("AA1 1AC", None, None), ("AA1 1AD", None, "E2"), ("AA1 1AE", None, "E9")],
+                                      "pcd7 string, doterm int, lsoa11cd string")
+    segments = spark.createDataFrame([("E1", 3, "Towns"), ("E2", None, None), (None, 4, "Nowhere")], "geo_id string, cluster int, cluster_name string")
+    regions = spark.createDataFrame([("E1", "R1", "North"), ("E1", "R2", "South"), ("E2", None, None), (None, "R9", "None")], "geo_id string, region_code string, region_name string")
+    got = {tuple(r) for r in S.postcode_segments(directory, segments, regions, f"{scratch}/lookup").collect()}
+    assert got == {
+        ("AA1 1AA", True, "E1", 3, "Towns", "R1", "North"), ("AA1 1AA", True, "E1", 3, "Towns", "R2", "South"),
+        ("AA1 1AB", False, "E1", 3, "Towns", "R1", "North"), ("AA1 1AB", False, "E1", 3, "Towns", "R2", "South"),
+        ("AA1 1AC", True, None, None, None, None, None), ("AA1 1AD", True, "E2", None, None, None, None), ("AA1 1AE", True, "E9", None, None, None, None)}
+    assert spark.read.parquet(f"{scratch}/lookup").count() == 7
