@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arealink.llm.tables import prepare_workers
+from arealink.llm.tables import free_name, prepare_workers
 from arealink.llm.words import text_slices, tidy
 
 #: Sample: this many labelled documents per language, up to this many letters of each.
@@ -153,12 +153,13 @@ def labelled_sample(labelled: DataFrame, lang_col: str = "lang", text_col: str =
 def identify_language(docs: DataFrame, samples: Mapping[str, list[str]], text_col: str = "text") -> DataFrame:
     """All rows and columns, plus ``lang_pred`` and ``score`` (0 to 1, the winner's share of belief).
 
+    A new column whose name is taken gets underscores in front (``free_name``).
     Whole texts are parsed.  A text that is null or has no letter is ``und`` with score 0, and so is
     every text if there is no sample.  Of equally cheap languages the first by code point wins.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Parser(samples) if samples else None)
-    docs = docs.drop("lang_pred", "score")
+    lang_col, score_col = free_name(docs, "lang_pred"), free_name(docs, "score")
     at = docs.columns.index(text_col)
 
     def judge(texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -178,7 +179,7 @@ def identify_language(docs: DataFrame, samples: Mapping[str, list[str]], text_co
                 part = batch.slice(a, b - a)
                 lang, score = judge(part.column(at))
                 yield pa.record_batch([*part.columns, pa.array(lang, pa.string()), pa.array(score, pa.float64())],
-                                      names=[*part.schema.names, "lang_pred", "score"])
+                                      names=[*part.schema.names, lang_col, score_col])
 
-    added = T.StructType().add("lang_pred", "string").add("score", "double")
+    added = T.StructType().add(lang_col, "string").add(score_col, "double")
     return docs.mapInArrow(tidy(predict), T.StructType([*docs.schema.fields, *added.fields]))

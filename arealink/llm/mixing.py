@@ -1,11 +1,10 @@
 """Mix sources to target weights by repeating documents.
 
 A source's repetition rate is its target over its size.  Each document is taken floor(rate) times,
-and once more with a probability equal to the fraction.  That last draw is seeded by a hash and
-drawn in order of size: a document gets its extra copy where the running sum of the fractions
-passes a whole number, starting from a hash of the source.  Every document has the right
-probability, and long and short ones get their share.  Of several such draws each source takes the
-one whose words come nearest to its target.
+and once more with a probability equal to the fraction.  That draw is seeded by a hash and made in
+order of size: a document gets its extra copy where the running sum of the fractions passes a whole
+number, starting from a hash of the source.  Every document so has exactly the right probability, and
+long and short ones get their share, which keeps a source nearer to its target than separate draws.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from arealink.operators.tables import dense_row_ids
 from arealink.session import written
 
 SEED = 11
-DRAWS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -70,27 +68,17 @@ def mixing_plan(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1,
     ranked = dense_row_ids(units, [F.col("source").asc_nulls_last(), F.col("size").desc(), F.xxhash64(F.lit(seed), "id"), F.col("id")], "row")
     joined = ranked.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    joined = joined.select("id", "source", "size", "source_size", "target", (F.col("row") - F.col("before")).alias("rank"),
-                           F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part"))
-
-    def copies(draw: Column) -> Column:
-        start = F.pmod(F.xxhash64(F.lit(seed), draw, "source"), F.lit(1 << 20)) / (1 << 20)
-        passed = F.floor(start + F.col("part") * F.col("rank")) - F.floor(start + F.col("part") * (F.col("rank") - 1))
-        return (F.col("whole") + passed).cast("int")
-
-    draws = joined.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1))))
-    missed = F.abs(F.sum(F.col("size") * copies(F.col("draw"))) - F.max("target"))
-    best = small(draws.groupBy(F.col("source").alias("_source"), "draw").agg(missed.alias("missed"))
-            .groupBy("_source").agg(F.min(F.struct("missed", "draw")).alias("best")).select("_source", F.col("best.draw").alias("draw")), "draws")
-    return (joined.join(best, F.col("source").eqNullSafe(F.col("_source")))
-            .select("id", "source", "size", "source_size", "target", copies(F.col("draw")).alias("copies")))
+    part, place = rate - F.floor(rate), F.col("row") - F.col("before")
+    start = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / (1 << 20)
+    extra = F.floor(start + part * place) - F.floor(start + part * (place - 1))
+    return joined.select("id", "source", "size", "source_size", "target", (F.floor(rate) + extra).cast("int").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source", **plan) -> DataFrame:
     """The mixed corpus: every row as often as ``mixing_plan`` takes its document, columns unchanged."""
-    copies = (mixing_plan(docs, size, id_col=id_col, source_col=source_col, **plan).where("copies > 0")
-              .select(F.xxhash64("id", "source").alias("_key"), F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))
-    keyed = docs.withColumn("_own_key", F.xxhash64(id_col, source_col))
-    taken = keyed.join(copies, (F.col("_own_key") == F.col("_key")) & same)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    copies = mixing_plan(docs, size, id_col=id_col, source_col=source_col, **plan).where("copies > 0").select("id", "source", "copies")
+    # The caller's columns travel as one, so that they may have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, source_col).alias("key"))
+    keyed = copies.select(F.xxhash64("id", "source").alias("key"), "id", "source", "copies")
+    same = F.col(f"row.{id_col}").eqNullSafe(F.col("id")) & F.col(f"row.{source_col}").eqNullSafe(F.col("source"))
+    return rows.join(keyed, "key").where(same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

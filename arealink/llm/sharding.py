@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealink.llm.tables import small
+from arealink.llm.tables import free_name, small
 from arealink.operators.tables import dense_row_ids
 
 SEED = 23
@@ -21,6 +21,7 @@ SEED = 23
 def shard_rows(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", source_col: str = "source", seed: int = SEED) -> DataFrame:
     """All rows and columns, plus ``shard`` (from 0) and ``slot`` (from 0 without gaps in a shard).
 
+    A new column whose name is taken gets underscores in front (``free_name``).
     Rows without a source form a source of their own.  Rows that repeat an id count each; ids
     should tell most rows apart, as the places of one id and source are handed out together.
     """
@@ -39,6 +40,9 @@ def shard_rows(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", source
     begin = F.ceil(F.col("_shard") * total / shards)
     places = (ordered.withColumn("_shard", shard)
               .groupBy("_key").agg(F.sort_array(F.collect_list(F.struct(F.col("_shard"), (F.col("_at") - begin).cast("long").alias("_slot")))).alias("_places")))
-    numbered = docs.withColumn("_key", key).withColumn("_nth", F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64(*docs.columns))))
+    # Rows of one id and source take its places in an order that their other columns decide.
+    plain = [f"`{f.name}`" for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    numbered = docs.select(F.struct("*").alias("row"), key.alias("_key"), F.xxhash64(*plain).alias("_tie"))
+    numbered = numbered.withColumn("_nth", F.row_number().over(Window.partitionBy("_key").orderBy("_tie")))
     placed = numbered.join(places, "_key").withColumn("_place", F.element_at("_places", F.col("_nth")))
-    return placed.select(*[F.col(f"`{c}`") for c in docs.columns], F.col("_place._shard").alias("shard"), F.col("_place._slot").alias("slot"))
+    return placed.select("row.*", F.col("_place._shard").alias(free_name(docs, "shard")), F.col("_place._slot").alias(free_name(docs, "slot")))

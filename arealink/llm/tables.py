@@ -28,6 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A name for a new column: as given, with underscores in front until no column has it."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = f"_{name}"
+    return name
+
+
 #: Bound on the rows that ``rows_of`` and ``small`` broadcast.
 SLOTS = 1 << 18
 

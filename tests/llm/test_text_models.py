@@ -30,7 +30,9 @@ def test_language_of_odd_texts(spark):
     rows = [(None, 1), ("", 2), ("12 + 3!", 3), ("der", 4), ("и" * 9, 5), ("der die das " * 20_000, 6)]
     docs = spark.createDataFrame(rows, "text string, score int")
     samples = {"de": ["der die das und nicht"], "en": ["the of and that not"]}
-    got = [r.lang_pred for r in identify_language(docs, samples).collect()]
+    named = identify_language(docs, samples)
+    assert [r.score for r in named.collect()] == [1, 2, 3, 4, 5, 6] and "_score" in named.columns
+    got = [r.lang_pred for r in named.collect()]
     assert got[:4] == ["und", "und", "und", "de"] and got[4] in samples and got[5] == "de"
     assert {r.lang_pred for r in identify_language(docs, {}).collect()} == {"und"}
 
