@@ -3,6 +3,9 @@
 Documents in a language that cannot be told go; of near-duplicates one stays; documents that hold
 benchmark questions go; sources are mixed to their target weights; the mix is dealt into shards.
 Each stage works on what the one before it kept and is written before the next one starts.
+
+Other columns of the documents pass through unchanged, whatever their names.  Documents without a text
+go in the first stage; rows that repeat an id are kept or dropped together where ids decide.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from arealink.llm.language_id import UNDETERMINED, identify_language, labelled_s
 from arealink.llm.mixing import mix_sources, word_count
 from arealink.llm.near_duplicates import near_duplicates
 from arealink.llm.sharding import shard_rows
-from arealink.llm.tables import read_table, rows_without
+from arealink.llm.tables import free_name, read_table, rows_without
 from arealink.session import written
 
 
@@ -24,8 +27,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     samples = labelled_sample(docs)
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = identify_language(docs, samples)
-    return named.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    lang = free_name(docs, "lang_pred")
+    return identify_language(docs, samples).where(F.col(lang) != UNDETERMINED).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
