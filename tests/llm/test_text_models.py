@@ -1,12 +1,17 @@
 """Language ID, URL filter, token counts and chat format on rows made up here."""
 
+import math
 import os
 import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from arealink.llm.chat_format import format_conversations, format_turns, parse, read_back
 from arealink.llm.language_id import identify_language, labelled_sample
 from arealink.llm.token_counts import PieceCounts, Vocabulary, count_tokens, load_vocabulary
-from arealink.llm.url_filter import filter_urls
+from arealink.llm.url_filter import ORDER, context_counts, filter_urls, url_text
 
 RULES = (("good.org/", "allow"), ("bad.org/", "block"), ("bad.org/fine/", "allow"))
 
@@ -50,6 +55,44 @@ def test_url_rules_and_model(spark):
     assert [(r.host, r.path) for r in got[404:]] == [("", ""), ("", ""), ("good.org", "")]
 
 
+def test_url_scores_match_plain_models(spark):
+    """Against models counted in Python on made-up URLs; numbers and queries count, and contexts grow with the URLs."""
+    rng = random.Random(4)
+    urls = [f"http://{rng.choice(['good', 'bad', 'new'])}.org/{rng.choice(['a', 'é', 'x/y'])}{rng.randrange(900)}?id={rng.randrange(50)}" for _ in range(300)]
+    urls += urls[:5] + ["http://new.org/p1?x=casino", "http://new.org/p7?id=3", "http://new.org/" + "ab" * 2_000, None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.score for r in filter_urls(pages, RULES).collect()}
+    text = lambda u: u.split("://")[1]
+    digest = spark.createDataFrame([(text(u),) for u in set(filter(None, urls))], "t string").select("t", F.xxhash64(F.unhex(F.md5("t"))).alias("h"))
+    held = {r.t for r in digest.collect() if r.h % 5 == 0}
+    counts = {"good": Counter(), "bad": Counter()}
+    for u in set(filter(None, urls)):
+        side = text(u).split(".")[0]
+        if side in counts and text(u) not in held:
+            padded = "\0" * ORDER + text(u)
+            counts[side].update((padded[i - n:i], padded[i]) for i in range(ORDER, len(padded)) for n in range(ORDER + 1))
+    seen = {side: {} for side in counts}
+    for side, pairs in counts.items():
+        for (context, letter), n in pairs.items():
+            seen[side].setdefault(context, {})[letter] = n
+
+    def likely(side, padded, i):
+        p = 1 / 256
+        for n in range(ORDER + 1):
+            after = seen[side].get(padded[i - n:i])
+            if after:
+                p = (after.get(padded[i], 0) + len(after) * p) / (sum(after.values()) + len(after))
+        return math.log(p)
+
+    for i, u in enumerate(urls):
+        padded = "\0" * ORDER + (text(u) if u else "")
+        want = [likely("good", padded, k) - likely("bad", padded, k) for k in range(ORDER, len(padded))]
+        assert got[i] == pytest.approx(sum(want) / max(len(want), 1), abs=1e-9)
+    assert got[305] != got[306]
+    judged = pages.where("url is not null").select(url_text(F.col("url")).alias("text"), F.lit(True).alias("good"))
+    assert context_counts(judged.limit(60)).count() * 2 < context_counts(judged).count()
+
+
 def test_url_filter_without_judged_urls(spark):
     got = filter_urls(spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string"), RULES).collect()
     assert [r.verdict for r in got] == ["allow"]
