@@ -374,6 +374,35 @@ def catchment_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _catchment_facts(spark, data_dir))
 
 
+def apportion_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    facts = _facts_2011(spark, data_dir)
+    return K.apportion_accuracy(_locations(spark, data_dir), K.apportion_counts(facts, _area_crosswalk(spark, data_dir)), facts,
+                                read_table(spark, data_dir, "postcode_directory"), postcode_latlon(spark, data_dir))
+
+
+def _location_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import catchments as K
+    sessions, catalogue = _traffic(spark, data_dir)
+    return written(K.location_sessions(sessions, catalogue, _locations(spark, data_dir)), "location_sessions")
+
+
+def area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import audience as A
+    return A.area_traffic(_location_sessions(spark, data_dir), area_crosswalk(spark, data_dir), _facts_2011(spark, data_dir))
+
+
+def traffic_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import audience as A
+    return A.traffic_drivers(_location_sessions(spark, data_dir), catchment_residents(spark, data_dir))
+
+
+def traffic_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import audience as A
+    mix = written(catchment_segment_mix(spark, data_dir), "catchment_segment_mix")
+    return A.traffic_potential(_location_sessions(spark, data_dir), mix, _locations(spark, data_dir))
+
+
 def facts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     from arealink.plans import catchments as K
     return K.facts_by_region(_facts_2011(spark, data_dir), _region_lookup(spark, data_dir))
@@ -439,6 +468,14 @@ def segment_areas_2021(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.segment_areas(facts, path=run_dir(spark, "clusters_lsoa_2021"))
 
 
+def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import segments as S
+    lines, dictionary, directory = _census_inputs(spark, data_dir)
+    facts = C.harmonize_census(lines, dictionary, directory)
+    later = C.harmonize_census_2021(lines, dictionary, directory)
+    return S.segment_drift(S.segment_areas(facts, path=run_dir(spark, "clusters_lsoa_2011")), facts, later)
+
+
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     from arealink.plans import segments as S
     return S.cluster_sizes(_segments_2011(spark, data_dir))

@@ -139,7 +139,7 @@ def default_cell_size(boxes: DataFrame, prefix: str = "") -> float:
     return max(float(m) * 2.0, float(top) / MAX_TILES_ACROSS, 1e-9)
 
 
-def _tiles(prefix: str, cell: float) -> Column:
+def box_tiles(prefix: str, cell: float) -> Column:
     """Array of (tx, ty) tiles covered by a box."""
     x0 = F.floor(F.col(f"{prefix}xmin") / cell)
     x1 = F.floor(F.col(f"{prefix}xmax") / cell)
@@ -267,7 +267,7 @@ def points_in_polygons(points: DataFrame, point_key: str, x: str, y: str,
     shares = F.broadcast(counts.where(F.col("n") > crowd).select("tx", "ty", F.ceil(F.col("n") / crowd).alias("shares")))
     own = F.coalesce("shares", F.lit(1))
     pts = pts.join(shares, ["tx", "ty"], "left").withColumn("share", F.pmod(F.xxhash64("_point"), own))
-    tiles = polys.select("_polygon", "geometry", F.inline(_tiles("", cell))).join(shares, ["tx", "ty"], "left").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), own - 1)))
+    tiles = polys.select("_polygon", "geometry", F.inline(box_tiles("", cell))).join(shares, ["tx", "ty"], "left").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), own - 1)))
     place = ["tx", "ty", "share"]
     schema = ", ".join(f"`{k}` {df.schema[c].dataType.simpleString()}" for k, df, c in ((point_key, pts, "_point"), (poly_key, tiles, "_polygon")))
     ship_package(points.sparkSession)
@@ -291,8 +291,8 @@ def polygon_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: s
     lb, rb = sides
     if cell is None:
         cell = max(default_cell_size(lb, "l_"), default_cell_size(rb, "r_"))
-    lt = lb.drop("l_geometry").select("*", F.inline(_tiles("l_", cell)))
-    rt = rb.drop("r_geometry").select("*", F.inline(_tiles("r_", cell)))
+    lt = lb.drop("l_geometry").select("*", F.inline(box_tiles("l_", cell)))
+    rt = rb.drop("r_geometry").select("*", F.inline(box_tiles("r_", cell)))
     ox = F.greatest("l_xmin", "r_xmin")
     oy = F.greatest("l_ymin", "r_ymin")
     pairs = lt.join(rt, ["tx", "ty"]).where(
@@ -392,7 +392,7 @@ def coverage_edges(df: DataFrame, keys: list[str], tile: float) -> DataFrame:
         return pa.table({**{k: table.column(k).take(first) for k in keys}, **dict(zip(("x1", "y1", "x2", "y2"), edges.T)), "left": left, "right": right})
 
     ship_package(df.sparkSession)
-    boxed = with_bbox(df.select(*keys, "geometry")).where("xmin is not null").select(*keys, "geometry", F.inline(_tiles("", tile)))
+    boxed = with_bbox(df.select(*keys, "geometry")).where("xmin is not null").select(*keys, "geometry", F.inline(box_tiles("", tile)))
     edge = "x1 double, y1 double, x2 double, y2 double, left long, right long"
     return boxed.groupBy(*keys, "tx", "ty").applyInArrow(run, f"{_key_schema(df, keys)}, {edge}")
 

@@ -16,11 +16,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealink.operators import geometry as G
-from arealink.operators.spatial import GEOMETRY_TYPE, geoms_to_arrow, map_batches
+from arealink.operators.spatial import GEOMETRY_TYPE, box_tiles, default_cell_size, geoms_to_arrow, map_batches, with_bbox
 from arealink.session import written
 
 
@@ -131,3 +131,28 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
     for d in done[1:]:
         out = out.unionByName(d)
     return out
+
+
+def nearest_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """The nearest of the (x, y) sites to each point, by planar distance: (point columns, site_x, site_y).
+
+    ``points`` has a unique ``point`` and its x and y.  Equally near sites give a row each.  A point lies in
+    its nearest site's Voronoi cell, so it meets only sites whose cell's box holds it, by grid tile.
+    """
+    both = points.select("x", "y").union(sites.select("x", "y"))
+    x0, y0, x1, y1 = both.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
+    if x0 is None:
+        x0 = y0 = x1 = y1 = 0.0
+    pad = max(x1 - x0, y1 - y0, 1e-6) * 0.01
+    cells = with_bbox(voronoi_cells(sites, (x0 - pad, y0 - pad, x1 + pad, y1 + pad))).where("xmin is not null")
+    # Corners are rounded: a little room keeps points on a border in the boxes on both sides.
+    room = pad * 1e-6
+    boxes = written(cells.select(F.col("x").alias("site_x"), F.col("y").alias("site_y"), (F.col("xmin") - room).alias("xmin"), (F.col("ymin") - room).alias("ymin"),
+                                 (F.col("xmax") + room).alias("xmax"), (F.col("ymax") + room).alias("ymax")), "cell_boxes")
+    side = default_cell_size(boxes)
+    placed = points.withColumns({"tx": F.floor(F.col("x") / side), "ty": F.floor(F.col("y") / side)})
+    near = placed.join(boxes.select("*", F.inline(box_tiles("", side))), ["tx", "ty"]).where("x between xmin and xmax and y between ymin and ymax")
+    apart = F.pow(F.col("x") - F.col("site_x"), 2) + F.pow(F.col("y") - F.col("site_y"), 2)
+    first = F.rank().over(Window.partitionBy("point").orderBy("_apart"))
+    return (near.withColumn("_apart", apart).withColumn("_rank", first).where("_rank = 1")
+            .select(*(F.col(f"`{c}`") for c in points.columns), "site_x", "site_y"))

@@ -13,16 +13,17 @@ meet only the pieces near them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealink.functions.text import postcode_area, postcode_sector
 from arealink.operators.projection import with_wgs84
 from arealink.operators.spatial import clip_to_mask, intersection_areas, mask_pieces, points_in_polygons, with_bbox
-from arealink.operators.voronoi import voronoi_cells
+from arealink.operators.voronoi import nearest_sites, voronoi_cells
 from arealink.plans.boundaries import assign_points_to_regions, tv_regions
 from arealink.plans.census import RESIDENTS, apportion
 from arealink.plans.traffic import DEFAULT_FROM, DEFAULT_TO, main_view_traffic, once_per_row
+from arealink.session import written
 
 
 # ---------------------------------------------------------------------------- postcodes
@@ -245,6 +246,34 @@ def catchment_residents(catchment_facts: DataFrame) -> DataFrame:
     return joined.select("ga_location_id", "ga_city", "name", "value", F.try_divide("value", F.col("_residents")).alias("share"))
 
 
+def apportion_accuracy(locations: DataFrame, catchment_facts: DataFrame, facts: DataFrame,
+                       directory: DataFrame, latlon: DataFrame) -> DataFrame:
+    """Residents per catchment by area weighting beside a count that follows where postcodes lie.
+
+    Area weighting takes people to be spread evenly over a small area.  The second count spreads them over
+    the area's live residential postcodes and gives each postcode's part to the nearest location, or to
+    equally near ones in equal parts.  A ratio far from 1 marks a catchment whose figures mislead.
+    (ga_location_id, ga_city, by_area, by_postcode, ratio), one row per location.
+    """
+    homes = directory.where("doterm is null and usertype = 0 and lsoa11cd is not null").join(latlon, F.col("pcd7") == F.col("postcode")).select(
+        F.col("pcd7").alias("point"), F.col("lsoa11cd").alias("geo_id"), F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+    people = facts.where(F.col("name") == RESIDENTS).select("geo_id", "value")
+    each = homes.groupBy("geo_id").agg(F.count(F.lit(1)).alias("_homes")).join(people, "geo_id").select("geo_id", (F.col("value") / F.col("_homes")).alias("part"))
+    points = written(homes.join(each, "geo_id").select("point", "x", "y", "part"), "home_postcodes")
+    sites = locations.where("longitude is not null and latitude is not null").select("ga_location_id", F.col("longitude").alias("site_x"), F.col("latitude").alias("site_y"))
+    nearest = nearest_sites(points, sites.select(F.col("site_x").alias("x"), F.col("site_y").alias("y")))
+    # Postcodes are summed per set of equally near sites before they meet the locations there.
+    sharing = sites.groupBy("site_x", "site_y").agg(F.count(F.lit(1)).alias("_here"))
+    shared = nearest.join(sharing, ["site_x", "site_y"])
+    ways = F.sum("_here").over(Window.partitionBy("point"))
+    per_site = shared.withColumn("_each", F.col("part") / ways).groupBy("site_x", "site_y").agg(F.sum("_each").alias("by_postcode"))
+    by_postcode = sites.join(per_site, ["site_x", "site_y"]).select("ga_location_id", "by_postcode")
+    by_area = catchment_facts.where(F.col("name") == RESIDENTS).groupBy("ga_location_id").agg(F.sum("value").alias("by_area"))
+    out = locations.select("ga_location_id", F.col("city").alias("ga_city")).join(by_area, "ga_location_id", "left").join(by_postcode, "ga_location_id", "left")
+    return out.select("ga_location_id", "ga_city", F.coalesce("by_area", F.lit(0.0)).alias("by_area"), F.coalesce("by_postcode", F.lit(0.0)).alias("by_postcode")) \
+        .withColumn("ratio", F.try_divide("by_postcode", F.col("by_area")))
+
+
 def facts_by_sector(facts: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Census counts per postcode sector by area weighting."""
     return apportion(facts, crosswalk, ["post_sector"])

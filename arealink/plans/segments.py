@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from arealink.operators.tables import classify, quantile_breaks, share_of_group
 from arealink.plans.census import RESIDENTS, child_parent_pairs
+from arealink.session import written
 
 DEFAULT_K = 12
 DEFAULT_MAX_ITER = 1000
@@ -44,9 +45,12 @@ def per_capita_rates(facts: DataFrame, denominator: str = RESIDENTS,
     return rated.select("geo_id", "name", rate.alias("rate"))
 
 
-def standardized_features(rates: DataFrame) -> DataFrame:
-    """Z-scores per variable (sample deviation); 0 where the deviation is 0 or undefined."""
-    stats = rates.groupBy("name").agg(F.avg("rate").alias("_mean"), F.stddev_samp("rate").alias("_sd"))
+def standardized_features(rates: DataFrame, basis: DataFrame | None = None) -> DataFrame:
+    """Z-scores per variable (sample deviation); 0 where the deviation is 0 or undefined.
+
+    Means and deviations are those of ``basis``, other rates of the same variables, if given.
+    """
+    stats = (rates if basis is None else basis).groupBy("name").agg(F.avg("rate").alias("_mean"), F.stddev_samp("rate").alias("_sd"))
     joined = rates.join(F.broadcast(stats), "name")
     z = F.when(F.col("rate").isNull(), F.lit(None).cast("double")).when(
         F.col("_sd").isNull() | (F.col("_sd") == 0), F.lit(0.0)).otherwise(
@@ -139,6 +143,35 @@ def cluster_profiles(segments: DataFrame, rates: DataFrame, z: DataFrame) -> Dat
     return prof.join(sizes, "cluster").select("cluster", "name", "n_areas", "mean_rate", "mean_z")
 
 
+def _nearest_cluster(z: DataFrame, centres: DataFrame, column: str) -> DataFrame:
+    """The cluster whose centre is nearest to each area's z-scores; none for an area that lacks one of them."""
+    apart = z.join(F.broadcast(centres), "name").groupBy("geo_id", "cluster").agg(
+        F.sum(F.pow(F.col("z") - F.col("centre"), 2)).alias("_apart"), F.count("z").alias("_known"), F.max("variables").alias("_all"))
+    return apart.where(F.col("_known") == F.col("_all")).groupBy("geo_id").agg(F.min_by("cluster", F.struct("_apart", "cluster")).alias(column))
+
+
+def segment_drift(segments: DataFrame, facts: DataFrame, later_facts: DataFrame) -> DataFrame:
+    """Areas of a later census placed in the segments of an earlier one.
+
+    ``segments`` is the segmentation of ``facts``, the 2011 counts; ``later_facts`` are those of 2021.
+    Both are compared on the variables they share, measured against the spread of 2011, so that a segment
+    means the same in both years.  An area that is now nearest to another segment's centre than in 2011
+    has changed.  (geo_id, cluster, nearest_2011, nearest_2021), one row per area of either census.
+    """
+    shared = facts.select("name").distinct().join(later_facts.select("name").distinct(), "name")
+    basis = per_capita_rates(facts).join(F.broadcast(shared), "name", "left_semi")
+    z = standardized_features(basis)
+    later = standardized_features(per_capita_rates(later_facts), basis)
+    members = segments.where("cluster is not null").select("geo_id", "cluster")
+    centres = z.join(members, "geo_id").groupBy("cluster", "name").agg(F.avg("z").alias("centre"))
+    # A row per cluster and variable: at most a few thousand, whatever the number of areas.
+    centres = written(centres.join(centres.groupBy("cluster").agg(F.count(F.lit(1)).alias("variables")), "cluster"), "cluster_centres")
+    areas = facts.select("geo_id").union(later_facts.select("geo_id")).distinct()
+    return (areas.join(members, "geo_id", "left").join(_nearest_cluster(z, centres, "nearest_2011"), "geo_id", "left")
+            .join(_nearest_cluster(later, centres, "nearest_2021"), "geo_id", "left")
+            .select("geo_id", "cluster", "nearest_2011", "nearest_2021"))
+
+
 def cluster_colours(k: int) -> list[str]:
     """``k`` distinct #rrggbb colours spread around the hue circle."""
     out = []
