@@ -476,6 +476,14 @@ def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.segment_drift(S.segment_areas(facts, path=run_dir(spark, "clusters_lsoa_2011")), facts, later)
 
 
+def segment_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arealink.plans import boundaries as B
+    from arealink.plans import segments as S
+    facts = _facts_2011(spark, data_dir)
+    shapes = B.repaired_small_areas(read_table(spark, data_dir, "area_shapes"))
+    return S.segment_patches(S.segment_areas(facts, path=run_dir(spark, "clusters_lsoa_2011")), facts, shapes, run_dir(spark, "segment_patches"))
+
+
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     from arealink.plans import segments as S
     return S.cluster_sizes(_segments_2011(spark, data_dir))

@@ -132,6 +132,30 @@ def contains_strictly(geom: Geometry, points: np.ndarray) -> np.ndarray:
     return inside & ~on_boundary(points, segs)
 
 
+def touches(a: Geometry, b: Geometry, tol: float) -> bool:
+    """Whether two valid geometries share a point, or a corner of one comes within ``tol`` of the other."""
+    x0, y0 = np.maximum(bbox(a)[:2], bbox(b)[:2]) - tol
+    x1, y1 = np.minimum(bbox(a)[2:], bbox(b)[2:]) + tol
+    edges = []
+    for shape, other in ((a, b), (b, a)):
+        own = ring_segments(all_rings(shape))
+        corners = own[(own[:, 0] >= x0) & (own[:, 0] <= x1) & (own[:, 1] >= y0) & (own[:, 1] <= y1), :2]
+        if len(corners) and (on_boundary(corners, ring_segments(all_rings(other)), tol).any() or contains_strictly(other, corners).any()):
+            return True
+        lo, hi = np.minimum(own[:, :2], own[:, 2:]), np.maximum(own[:, :2], own[:, 2:])
+        edges.append(own[(hi >= (x0, y0)).all(axis=1) & (lo <= (x1, y1)).all(axis=1)])
+
+    def beside(lines: np.ndarray, points: np.ndarray) -> np.ndarray:
+        ax, ay, bx, by = lines.T[:, :, None]
+        return np.sign((bx - ax) * (points[:, 1] - ay) - (by - ay) * (points[:, 0] - ax))
+
+    # What is left are edges that cross between their corners.
+    p, q = edges
+    apart_q = beside(p, q[:, :2]) * beside(p, q[:, 2:]) < 0
+    apart_p = (beside(q, p[:, :2]) * beside(q, p[:, 2:]) < 0).T
+    return bool((apart_p & apart_q).any())
+
+
 def part_fill(geom: Geometry) -> Callable[[np.ndarray], np.ndarray]:
     """Fill test of a raw geometry: union over parts of even-odd fill."""
     part_segs = [ring_segments([close_ring(r) for r in part]) for part in geom]

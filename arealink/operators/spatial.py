@@ -338,6 +338,23 @@ def intersection_areas(left: DataFrame, left_key: str, right: DataFrame, right_k
     return out.where("area > 0").select(F.col("_lk").alias(left_key), F.col("_rk").alias(right_key), "area")
 
 
+def neighbours(df: DataFrame, key: str, group: str, tol: float = 0.005) -> DataFrame:
+    """Pairs (a, b) of keys in the same group whose valid geometries share at least one point, corners included."""
+    def side(name: str) -> DataFrame:
+        return df.select(F.struct(F.col(key).alias("key"), F.col(group).alias("of")).alias(name), "geometry")
+
+    # Groups are compared on the keys alone, before pairs get their geometries.
+    pairs = polygon_pairs(side("_a"), "_a", side("_b"), "_b").where("_a.key < _b.key and _a.of = _b.of").select(
+        F.col("_a.key").alias("a"), F.col("_b.key").alias("b"), "l_geometry", "r_geometry")
+
+    def run(batch: pa.RecordBatch) -> dict:
+        both = zip(geoms_from_arrow(batch.column("l_geometry")), geoms_from_arrow(batch.column("r_geometry")), strict=True)
+        return {"a": batch.column("a"), "b": batch.column("b"), "touch": pa.array([G.touches(x, y, tol) for x, y in both], pa.bool_())}
+
+    of = df.schema[key].dataType.simpleString()
+    return map_batches(pairs, run, f"a {of}, b {of}, touch boolean").where("touch").select("a", "b")
+
+
 def mask_pieces(mask: DataFrame, most: int = 400) -> DataFrame:
     """A mask of valid geometries cut into numbered pieces of at most ``most`` vertices: (piece, geometry)."""
     pieces = subdivided(mask.select("geometry"), most)

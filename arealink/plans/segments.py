@@ -20,7 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealink.operators.tables import classify, quantile_breaks, share_of_group
+from arealink.operators.spatial import dissolve, neighbours
+from arealink.operators.tables import classify, components, quantile_breaks, share_of_group
 from arealink.plans.census import RESIDENTS, child_parent_pairs
 from arealink.session import written
 
@@ -172,6 +173,26 @@ def segment_drift(segments: DataFrame, facts: DataFrame, later_facts: DataFrame)
             .select("geo_id", "cluster", "nearest_2011", "nearest_2021"))
 
 
+def segment_patches(segments: DataFrame, facts: DataFrame, shapes: DataFrame, path: str | None = None, tile: float = 20000.0) -> DataFrame:
+    """Neighbouring areas of one segment joined into patches: (geo_id, cluster, patch_id, areas, residents).
+
+    ``shapes`` holds the areas' valid geometries; areas that share at least a corner are neighbours, and one
+    without a shape is a patch of its own.  A patch is named after its smallest area.  ``path`` gets a map
+    layer with one outline per patch.
+    """
+    members = segments.where("cluster is not null").select("geo_id", "cluster")
+    placed = written(shapes.select("geo_id", "geometry").join(members, "geo_id"), "segment_shapes")
+    groups = components(neighbours(placed, "geo_id", "cluster")).select(F.col("id").alias("geo_id"), F.col("component").alias("patch_id"))
+    people = facts.where(F.col("name") == RESIDENTS).select("geo_id", F.col("value").alias("_residents"))
+    areas = written(members.join(groups, "geo_id", "left").join(people, "geo_id", "left")
+                    .select("geo_id", "cluster", F.coalesce("patch_id", "geo_id").alias("patch_id"), "_residents"), "patch_members")
+    if path:
+        layer = dissolve(placed.select("geo_id", "geometry").join(areas.select("geo_id", "patch_id", "cluster"), "geo_id"), ["patch_id", "cluster"], tile)
+        layer.write.mode("overwrite").parquet(path)
+    sizes = areas.groupBy("patch_id").agg(F.count(F.lit(1)).alias("areas"), F.sum("_residents").alias("residents"))
+    return areas.join(sizes, "patch_id").select("geo_id", "cluster", "patch_id", "areas", "residents")
+
+
 def cluster_colours(k: int) -> list[str]:
     """``k`` distinct #rrggbb colours spread around the hue circle."""
     out = []

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from arealink.operators.spatial import planar_area
 from arealink.operators.voronoi import nearest_sites
 from arealink.plans import audience as A
 from arealink.plans import catchments as K
@@ -88,3 +90,18 @@ def test_apportion_accuracy_counts_people_where_postcodes_lie(spark):
     third = 40 / 3
     assert got == {(1,): pytest.approx(("Aby", 50, 60 + third, (60 + third) / 50)), (2,): pytest.approx(("Bey", 40, 15 + third, (15 + third) / 40)),
                    (3,): ("Bey East", 0, pytest.approx(15 + third), None), (4,): ("Far", 0, 0, None)}
+
+
+def test_segment_patches_join_neighbours_of_one_segment(spark, scratch):
+    def box(x, y, w=1, h=1):
+        return [[[(float(px), float(py)) for px, py in ((x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y))]]]
+
+    # B touches A along part of an edge, C touches B at a corner, D crosses C without a corner in it; E and F lie apart.
+    shapes = {"A": box(0, 0), "B": box(1, 0.5), "C": box(2, 1.5, 3), "D": box(3, 1, 1, 3), "E": box(9, 9), "F": box(2, 0.5), "G": box(1, -0.5)}
+    layer = spark.createDataFrame(list(shapes.items()), "geo_id string, geometry array<array<array<struct<x:double,y:double>>>>")
+    segments = spark.createDataFrame([(k, 1) for k in "ABCDEH"] + [("F", 2), ("G", None)], "geo_id string, cluster int")
+    facts = spark.createDataFrame([(k, RESIDENTS, 10.0) for k in "ABCDEFGH"], FACTS)
+    got = _by_key(S.segment_patches(segments, facts, layer, f"{scratch}/patches", tile=2.0), 1)
+    assert got == {**{(k,): (1, "A", 4, 40) for k in "ABCD"}, ("E",): (1, "E", 1, 10), ("F",): (2, "F", 1, 10), ("H",): (1, "H", 1, 10)}
+    outlines = spark.read.parquet(f"{scratch}/patches").select("patch_id", planar_area(F.col("geometry")).alias("area"))
+    assert _by_key(outlines, 1) == {("A",): pytest.approx((7,)), ("E",): pytest.approx((1,)), ("F",): pytest.approx((1,))}
