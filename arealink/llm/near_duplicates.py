@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealink.llm.tables import components, prepare_workers, rows_of
+from arealink.llm.tables import prepare_workers, rows_of
 from arealink.llm.words import mix, sequence_hashes, text_slices, tidy, word_hashes
+from arealink.operators.tables import components
 from arealink.session import written
 
 #: MinHash samples, samples per band and bands.  A pair at similarity 0.85 shares no band with a

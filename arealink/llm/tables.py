@@ -74,31 +74,3 @@ def rows_without(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
 
 def _names(df: DataFrame) -> list[Column]:
     return [F.col(f"`{c}`") for c in df.columns]
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Group linked ids: (id, component), the component being its smallest id.
-
-    ``links`` holds pairs (a, b).  Each round hangs every id's larger and then its smaller
-    neighbours on the smallest one it knows (alternating star contractions), so the number of
-    rounds grows with the logarithm of the longest chain.  Groups are aggregated and joined, never
-    gathered.
-    """
-    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                    .where("u <> v").distinct(), "links")
-    while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .where("u <> v").distinct())
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u"))
-                                               .otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
-                 .where("u <> v").distinct())
-        after = written(small, "links")
-        # Contracted: every id hangs on one root, and no root hangs on another id.
-        roots = after.select(F.col("v").alias("u")).distinct()
-        if after.join(roots, "u", "left_semi").isEmpty() and after.groupBy("u").count().where("count > 1").isEmpty():
-            ids = after.select(F.col("u").alias("id"), F.col("v").alias("component"))
-            return ids.union(roots.select(F.col("u"), F.col("u")))
-        edges = after
