@@ -5,72 +5,85 @@ equi-join on tile keys), at the level of a tile hierarchy where its tile is
 not crowded.  Its cell starts as the envelope and is cut by the
 perpendicular bisector with each neighbour, nearest first.  The cell is final
 once every vertex lies within half the searched radius of the site: no site
-outside that radius can cut it.  Sites whose cells are not yet final are
-searched again with a doubled radius (one level coarser), so the result is
-exact whatever the spread of the sites.
+outside that radius can cut it.
+
+Other cells, at the edge of the sites or beside a gap, reach far.  A site can
+cut a cell only from within a circle around one of its corners that runs
+through the cell's own site.  These circles lie mostly on empty ground, so the
+cell meets only the blocks of sites that they reach: first one site of each
+block, which makes the circles small, and then all sites of the few blocks
+left.  The result is exact whatever the spread of the sites.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealink.operators import geometry as G
-from arealink.operators.spatial import GEOMETRY_TYPE, box_tiles, default_cell_size, geoms_to_arrow, map_batches, with_bbox
+from arealink.operators.spatial import GEOMETRY_TYPE, box_tiles, default_cell_size, geoms_from_arrow, geoms_to_arrow, map_batches, with_bbox
 from arealink.session import written
 
+CELLS = f"x double, y double, geometry {GEOMETRY_TYPE}, final boolean"
+
+
+def _cell(s: np.ndarray, cand: np.ndarray, poly: np.ndarray) -> np.ndarray:
+    """What remains of the convex ``poly`` (open ring) around site ``s`` given candidate neighbours."""
+    apart = np.hypot(*(cand - s).T)
+    cand = cand[np.argsort(apart, kind="stable")][np.count_nonzero(apart == 0):]
+    while len(poly) and len(cand):
+        # The side of each bisector on which each corner lies: whoever cuts no corner off now never will.
+        m, dv = (s + cand) / 2, cand - s
+        dx, dy = m[:, :1] - dv[:, 1:] - m[:, :1], m[:, 1:] + dv[:, :1] - m[:, 1:]
+        cuts = (dx * (poly[:, 1] - m[:, 1:]) - dy * (poly[:, 0] - m[:, :1]) < 0).any(axis=1)
+        cand, m, dv = cand[cuts], m[cuts], dv[cuts]
+        if len(cand):
+            poly = G.clip_convex(poly, m[0], m[0] + np.array([-dv[0, 1], dv[0, 0]]))
+            cand = cand[1:]
+    return poly
+
 
-def _cell(sx: float, sy: float, cand: np.ndarray, env: tuple[float, float, float, float]) -> tuple[np.ndarray, float]:
-    """Cell of site (sx, sy) within the envelope given candidate neighbours; returns (open ring, r_max)."""
+def _cut_cells(env: tuple[float, float, float, float]) -> Callable[[pa.RecordBatch], dict]:
+    """Cells cut by their candidates, from the geometry they have or else the envelope; final if within half their radius."""
     x0, y0, x1, y1 = env
-    poly = np.array([(x0, y0), (x1, y0), (x1, y1), (x0, y1)], dtype=float)
-    s = np.array([sx, sy])
-    if len(cand):
-        d = np.hypot(cand[:, 0] - sx, cand[:, 1] - sy)
-        order = np.argsort(d, kind="stable")
-        cand, d = cand[order], d[order]
-    r_max = float(np.max(np.hypot(poly[:, 0] - sx, poly[:, 1] - sy)))
-    for t, dist in zip(cand, d if len(cand) else []):
-        if dist == 0:
-            continue
-        if dist > 2 * r_max:
-            break
-        m = (s + t) / 2
-        dv = t - s
-        poly = G.clip_convex(poly, m, m + np.array([-dv[1], dv[0]]))
-        if len(poly) == 0:
-            break
-        r_max = float(np.max(np.hypot(poly[:, 0] - sx, poly[:, 1] - sy)))
-    return poly, r_max
-
-
-def _cells_batch_levels(env, cell0: float, covers_all_at: dict):
+    whole = np.array([(x0, y0), (x1, y0), (x1, y1), (x0, y1)], dtype=float)
+
     def run(batch: pa.RecordBatch) -> dict:
-        sx = batch.column("x").to_numpy(zero_copy_only=False)
-        sy = batch.column("y").to_numpy(zero_copy_only=False)
-        lv = batch.column("level").to_numpy(zero_copy_only=False)
-        kk = batch.column("k").to_numpy(zero_copy_only=False)
+        sites = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y")], axis=1)
+        radius = batch.column("radius").to_numpy(zero_copy_only=False)
+        before = geoms_from_arrow(batch.column("geometry"))
         cands = batch.column("cands")
         off = cands.offsets.to_numpy()
-        vals = cands.values
-        cx = vals.field("x").to_numpy(zero_copy_only=False)
-        cy = vals.field("y").to_numpy(zero_copy_only=False)
+        near = np.stack([cands.values.field(c).to_numpy(zero_copy_only=False) for c in ("x", "y")], axis=1)
         geoms, final = [], []
-        for i in range(len(sx)):
-            c = np.stack([cx[off[i]:off[i + 1]], cy[off[i]:off[i + 1]]], axis=1)
-            poly, r_max = _cell(float(sx[i]), float(sy[i]), c, env)
-            radius = int(kk[i]) * cell0 / (2 ** int(lv[i]))
-            final.append(bool(int(kk[i]) >= covers_all_at[int(lv[i])] or 2 * r_max <= radius))
+        for i, s in enumerate(sites):
+            poly = _cell(s, near[off[i]:off[i + 1]], before[i][0][0][:-1] if before[i] else whole)
+            final.append(len(poly) == 0 or bool(2 * np.hypot(*(poly - s).T).max() <= radius[i]))
             geoms.append([[np.vstack([poly, poly[:1]])]] if len(poly) >= 3 else [])
-        return {"x": batch.column("x"), "y": batch.column("y"),
-                "geometry": geoms_to_arrow(geoms), "final": pa.array(final)}
+        return {"x": batch.column("x"), "y": batch.column("y"), "geometry": geoms_to_arrow(geoms), "final": pa.array(final, pa.bool_())}
+
     return run
 
 
+def _cut_from_afar(cells: DataFrame, blocks: DataFrame, sites: Column, env: tuple[float, float, float, float]) -> DataFrame:
+    """The cells cut by ``sites`` of every block that a circle around one of their corners reaches."""
+    corner = F.transform(F.col("geometry")[0][0], lambda v: F.struct(
+        v["x"].alias("x"), v["y"].alias("y"), (F.hypot(v["x"] - F.col("x"), v["y"] - F.col("y")) * (1 + 1e-9)).alias("r")))
+    # Few cells and small blocks make small files; their pairs are many, and spread over all tasks.
+    spread = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    open_ = cells.select("x", "y", "geometry", corner.alias("corners")).repartition(spread, "x", "y")
+    reached = F.exists("corners", lambda v: F.hypot(
+        v["x"] - F.greatest(F.col("bx0"), F.least(F.col("bx1"), v["x"])), v["y"] - F.greatest(F.col("by0"), F.least(F.col("by1"), v["y"]))) <= v["r"])
+    met = open_.join(blocks.select("bx0", "by0", "bx1", "by1", sites.alias("sites")), reached)
+    grouped = met.groupBy("x", "y").agg(F.first("geometry").alias("geometry"), F.flatten(F.collect_list("sites")).alias("cands"), F.lit(0.0).alias("radius"))
+    return written(map_batches(grouped, _cut_cells(env), CELLS).drop("final"), "far_cells")
+
+
 def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
                   tiles_per_site: float = 0.25, max_per_tile: int = 32, levels: int = 16) -> DataFrame:
     """Cells of the distinct (x, y) sites within ``envelope``: (x, y, geometry).
@@ -79,8 +92,7 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
     per tile on average and each level halves the tile side.  A site searches
     at the coarsest level whose tile holds at most ``max_per_tile`` sites, so
     a dense cluster searches small tiles and its candidate lists stay short.
-    Distances are planar in the coordinates given.  The search widens until
-    every site's cell is final.
+    Distances are planar in the coordinates given.
     """
     spark = sites.sparkSession
     pts = sites.select(F.col("x").cast("double"), F.col("y").cast("double")).where(
@@ -91,7 +103,6 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
     x0, y0, x1, y1 = envelope
     span = max(x1 - x0, y1 - y0)
     cell0 = math.sqrt(max((x1 - x0) * (y1 - y0), span * span * 1e-12) / (n * tiles_per_site))
-    covers_all_at = {lv: math.ceil(span / (cell0 / 2 ** lv)) + 1 for lv in range(levels)}
     level_tiles = F.array(*[
         F.struct(F.lit(lv).alias("level"),
                  F.floor((F.col("x") - x0) / (cell0 / 2 ** lv)).alias("tx"),
@@ -102,35 +113,22 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
     chosen = tiled.join(counts, ["level", "tx", "ty"]).where(
         (F.col("n") <= max_per_tile) | (F.col("level") == levels - 1)).groupBy("x", "y").agg(
         F.min("level").alias("level"))
-    pending = written(chosen.join(tiled, ["x", "y", "level"]).withColumn("k", F.lit(1)), "site_search")
-    done = []
-    while True:
-        probes = pending.select(
-            "x", "y", "level", "k", F.inline(F.flatten(F.transform(
-                F.sequence(-F.col("k"), F.col("k")), lambda dx: F.transform(
-                    F.sequence(-F.col("k"), F.col("k")),
-                    lambda dy: F.struct((F.col("tx") + dx).alias("tx"), (F.col("ty") + dy).alias("ty")))))))
-        neighbours = tiled.select("level", "tx", "ty", F.col("x").alias("nx"), F.col("y").alias("ny"))
-        grouped = probes.join(neighbours, ["level", "tx", "ty"]).groupBy("x", "y", "level", "k").agg(
-            F.collect_list(F.struct(F.col("nx").alias("x"), F.col("ny").alias("y"))).alias("cands"))
-        cells = written(map_batches(grouped, _cells_batch_levels(envelope, cell0, covers_all_at),
-                                    f"x double, y double, geometry {GEOMETRY_TYPE}, final boolean"), "site_cells")
-        done.append(cells.where("final").drop("final"))
-        left = cells.where("not final").select("x", "y")
-        if left.limit(1).count() == 0:
-            break
-        # Widen the search: a site climbs one level (tile side doubles, k stays
-        # 1), and only at the coarsest level does k itself double.
-        prev = left.join(pending.select("x", "y", "level", "k"), ["x", "y"])
-        widened = prev.select(
-            "x", "y",
-            F.when(F.col("level") > 0, F.col("level") - 1).otherwise(F.lit(0)).alias("level"),
-            F.when(F.col("level") > 0, F.lit(1)).otherwise(F.col("k") * 2).alias("k"))
-        pending = written(widened.join(tiled, ["x", "y", "level"]), "site_search")
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+    placed = written(chosen.join(tiled, ["x", "y", "level"]), "site_search")
+    around = F.array(*[F.struct((F.col("tx") + dx).alias("tx"), (F.col("ty") + dy).alias("ty")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    neighbours = tiled.select("level", "tx", "ty", F.col("x").alias("nx"), F.col("y").alias("ny"))
+    grouped = placed.select("x", "y", "level", F.inline(around)).join(neighbours, ["level", "tx", "ty"]).groupBy("x", "y", "level").agg(
+        F.collect_list(F.struct(F.col("nx").alias("x"), F.col("ny").alias("y"))).alias("cands"))
+    first = grouped.select("x", "y", F.lit(None).cast(GEOMETRY_TYPE).alias("geometry"), "cands", (cell0 / F.pow(F.lit(2.0), "level")).alias("radius"))
+    cells = written(map_batches(first, _cut_cells(envelope), CELLS), "site_cells")
+    final, far = (cells.where(c).drop("final") for c in ("final", "not final"))
+    if far.isEmpty():
+        return final
+    # The sites of one tile all search at its level, so these tiles hold every site once.
+    site = F.struct("x", "y")
+    blocks = written(placed.groupBy("level", "tx", "ty").agg(
+        F.min("x").alias("bx0"), F.min("y").alias("by0"), F.max("x").alias("bx1"), F.max("y").alias("by1"), F.collect_list(site).alias("sites")), "site_blocks")
+    nearly = _cut_from_afar(far, blocks, F.slice("sites", 1, 1), envelope)
+    return final.unionByName(_cut_from_afar(nearly, blocks, F.col("sites"), envelope))
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arealink.operators import geometry as G
+from arealink.operators import voronoi
 from arealink.operators.projection import osgb_to_wgs84
 from arealink.operators import spatial
 from arealink.operators.spatial import clip_to_mask, intersection_areas, mask_pieces, points_in_polygons, repaired_shapes
@@ -173,3 +174,26 @@ def test_voronoi_with_a_dense_cluster_stays_exact(spark):
         d_own = np.hypot(verts[:, 0] - r["x"], verts[:, 1] - r["y"])
         d_all = np.min(np.hypot(verts[:, None, 0] - pts[None, :, 0], verts[:, None, 1] - pts[None, :, 1]), axis=1)
         assert np.allclose(d_own, d_all, rtol=1e-9, atol=1e-9)
+
+
+def test_an_edge_site_is_cut_only_by_those_that_reach_its_cell(monkeypatch):
+    """Its cell runs far out over empty ground; thousands of sites lie nearer than its corners and do not matter."""
+    sites = np.random.default_rng(5).uniform(0, 1, size=(5000, 2))
+    site = sites[sites.sum(axis=1).argmin()]
+    cuts, clip = [], G.clip_convex
+    monkeypatch.setattr(G, "clip_convex", lambda *args: cuts.append(1) or clip(*args))
+    cell = voronoi._cell(site, sites, np.array([(-50.0, -50.0), (50.0, -50.0), (50.0, 50.0), (-50.0, 50.0)]))
+    assert len(cuts) < 50
+    nearest = np.hypot(*(cell[:, None] - sites).transpose(2, 0, 1)).min(axis=1)
+    assert np.allclose(np.hypot(*(cell - site).T), nearest)
+
+
+def test_cells_tile_an_envelope_much_wider_than_two_clusters(spark):
+    rng = np.random.default_rng(6)
+    sites = np.vstack([rng.uniform(0, 1, size=(300, 2)), rng.uniform(0, 1, size=(300, 2)) + (40, 7)])
+    cells = voronoi.voronoi_cells(spark.createDataFrame(sites.tolist(), "x double, y double"), (-100.0, -100.0, 100.0, 100.0)).collect()
+    assert len(cells) == 600 and sum(G.area([[np.array(c["geometry"][0][0])]]) for c in cells) == pytest.approx(40000)
+    for c in cells:
+        ring = np.array(c["geometry"][0][0])
+        nearest = np.hypot(*(ring[:, None] - sites).transpose(2, 0, 1)).min(axis=1)
+        assert np.allclose(np.hypot(*(ring - (c["x"], c["y"])).T), nearest)
