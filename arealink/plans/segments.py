@@ -11,6 +11,7 @@ labels do not depend on MLlib's internal order.
 from __future__ import annotations
 
 import colorsys
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -28,6 +29,11 @@ from arealink.session import written
 DEFAULT_K = 12
 DEFAULT_MAX_ITER = 1000
 DEFAULT_SEED = 42
+#: Areas that one task of a clustering round compares with all centres, in well under a second.
+AREAS_PER_TASK = 10_000
+#: Centres that move less than this stand still.  Sums arrive in any order and round differently each time, by
+#: less than 1e-12; one area that changes its cluster moves two centres by more than this, even among 10 million.
+SETTLED = 1e-9
 
 
 def per_capita_rates(facts: DataFrame, denominator: str = RESIDENTS,
@@ -75,22 +81,24 @@ def kmeans_segments(z: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MA
     """Cluster areas on their z-score vectors: (geo_id, cluster), cluster 1..k or null.
 
     The input is put in a fixed partitioning and order first, so repeated runs
-    give the same labels.  Iteration runs to a fixed point (tolerance 0) or
-    the cap; areas with any missing z-score get a null cluster.
+    give the same labels.  Iteration runs until no area changes its cluster, or
+    to the cap; areas with any missing z-score get a null cluster.
     """
     names = sorted(r["name"] for r in z.select("name").distinct().collect())
-    vec = feature_vectors(z, names)
-    spark = z.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ready = vec.where("_complete").repartition(n, "geo_id").sortWithinPartitions("geo_id").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    # Written, the vectors are made once, and each round's tasks know nothing of the steps before.
+    vec = written(feature_vectors(z, names), "feature_vectors")
+    complete = vec.where("_complete")
+    # Every round hears from every task, so there are only as many tasks as the areas keep busy.
+    most = int(z.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or min(most, max(1, math.ceil(complete.count() / AREAS_PER_TASK)))
+    ready = complete.repartition(n, "geo_id").sortWithinPartitions("geo_id").persist(StorageLevel.MEMORY_AND_DISK)
     distinct_points = ready.select(vector_to_array("features").alias("v")).distinct().count()
     if distinct_points == 0:
         return vec.select("geo_id", F.lit(None).cast("int").alias("cluster"))
     if distinct_points == 1:
         return vec.select("geo_id", F.when(F.col("_complete"), F.lit(1)).cast("int").alias("cluster"))
     k = min(k, distinct_points)
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="features",
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=SETTLED, featuresCol="features",
                    predictionCol="_pred").fit(ready)
     assigned = model.transform(ready).select("geo_id", "_pred")
     order = assigned.groupBy("_pred").agg(F.min("geo_id").alias("_first"))

@@ -67,6 +67,18 @@ def test_kmeans_recovers_planted_clusters_and_is_stable(spark):
     assert again == got
 
 
+def test_clustering_rounds_of_few_areas_take_one_task(spark):
+    rows = [(f"a{i}", n, float((i * step) % 17)) for i in range(60) for n, step in (("f", 3), ("g", 5))]
+    z = spark.createDataFrame(rows, "geo_id string, name string, z double")
+    spark.sparkContext.setJobGroup("clustering", "rounds")
+    S.kmeans_segments(z, k=3)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("clustering") for s in tracker.getJobInfo(j).stageIds]
+    rounds = [s for s in stages if s and "KMeans" in s.name]
+    assert rounds and all(s.numTasks == 1 for s in rounds)
+
+
 def test_incomplete_areas_get_null_cluster(spark):
     rows = [(f"a{i}", n, float(i % 3) if not (i == 0 and n == "g") else None) for i in range(12) for n in ("f", "g")]
     z = spark.createDataFrame(rows, "geo_id string, name string, z double")
