@@ -70,8 +70,12 @@ def _cut_cells(env: tuple[float, float, float, float]) -> Callable[[pa.RecordBat
     return run
 
 
-def _cut_from_afar(cells: DataFrame, blocks: DataFrame, sites: Column, env: tuple[float, float, float, float]) -> DataFrame:
-    """The cells cut by ``sites`` of every block that a circle around one of their corners reaches."""
+def _cut_from_afar(cells: DataFrame, blocks: DataFrame, sites: Column, env: tuple[float, float, float, float], anew: bool = False) -> DataFrame:
+    """The cells cut by ``sites`` of every block that a circle around one of their corners reaches.
+
+    ``anew`` starts from the envelope again.  All sites that made the cells must be among ``sites`` then; they lie
+    on the circles, and cutting twice along one edge would leave needless corners on it.
+    """
     corner = F.transform(F.col("geometry")[0][0], lambda v: F.struct(
         v["x"].alias("x"), v["y"].alias("y"), (F.hypot(v["x"] - F.col("x"), v["y"] - F.col("y")) * (1 + 1e-9)).alias("r")))
     # Few cells and small blocks make small files; their pairs are many, and spread over all tasks.
@@ -80,7 +84,7 @@ def _cut_from_afar(cells: DataFrame, blocks: DataFrame, sites: Column, env: tupl
     reached = F.exists("corners", lambda v: F.hypot(
         v["x"] - F.greatest(F.col("bx0"), F.least(F.col("bx1"), v["x"])), v["y"] - F.greatest(F.col("by0"), F.least(F.col("by1"), v["y"]))) <= v["r"])
     met = open_.join(blocks.select("bx0", "by0", "bx1", "by1", sites.alias("sites")), reached)
-    grouped = met.groupBy("x", "y").agg(F.first("geometry").alias("geometry"), F.flatten(F.collect_list("sites")).alias("cands"), F.lit(0.0).alias("radius"))
+    grouped = met.groupBy("x", "y").agg((F.lit(None).cast(GEOMETRY_TYPE) if anew else F.first("geometry")).alias("geometry"), F.flatten(F.collect_list("sites")).alias("cands"), F.lit(0.0).alias("radius"))
     return written(map_batches(grouped, _cut_cells(env), CELLS).drop("final"), "far_cells")
 
 
@@ -128,7 +132,7 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
     blocks = written(placed.groupBy("level", "tx", "ty").agg(
         F.min("x").alias("bx0"), F.min("y").alias("by0"), F.max("x").alias("bx1"), F.max("y").alias("by1"), F.collect_list(site).alias("sites")), "site_blocks")
     nearly = _cut_from_afar(far, blocks, F.slice("sites", 1, 1), envelope)
-    return final.unionByName(_cut_from_afar(nearly, blocks, F.col("sites"), envelope))
+    return final.unionByName(_cut_from_afar(nearly, blocks, F.col("sites"), envelope, anew=True))
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
