@@ -176,7 +176,7 @@ def location_regions(locations: DataFrame, outline_shapes: DataFrame) -> DataFra
 
 def main_view_rows(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
     """UK rows of the main views in the date range, each row_id once."""
-    return once_per_row(main_view_traffic(sessions, catalogue, date_from, date_to), ["view_id", "city", "latitude", "longitude", "sessions"])
+    return once_per_row(main_view_traffic(sessions, catalogue, date_from, date_to), ["view_id", "city", "latitude", "longitude", "sessions"], sessions)
 
 
 def _match_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:

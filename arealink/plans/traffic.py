@@ -7,8 +7,8 @@ all rows, and a few places are far busier than the rest.  So every job
 * filters first (date range as a timestamp range, country, view semi-join),
   which Spark pushes into the Parquet scan;
 * removes repeated deliveries with a distinct over ``row_id`` and the
-  columns it needs (copies are identical), a hash aggregate on a uniformly
-  spread key with map-side de-duplication;
+  columns it needs (copies are identical), in tasks of a bounded number of
+  rows;
 * aggregates with partial (map-side) sums, so hot views and places are
   combined before they are shuffled;
 * joins per-view totals back instead of sorting a view's rows in one task.
@@ -17,6 +17,7 @@ all rows, and a few places are far busier than the rest.  So every job
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,8 @@ UK = "United Kingdom"
 MAIN_VIEW_NAME = "All Web Site Data"
 NOT_SET = "(not set)"
 DEFAULT_DIMENSIONS = ("city", "latitude", "longitude")
+#: Delivered rows that one task compares with each other, in some 200 MB of memory at most.
+ROWS_PER_TASK = 500_000
 
 
 def _as_date(d: dt.date | str) -> dt.date:
@@ -56,14 +59,17 @@ def in_date_range(ts: Column, date_from, date_to) -> Column:
     return (ts >= F.lit(lo)) & (ts < F.lit(hi))
 
 
-def once_per_row(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def once_per_row(df: DataFrame, columns: Sequence[str], export: DataFrame | None = None) -> DataFrame:
     """``columns`` of each delivered row, a repeated delivery counted once.
 
     Copies of a row are identical, so a distinct over row_id and the needed
-    columns removes them: a hash aggregate with map-side de-duplication that
-    reads only those columns.
+    columns removes them.  Nearly all rows differ, and a task has to remember
+    each of them: rows are dealt out by row_id to as many tasks as the table
+    needs.  ``export`` is the table that ``df`` was filtered from, which can be
+    counted without reading its columns.
     """
-    return df.select("row_id", *[c for c in columns if c != "row_id"]).distinct()
+    tasks = max(1, math.ceil((df if export is None else export).count() / ROWS_PER_TASK))
+    return df.select("row_id", *[c for c in columns if c != "row_id"]).repartition(tasks, "row_id").distinct()
 
 
 def session_rows(sessions: DataFrame, date_from=DEFAULT_FROM, date_to=DEFAULT_TO,
@@ -76,7 +82,7 @@ def session_rows(sessions: DataFrame, date_from=DEFAULT_FROM, date_to=DEFAULT_TO
         df = df.where(F.col(col) == F.lit(value))
     if views is not None:
         df = df.join(views.select("view_id").distinct(), "view_id", "left_semi")
-    return once_per_row(df, columns)
+    return once_per_row(df, columns, sessions)
 
 
 def traffic_report(sessions: DataFrame, catalogue: DataFrame, date_from=DEFAULT_FROM,

@@ -150,3 +150,13 @@ def test_age_and_gender_mix_of_the_panel_and_of_a_city(spark):
     assert got == {("18-24_male", 0.625, 2), ("NA_male", 0.75, 1)}
     city = T.city_demographics(sessions, "a", T.DEFAULT_FROM, T.DEFAULT_TO, "X")
     assert {tuple(r) for r in city.collect()} == {("18-24_male", 17)}
+
+
+def test_delivered_rows_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(T, "ROWS_PER_TASK", 100)
+    delivered = spark.range(1000).select(F.col("id").alias("row_id"), (F.col("id") % 7).alias("sessions"))
+    for times in (1, 3):
+        table = delivered.crossJoin(spark.range(times).select(F.lit(0).alias("copy")))
+        once = T.once_per_row(table, ["sessions"])
+        assert once.rdd.getNumPartitions() == 10 * times
+        assert once.count() == 1000 and once.select("row_id").distinct().count() == 1000
