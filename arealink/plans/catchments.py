@@ -150,6 +150,8 @@ def area_crosswalk(catchments: DataFrame, zones: DataFrame, path: str | None = N
 def postcode_sector_polygons(centroids: DataFrame, land: DataFrame, path: str | None = None) -> DataFrame:
     """Voronoi cells of sector centres clipped to the land, a row for each sector."""
     pieces = mask_pieces(land)
+    # Cells find their sector by its exact centre, so centres are worked out once.
+    centroids = written(centroids, "sector_centres")
     sites = centroids.select(F.col("longitude").alias("x"), F.col("latitude").alias("y")).distinct()
     labelled = _clipped_cells(sites, pieces).join(centroids.select("post_sector", F.col("longitude").alias("x"), F.col("latitude").alias("y")),
                           ["x", "y"])

@@ -170,3 +170,11 @@ def test_planted_overlap_is_measured(spark):
 def test_validity_of_outlines(valid, parts):
     """Touching at points is fine; open, crossing, spiked and overlapping rings are not."""
     assert G.is_valid([[np.array(r, float) for r in part] for part in parts]) is valid
+
+
+def test_shapes_of_a_small_file_are_prepared_in_many_tasks(spark, scratch):
+    square = [[[(1e5, 1e5), (2e5, 1e5), (2e5, 2e5), (1e5, 2e5), (1e5, 1e5)]]]
+    rows = [(f"E{i:08d}", "Area", "lsoa", 27700, square) for i in range(40)]
+    spark.createDataFrame(rows, "geo_code string, geo_label string, layer string, crs int, geometry array<array<array<struct<x:double,y:double>>>>").coalesce(1).write.parquet(f"{scratch}/areas")
+    prepared = B.prepare_boundaries(spark.read.parquet(f"{scratch}/areas"), None, layers=("lsoa",))
+    assert prepared.rdd.getNumPartitions() > 1 and prepared.count() == 40

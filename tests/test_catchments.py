@@ -1,9 +1,11 @@
 """Catchments and crosswalks on shapes and sessions made up here."""
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from arealink.operators import geometry as G
 from arealink.operators.voronoi import voronoi_cells
@@ -126,3 +128,13 @@ def test_segments_on_maps_and_in_catchments(spark):
     directory = spark.createDataFrame([("E1", "D1"), ("E2", "D1"), ("E4", "D1"), ("E3", "D2")], "lsoa11cd string, ladcd string")
     table = {r["geo_id"]: (r["value"], r["class"]) for r in S.choropleth_table(zones, facts, directory, "D1", n_classes=2).collect()}
     assert table == {"E1": (100.0, 1), "E2": (300.0, 2), "E4": (None, None)}
+
+
+def test_sectors_keep_their_cells_when_centres_round_differently(spark):
+    """Made up: centres that come out a little different each time they are worked out, as averages may."""
+    jitter = F.udf(lambda: random.random() * 1e-9, "double").asNondeterministic()
+    centres = spark.createDataFrame([("AA1 1", 1.0, 1.0), ("AA1 2", 3.0, 1.0), ("AA1 3", 2.0, 3.0)], "post_sector string, longitude double, latitude double")
+    square = [[[(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0), (0.0, 0.0)]]]
+    land = spark.createDataFrame([(square,)], "geometry array<array<array<struct<x:double,y:double>>>>")
+    sectors = K.postcode_sector_polygons(centres.withColumn("longitude", F.col("longitude") + jitter()), land)
+    assert {r["post_sector"] for r in sectors.collect()} == {"AA1 1", "AA1 2", "AA1 3"}

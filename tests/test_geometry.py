@@ -197,3 +197,24 @@ def test_cells_tile_an_envelope_much_wider_than_two_clusters(spark):
         ring = np.array(c["geometry"][0][0])
         nearest = np.hypot(*(ring[:, None] - sites).transpose(2, 0, 1)).min(axis=1)
         assert np.allclose(np.hypot(*(ring - (c["x"], c["y"])).T), nearest)
+
+
+def test_shared_edges_give_the_area_of_the_whole_overlay():
+    rng = np.random.default_rng(5)
+    for corners in (4, 7, 30):
+        for _ in range(20):
+            turn, far = np.sort(rng.uniform(0, 2 * np.pi, corners)), rng.uniform(0.7, 1, corners)
+            star = np.stack([far * np.cos(turn), far * np.sin(turn)], axis=1) + rng.normal(0, 0.7, 2)
+            a, b = G.repair([[sq(-0.8, -0.5, 0.6, 0.9)]]), G.repair([[np.vstack([star, star[:1]])]])
+            whole = G.edges_area(G.intersection(a, b, polygons=False)[0])
+            assert G.edges_area(G.shared_edges(a, b)) == pytest.approx(whole, abs=1e-12)
+            assert G.edges_area(G.shared_edges(b, a)) == pytest.approx(whole, abs=1e-12)
+    apart, holed = [[sq(5, 5, 6, 6)]], [[sq(0, 0, 4, 4), sq(1, 1, 2, 2)[::-1]]]
+    assert len(G.shared_edges(apart, [[sq(0, 0, 5, 5)]])) == 0
+    assert G.edges_area(G.shared_edges(holed, [[sq(0, 0, 2, 2)]])) == pytest.approx(3)
+
+
+def test_shared_areas_are_worked_out_once(spark):
+    squares = spark.createDataFrame([("a", nested([[sq(0, 0, 2, 2)]]))], f"k string, geometry {spatial.GEOMETRY_TYPE}")
+    areas = intersection_areas(squares, "k", squares.withColumnRenamed("k", "other"), "other", equal_area=False)
+    assert areas.inputFiles() and [tuple(r) for r in areas.collect()] == [("a", "a", 4.0)]
