@@ -218,3 +218,11 @@ def test_shared_areas_are_worked_out_once(spark):
     squares = spark.createDataFrame([("a", nested([[sq(0, 0, 2, 2)]]))], f"k string, geometry {spatial.GEOMETRY_TYPE}")
     areas = intersection_areas(squares, "k", squares.withColumnRenamed("k", "other"), "other", equal_area=False)
     assert areas.inputFiles() and [tuple(r) for r in areas.collect()] == [("a", "a", 4.0)]
+
+
+def test_shared_areas_of_few_megabytes_are_measured_in_many_tasks(spark):
+    squares = [(i, nested([[sq(2 * i, 0, 2 * i + 1, 1)]])) for i in range(60)]
+    shapes = spark.createDataFrame(squares, "a int, geometry array<array<array<struct<x:double,y:double>>>>").coalesce(1)
+    shared = intersection_areas(shapes, "a", shapes.withColumnRenamed("a", "b"), "b", equal_area=False)
+    assert len(shared.inputFiles()) > 1
+    assert sorted((r["a"], r["b"], round(r["area"], 9)) for r in shared.collect()) == [(i, i, 1.0) for i in range(60)]
