@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealink.operators import geometry as G
-from arealink.operators.spatial import GEOMETRY_TYPE, box_tiles, default_cell_size, geoms_from_arrow, geoms_to_arrow, map_batches, with_bbox
+from arealink.operators.spatial import GEOMETRY_TYPE, box_tiles, default_cell_size, geoms_from_arrow, geoms_to_arrow, map_batches, spread_shapes, with_bbox
 from arealink.session import written
 
 CELLS = f"x double, y double, geometry {GEOMETRY_TYPE}, final boolean"
@@ -78,9 +78,9 @@ def _cut_from_afar(cells: DataFrame, blocks: DataFrame, sites: Column, env: tupl
     """
     corner = F.transform(F.col("geometry")[0][0], lambda v: F.struct(
         v["x"].alias("x"), v["y"].alias("y"), (F.hypot(v["x"] - F.col("x"), v["y"] - F.col("y")) * (1 + 1e-9)).alias("r")))
-    # Few cells and small blocks make small files; their pairs are many, and spread over all tasks.
-    spread = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    open_ = cells.select("x", "y", "geometry", corner.alias("corners")).repartition(spread, "x", "y")
+    # Few cells and small blocks make small files, but many pairs: whichever side stays where it is lies in all tasks.
+    open_ = spread_shapes(cells.select("x", "y", "geometry", corner.alias("corners")), "x", "y")
+    blocks = spread_shapes(blocks, "level", "tx", "ty")
     reached = F.exists("corners", lambda v: F.hypot(
         v["x"] - F.greatest(F.col("bx0"), F.least(F.col("bx1"), v["x"])), v["y"] - F.greatest(F.col("by0"), F.least(F.col("by1"), v["y"]))) <= v["r"])
     met = open_.join(blocks.select("bx0", "by0", "bx1", "by1", sites.alias("sites")), reached)
@@ -119,8 +119,9 @@ def voronoi_cells(sites: DataFrame, envelope: tuple[float, float, float, float],
         F.min("level").alias("level"))
     placed = written(chosen.join(tiled, ["x", "y", "level"]), "site_search")
     around = F.array(*[F.struct((F.col("tx") + dx).alias("tx"), (F.col("ty") + dy).alias("ty")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    neighbours = tiled.select("level", "tx", "ty", F.col("x").alias("nx"), F.col("y").alias("ny"))
-    grouped = placed.select("x", "y", "level", F.inline(around)).join(neighbours, ["level", "tx", "ty"]).groupBy("x", "y", "level").agg(
+    neighbours = spread_shapes(tiled, "x", "y").select("level", "tx", "ty", F.col("x").alias("nx"), F.col("y").alias("ny"))
+    near = placed.select("x", "y", "level", F.inline(around)).join(neighbours, ["level", "tx", "ty"]).drop("tx", "ty")
+    grouped = spread_shapes(near, "x", "y").groupBy("x", "y", "level").agg(
         F.collect_list(F.struct(F.col("nx").alias("x"), F.col("ny").alias("y"))).alias("cands"))
     first = grouped.select("x", "y", F.lit(None).cast(GEOMETRY_TYPE).alias("geometry"), "cands", (cell0 / F.pow(F.lit(2.0), "level")).alias("radius"))
     cells = written(map_batches(first, _cut_cells(envelope), CELLS), "site_cells")

@@ -138,3 +138,9 @@ def test_sectors_keep_their_cells_when_centres_round_differently(spark):
     land = spark.createDataFrame([(square,)], "geometry array<array<array<struct<x:double,y:double>>>>")
     sectors = K.postcode_sector_polygons(centres.withColumn("longitude", F.col("longitude") + jitter()), land)
     assert {r["post_sector"] for r in sectors.collect()} == {"AA1 1", "AA1 2", "AA1 3"}
+
+
+def test_cells_of_few_megabytes_are_worked_out_in_many_tasks(spark):
+    sites = spark.createDataFrame([(float(x), float(y) + x % 2 / 3) for x in range(20) for y in range(20)], "x double, y double")
+    cells = voronoi_cells(sites, (-1.0, -1.0, 21.0, 21.0))
+    assert len([f for f in cells.inputFiles() if "/site_cells-" in f]) > 1 and cells.count() == 400
