@@ -49,3 +49,12 @@ def test_spatial_joins_are_equi_joins_on_tiles(spark, sf001):
     for p in (p1, p2):
         assert not any(n in p for n in PAIR_NODES)
         assert "HashJoin" in p or "SortMergeJoin" in p
+
+
+def test_geometries_of_pairs_are_not_broadcast(spark):
+    """Made up: two small squares, whose files are small enough to broadcast."""
+    square = "array(array(array(named_struct('x', 0D, 'y', 0D), named_struct('x', 1D, 'y', 0D), named_struct('x', 1D, 'y', 1D), named_struct('x', 0D, 'y', 0D))))"
+    shapes = spark.range(2).select("id", F.expr(square).alias("geometry"))
+    pairs = polygon_pairs(shapes, "id", shapes.withColumnRenamed("id", "id2"), "id2", cell=5.0)
+    broadcast = [line for line in plan(pairs).splitlines() if "BroadcastExchange" in line or "BroadcastHashJoin" in line]
+    assert pairs.count() == 4 and plan(pairs).count("SortMergeJoin") == 2 and len(broadcast) <= 2
